@@ -6,18 +6,38 @@ partition counts its rows, a running total over those counts (one row per
 partition) gives each partition its first number, and every row adds its
 position within its partition. The counts table has exactly one row per
 partition, so broadcasting it is bounded by the partition count.
+
+The partitioned, position-tagged rows are materialized once before they are
+counted and numbered: two separate evaluations of a range repartition need
+not agree on partition boundaries, and counts from one evaluation must never
+be combined with positions from another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and return a DataFrame that reads the stored result.
+
+    With a checkpoint folder configured (spark.checkpoint.dir) the rows are
+    checkpointed there, which also cuts lineage and survives executor loss.
+    Without one they are persisted to memory and disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -42,6 +62,7 @@ def number_rows(
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _POS_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     )
+    tagged = materialize(tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

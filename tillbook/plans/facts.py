@@ -2,9 +2,9 @@
 
 `OrderFacts` holds the chain's DataFrames. The three facts that many jobs
 read several times (accepted headers with ids, the line fact and the order
-fact) are checkpointed to the session's checkpoint folder when one is set:
-each is computed once, its lineage is cut, and a lost executor recomputes
-from the written files rather than from the raw feed.
+fact) are checkpointed to the session's checkpoint folder (or persisted when
+none is set): each is computed once, its lineage is cut, and a lost executor
+recomputes from the written files rather than from the raw feed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import materialize
 from tillbook.operators import fx, orders, promotions
 from tillbook.sources.staging import stage_fx_feed, stage_order_feed
 from tillbook.sources.tables import Tables
@@ -25,13 +26,6 @@ from tillbook.sources.tables import Tables
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint `df` when the session has a checkpoint folder, else return it unchanged."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 @dataclass
 class OrderFacts:
     tables: Tables
