@@ -178,7 +178,7 @@ def cancel_orders(
     refunded = payments.join(done, "order_id").withColumn("status", F.lit("REFUNDED"))
     hdr = orders.select("order_id", "warehouse_id")
     release = (
-        lines.join(done, "order_id").join(hdr, "order_id")
+        lines.select("order_id", "product_id", "qty").join(done, "order_id").join(hdr, "order_id")
         .groupBy("warehouse_id", "product_id").agg(F.sum("qty").alias("_rel"))
     )
     new_stock = stock.join(release, ["warehouse_id", "product_id"], "left").withColumn(
@@ -200,37 +200,43 @@ RETURN_DECISION = T.StructType(
 )
 
 
-def _fold_returns(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide one order's return requests in sequence.
-
-    Rows are request lines of one order. Requests run in (first_at, rma_ref)
-    order. A request is accepted only if every line fits what is still
-    returnable; a rejected request returns nothing, so later requests see
-    the same state.
-    """
-    pdf = pdf.sort_values(["first_at", "rma_ref", "line_no"], na_position="first", kind="stable")
-    returned: dict[int, int] = {}
-    out = []
-    for rma, req in pdf.groupby("rma_ref", sort=False):
-        reason = None
-        if not bool(req["order_shipped"].iloc[0]):
-            reason = "order not shipped"
-        elif req["line_no"].isna().any():
-            reason = "sku not on order"
-        elif (req["qty"] <= 0).any():
-            reason = "bad qty"
-        else:
-            for ln, q, shipped in zip(req["line_no"], req["qty"], req["qty_shipped"]):
-                if q > int(shipped) - returned.get(int(ln), 0):
-                    reason = "qty exceeds returnable"
-                    break
-        if reason is None:
+def returns_fold():
+    """The per-order fold, built as a closure so Spark ships it by value to Python workers."""
+    columns = [f.name for f in RETURN_DECISION.fields]
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Decide one order's return requests in sequence.
+
+        Rows are request lines of one order. Requests run in (first_at, rma_ref)
+        order. A request is accepted only if every line fits what is still
+        returnable; a rejected request returns nothing, so later requests see
+        the same state.
+        """
+        pdf = pdf.sort_values(["first_at", "rma_ref", "line_no"], na_position="first", kind="stable")
+        returned: dict[int, int] = {}
+        out = []
+        for rma, req in pdf.groupby("rma_ref", sort=False):
+            reason = None
+            if not bool(req["order_shipped"].iloc[0]):
+                reason = "order not shipped"
+            elif req["line_no"].isna().any():
+                reason = "sku not on order"
+            elif (req["qty"] <= 0).any():
+                reason = "bad qty"
+            else:
+                for ln, q, shipped in zip(req["line_no"], req["qty"], req["qty_shipped"]):
+                    if q > int(shipped) - returned.get(int(ln), 0):
+                        reason = "qty exceeds returnable"
+                        break
+            if reason is None:
+                for ln, q in zip(req["line_no"], req["qty"]):
+                    returned[int(ln)] = returned.get(int(ln), 0) + int(q)
             for ln, q in zip(req["line_no"], req["qty"]):
-                returned[int(ln)] = returned.get(int(ln), 0) + int(q)
-        for ln, q in zip(req["line_no"], req["qty"]):
-            out.append((rma, int(req["order_id"].iloc[0]), None if pd.isna(ln) else int(ln), int(q),
-                        reason is None, reason))
-    return pd.DataFrame(out, columns=[f.name for f in RETURN_DECISION.fields])
+                out.append((rma, int(req["order_id"].iloc[0]), None if pd.isna(ln) else int(ln), int(q),
+                            reason is None, reason))
+        return pd.DataFrame(out, columns=columns)
+
+    return fold
 
 
 class Returned(NamedTuple):
@@ -284,7 +290,7 @@ def process_returns(
             F.coalesce("order_shipped", F.lit(False)).alias("order_shipped"),
         )
     )
-    decided = cand.groupBy("order_id").applyInPandas(_fold_returns, RETURN_DECISION)
+    decided = cand.groupBy("order_id").applyInPandas(returns_fold(), RETURN_DECISION)
     per_req = decided.groupBy("rma_ref", "order_id").agg(
         F.bool_and("accepted").alias("accepted"), F.max("reason").alias("reason")
     ).join(req_order.select("rma_ref", "first_at"), "rma_ref")

@@ -15,6 +15,8 @@ from tillbook.functions.keys import number_rows
 from tillbook.functions.money import MONEY, RATE
 from tillbook.functions.text import clean_text, parse_date, parse_decimal, parse_int
 
+__all__ = ["clean_text", "stage_order_feed", "stage_customer_feed", "stage_product_feed", "stage_fx_feed"]
+
 DEFAULT_CURRENCY = "USD"
 
 
