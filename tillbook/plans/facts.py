@@ -32,13 +32,15 @@ class OrderFacts:
     as_of: dt.date = DEFAULT_AS_OF
     with_row_ids: bool = False
     keep: bool = True
+    feed: DataFrame | None = None
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.keep else df
 
     @cached_property
     def staged(self) -> DataFrame:
-        return stage_order_feed(self.tables.order_feed, with_row_id=self.with_row_ids)
+        feed = self.feed if self.feed is not None else self.tables.order_feed
+        return stage_order_feed(feed, with_row_id=self.with_row_ids)
 
     @cached_property
     def validated(self) -> DataFrame:

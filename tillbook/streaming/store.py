@@ -1,0 +1,78 @@
+"""File-backed stores that make micro-batch processing exactly-once.
+
+Each micro-batch first writes its rows into a store partitioned by
+(key bucket, batch id), replacing that batch's partitions, so a replayed
+batch rewrites the same files instead of adding rows twice. Outputs are then
+rebuilt for the touched partitions only, from everything stored for them.
+State lives in files, not in executors or the driver, so a lost executor or a
+restarted query recomputes the same result.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.session import checkpoint_dir
+
+BUCKETS = 64
+
+
+def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
+    """A stable bucket number in [0, buckets) for a key column."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def new_work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of `job` under the session's checkpoint folder."""
+    return posixpath.join(checkpoint_dir(spark), job, uuid.uuid4().hex)
+
+
+def store_batch(rows: DataFrame, path: str, part: str, batch_id: int) -> None:
+    """Write one micro-batch into the store, replacing what an earlier attempt of it wrote."""
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part, "batch_id")
+        .parquet(path)
+    )
+
+
+def read_parts(spark: SparkSession, path: str, part: str, values: list) -> DataFrame:
+    """Stored rows of the given partitions; the filter prunes other partition folders."""
+    return spark.read.parquet(path).where(F.col(part).isin(values)).drop("batch_id")
+
+
+def replace_parts(rebuilt: DataFrame, path: str, part: str, touched: list, schema_df: DataFrame) -> None:
+    """Replace exactly the `touched` partitions of an output with `rebuilt`.
+
+    Partitions with rows are replaced by a dynamic partition overwrite. A
+    touched partition that is now empty would be left alone by that, so it is
+    overwritten with an empty frame of the same schema instead.
+    """
+    kept = rebuilt.persist()
+    nonempty = {str(r[0]) for r in kept.select(part).distinct().collect()}
+    (
+        kept.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part)
+        .parquet(path)
+    )
+    empty = schema_df.limit(0).drop(part)
+    for value in touched:
+        if str(value) not in nonempty:
+            empty.write.mode("overwrite").parquet(posixpath.join(path, f"{part}={value}"))
+    kept.unpersist()
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at `path`, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
