@@ -15,6 +15,8 @@ be combined with positions from another.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -28,11 +30,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return a DataFrame that reads the stored result.
 
     With a checkpoint folder configured (spark.checkpoint.dir) the rows are
-    checkpointed there, which also cuts lineage and survives executor loss.
-    Without one they are persisted to memory and disk.
+    written there as a Parquet table and read back: that cuts lineage, lets
+    later plans prune columns and size joins from file statistics, and
+    survives executor loss. Unlike `checkpoint()`, the rows are computed only
+    once. Without a checkpoint folder they are persisted to memory and disk.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = spark.sparkContext.getCheckpointDir()
+    if root:
+        path = posixpath.join(root, "tables", uuid.uuid4().hex)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept

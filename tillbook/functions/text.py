@@ -20,9 +20,12 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def clean_text(c: str | Column) -> Column:
     """Trim surrounding white space; text that is then empty becomes NULL."""
-    trimmed = F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    trimmed = F.btrim(col_of(c), F.lit(WHITE_SPACE))
     return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
 
 

@@ -1,8 +1,8 @@
 """The order import chain, composed once and shared by every downstream job.
 
-`OrderFacts` holds the chain's DataFrames. The three facts that many jobs
-read several times (accepted headers with ids, the line fact and the order
-fact) are checkpointed to the session's checkpoint folder (or persisted when
+`OrderFacts` holds the chain's DataFrames. The tables that later steps read
+several times (validated lines, accepted headers with ids, priced lines, the
+line fact and the order fact) are written once to the session's checkpoint folder (or persisted when
 none is set): each is computed once, its lineage is cut, and a lost executor
 recomputes from the written files rather than from the raw feed.
 """
@@ -44,8 +44,8 @@ class OrderFacts:
 
     @cached_property
     def validated(self) -> DataFrame:
-        return orders.validate_order_lines(
-            self.staged, self.tables.customer_master, self.tables.product_master
+        return self._keep(
+            orders.validate_order_lines(self.staged, self.tables.customer_master, self.tables.product_master)
         )
 
     @cached_property
@@ -97,8 +97,8 @@ class OrderFacts:
 
     @cached_property
     def priced(self) -> DataFrame:
-        return orders.price_order_lines(
-            self.validated, self.headers, self.tables.price_list_items, self.rates_from_usd
+        return self._keep(
+            orders.price_order_lines(self.validated, self.headers, self.tables.price_list_items, self.rates_from_usd)
         )
 
     @cached_property

@@ -30,13 +30,30 @@ TABLE_NAMES = (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has task slots.
+
+    A small landed file can be a single Parquet row group, which Spark reads
+    as one task, and every row-level step before the first shuffle would run
+    in that task. Large inputs already have many splits and pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class Tables:
     """Lazily opened tables `<folder>/<name>.parquet`, one DataFrame per name.
 
     Reading is lazy: a table is only scanned when a query that uses it runs,
-    and Catalyst prunes columns and pushes filters into each scan.
+    and Catalyst prunes columns and pushes filters into each scan. The large,
+    row-parsed tables (feeds, events, moves) are spread over the available
+    task slots when their files are too few to do so by themselves.
     """
 
+    SPREAD = ("order_feed", "order_events", "stock_moves", "customer_feed", "product_feed", "fx_feed")
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -49,5 +66,6 @@ class Tables:
         if name.startswith("_") or name in ("spark", "folder"):
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self.path(name))
+            df = self.spark.read.parquet(self.path(name))
+            self._cache[name] = spread(df) if name in self.SPREAD else df
         return self._cache[name]
