@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillbook.functions.money import MONEY, money, round_money
 from tillbook.operators import fx
@@ -188,57 +186,6 @@ def cancel_orders(
     return Cancelled(outcomes, refunded, new_stock)
 
 
-RETURN_DECISION = T.StructType(
-    [
-        T.StructField("rma_ref", T.StringType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("qty", T.LongType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
-
-def returns_fold():
-    """The per-order fold, built as a closure so Spark ships it by value to Python workers."""
-    columns = [f.name for f in RETURN_DECISION.fields]
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Decide one order's return requests in sequence.
-
-        Rows are request lines of one order. Requests run in (first_at, rma_ref)
-        order. A request is accepted only if every line fits what is still
-        returnable; a rejected request returns nothing, so later requests see
-        the same state.
-        """
-        pdf = pdf.sort_values(["first_at", "rma_ref", "line_no"], na_position="first", kind="stable")
-        returned: dict[int, int] = {}
-        out = []
-        for rma, req in pdf.groupby("rma_ref", sort=False):
-            reason = None
-            if not bool(req["order_shipped"].iloc[0]):
-                reason = "order not shipped"
-            elif req["line_no"].isna().any():
-                reason = "sku not on order"
-            elif (req["qty"] <= 0).any():
-                reason = "bad qty"
-            else:
-                for ln, q, shipped in zip(req["line_no"], req["qty"], req["qty_shipped"]):
-                    if q > int(shipped) - returned.get(int(ln), 0):
-                        reason = "qty exceeds returnable"
-                        break
-            if reason is None:
-                for ln, q in zip(req["line_no"], req["qty"]):
-                    returned[int(ln)] = returned.get(int(ln), 0) + int(q)
-            for ln, q in zip(req["line_no"], req["qty"]):
-                out.append((rma, int(req["order_id"].iloc[0]), None if pd.isna(ln) else int(ln), int(q),
-                            reason is None, reason))
-        return pd.DataFrame(out, columns=columns)
-
-    return fold
-
-
 class Returned(NamedTuple):
     lines: DataFrame  # rma_ref, order_id, line_no, qty, refund_amount, restock
     requests: DataFrame  # rma_ref, order_id, accepted, reason, refund_total, first_at
@@ -246,6 +193,58 @@ class Returned(NamedTuple):
     payments: DataFrame  # negative STORECREDIT payments
 
 
+def decide_returns(cand: DataFrame) -> DataFrame:
+    """Accept or reject each return request of an order, in (first_at, rma_ref) order.
+
+    `cand` has one row per request line: rma_ref, order_id, first_at,
+    line_no (NULL when the sku is not on the order), qty, qty_shipped and
+    order_shipped. An order's requests are collected (an order has few) and
+    folded with `aggregate`, carrying a map of quantity already returned per
+    line, so the whole decision stays in the JVM. A rejected request adds
+    nothing to the map.
+    """
+    req = cand.groupBy("order_id", "rma_ref", "first_at").agg(
+        F.collect_list(F.struct("line_no", "qty", "qty_shipped")).alias("lines"),
+        F.bool_and("order_shipped").alias("order_shipped"),
+    )
+    per_order = req.groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.struct("first_at", "rma_ref", "order_shipped", "lines"))).alias("reqs")
+    )
+    empty_map = F.create_map().cast("map<int,bigint>")
+    init = F.struct(empty_map.alias("returned"), F.array().cast(
+        "array<struct<rma_ref:string,accepted:boolean,reason:string>>").alias("out"))
+
+    def step(acc, r):
+        lines = r["lines"]
+        bad_line = F.exists(lines, lambda l: l["line_no"].isNull())
+        bad_qty = F.exists(lines, lambda l: l["qty"] <= 0)
+        too_many = F.exists(
+            lines,
+            lambda l: l["qty"] > l["qty_shipped"] - F.coalesce(F.element_at(acc["returned"], l["line_no"]), F.lit(0)),
+        )
+        reason = (
+            F.when(~r["order_shipped"], F.lit("order not shipped"))
+            .when(bad_line, F.lit("sku not on order"))
+            .when(bad_qty, F.lit("bad qty"))
+            .when(too_many, F.lit("qty exceeds returnable"))
+        )
+        added = F.map_from_entries(F.transform(lines, lambda l: F.struct(l["line_no"].cast("int"), l["qty"].cast("bigint"))))
+        merged = F.map_zip_with(
+            acc["returned"], added, lambda k, v1, v2: F.coalesce(v1, F.lit(0)) + F.coalesce(v2, F.lit(0))
+        )
+        return F.struct(
+            F.when(reason.isNull(), merged).otherwise(acc["returned"]).alias("returned"),
+            F.concat(acc["out"], F.array(F.struct(r["rma_ref"].alias("rma_ref"), reason.isNull().alias("accepted"),
+                                                  reason.alias("reason")))).alias("out"),
+        )
+
+    folded = per_order.select("order_id", F.aggregate("reqs", init, step)["out"].alias("out"))
+    decisions = folded.select("order_id", F.inline("out"))
+    return cand.select("rma_ref", "order_id", "line_no", F.col("qty").cast("bigint").alias("qty")).join(
+        decisions, ["order_id", "rma_ref"]
+    )
+
+
 def process_returns(
     events: DataFrame,
     orders: DataFrame,
@@ -259,8 +258,8 @@ def process_returns(
     A request fails whole when its order was not shipped, a sku is not on
     the order, a quantity is not positive, or a quantity exceeds shipped
     minus already returned. Refund = round(line_total * qty / line qty, 4).
-    The sequential rule runs per order in a grouped pandas fold; an order
-    has few return requests, so each group is small.
+    The sequential rule is a fold over each order's requests (see
+    `decide_returns`).
     """
     matched, _ = match_events(events, orders)
     ret = matched.where(F.col("event_type") == "RETURN")
@@ -290,7 +289,7 @@ def process_returns(
             F.coalesce("order_shipped", F.lit(False)).alias("order_shipped"),
         )
     )
-    decided = cand.groupBy("order_id").applyInPandas(returns_fold(), RETURN_DECISION)
+    decided = decide_returns(cand)
     per_req = decided.groupBy("rma_ref", "order_id").agg(
         F.bool_and("accepted").alias("accepted"), F.max("reason").alias("reason")
     ).join(req_order.select("rma_ref", "first_at"), "rma_ref")

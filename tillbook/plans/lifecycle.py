@@ -24,28 +24,32 @@ class Lifecycle:
 
     @cached_property
     def captured(self) -> events.Captured:
-        return events.capture_payments(self.events, self.facts.orders, self.facts.merged_rates)
+        c = events.capture_payments(self.events, self.facts.orders, self.facts.merged_rates)
+        return c._replace(orders=materialize(c.orders), payments=materialize(c.payments))
 
     @cached_property
     def shipped(self) -> events.Shipped:
-        return events.ship_orders(
+        s = events.ship_orders(
             self.events, self.facts.orders, self.facts.order_lines, self.captured.orders,
             self.facts.tables.stock_levels,
         )
+        return s._replace(lines=materialize(s.lines))
 
     @cached_property
     def cancelled(self) -> events.Cancelled:
-        return events.cancel_orders(
+        c = events.cancel_orders(
             self.events, self.facts.orders, self.facts.order_lines, self.captured.orders,
             self.shipped.lines, self.captured.payments, self.facts.tables.stock_levels,
         )
+        return c._replace(outcomes=materialize(c.outcomes))
 
     @cached_property
     def returned(self) -> events.Returned:
-        return events.process_returns(
+        r = events.process_returns(
             self.events, self.facts.orders, self.facts.order_lines, self.shipped.lines,
             self.facts.tables.product_master,
         )
+        return r._replace(lines=materialize(r.lines), requests=materialize(r.requests))
 
     @cached_property
     def payments(self) -> DataFrame:
