@@ -317,3 +317,93 @@ def restate_orders(orders: DataFrame, lines: DataFrame, cutoff: dt.date) -> Data
         F.when(early, F.coalesce("_t", F.lit(0))).otherwise(F.col("tax_total")).cast(MONEY).alias("tax_total"),
         F.when(early, F.coalesce("_g", F.lit(0))).otherwise(F.col("grand_total")).cast(MONEY).alias("grand_total"),
     )
+
+
+# Default billing currency by customer country.
+COUNTRY_CURRENCY: Mapping[str, str] = {"US": "USD", "GB": "GBP", "IE": "EUR", "DE": "EUR", "FR": "EUR", "CA": "CAD"}
+
+
+def create_orders(requests: DataFrame, customers: DataFrame, warehouse_id: int = 1,
+                  prefix: str = "SO") -> tuple[DataFrame, DataFrame]:
+    """NEW orders from requests (request_id, customer_id, currency_code, requested_at).
+
+    The customer must exist and be ACTIVE. Currency is the request's, else the
+    country's default, else USD. Orders are numbered PREFIX-yyyy-000001 in
+    (requested_at, request_id) order with one counter that does not reset by
+    year. Returns (orders, rejects).
+    """
+    from tillbook.functions.keys import number_rows
+    from tillbook.operators.masters import _lookup
+
+    cust = customers.select("customer_id", F.col("status").alias("_cstatus"), F.col("country_code").alias("_country"))
+    j = requests.join(cust, "customer_id", "left")
+    reason = F.when(F.col("_cstatus").isNull(), F.lit("unknown customer")).when(
+        F.col("_cstatus") != "ACTIVE", F.lit("customer not active")
+    )
+    checked = j.withColumn("reason", reason)
+    rejects = checked.where(F.col("reason").isNotNull()).select("request_id", "customer_id", "reason")
+    ok = checked.where(F.col("reason").isNull())
+    numbered = number_rows(ok, [F.col("requested_at").asc(), F.col("request_id").asc()], "order_seq")
+    currency = F.coalesce(F.col("currency_code"), _lookup(F.col("_country"), COUNTRY_CURRENCY), F.lit("USD"))
+    out = numbered.select(
+        "request_id",
+        F.concat(F.lit(prefix + "-"), F.year("requested_at").cast("string"), F.lit("-"),
+                 F.format_string("%06d", F.col("order_seq"))).alias("order_no"),
+        "customer_id",
+        F.to_date("requested_at").alias("order_date"),
+        F.lit("NEW").alias("status"),
+        currency.alias("currency_code"),
+        F.lit(None).cast("bigint").alias("ship_address_id"),
+        F.lit(warehouse_id).cast("bigint").alias("warehouse_id"),
+        F.col("requested_at").alias("created_at"),
+    )
+    return out, rejects
+
+
+def add_order_lines(
+    orders: DataFrame, lines: DataFrame, requests: DataFrame, products: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Amend NEW or CONFIRMED orders with requested (order_id, product_id, qty, seq) lines.
+
+    A product already on the order gains quantity at its existing price; a
+    new product becomes the next line at the product's list price. Requests
+    with qty <= 0, for unknown or locked orders, inactive products or no
+    price are rejected. Returns (the order's lines after amendment, rejects).
+    """
+    hdr = orders.select("order_id", F.col("status").alias("_ostatus"))
+    prod = products.select("product_id", F.col("status").alias("_pstatus"), F.col("list_price").alias("_list"))
+    have = lines.select("order_id", "product_id", F.col("unit_price").alias("_old_price"))
+    j = requests.join(hdr, "order_id", "left").join(prod, "product_id", "left").join(
+        have, ["order_id", "product_id"], "left"
+    )
+    price = F.coalesce("_old_price", "_list")
+    reason = (
+        F.when(F.col("qty").isNull() | (F.col("qty") <= 0), F.lit("bad qty"))
+        .when(F.col("_ostatus").isNull(), F.lit("unknown order"))
+        .when(~F.col("_ostatus").isin("NEW", "CONFIRMED"), F.lit("order locked"))
+        .when(F.coalesce(F.col("_pstatus"), F.lit("")) != "ACTIVE", F.lit("product inactive"))
+        .when(price.isNull(), F.lit("no price"))
+    )
+    checked = j.withColumn("reason", reason)
+    rejects = checked.where(F.col("reason").isNotNull()).select("request_id", "order_id", "product_id", "reason")
+    ok = checked.where(F.col("reason").isNull())
+    add = ok.groupBy("order_id", "product_id").agg(
+        F.sum("qty").alias("_add"), F.min("seq").alias("_first"), F.first(price).alias("_price")
+    )
+    existing = lines.select("order_id", "line_no", "product_id", "qty", "unit_price", "tax_rate")
+    merged = existing.join(add, ["order_id", "product_id"], "full_outer")
+    top = existing.groupBy("order_id").agg(F.max("line_no").alias("_top"))
+    new_rows = merged.where(F.col("line_no").isNull()).join(top, "order_id", "left")
+    w = Window.partitionBy("order_id").orderBy("_first", "product_id")
+    new_rows = new_rows.withColumn(
+        "line_no", (F.coalesce("_top", F.lit(0)) + F.row_number().over(w)).cast("int")
+    ).drop("_top")
+    old_rows = merged.where(F.col("line_no").isNotNull())
+    both = old_rows.unionByName(new_rows)
+    out = both.select(
+        "order_id", "line_no", "product_id",
+        (F.coalesce("qty", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("int").alias("qty"),
+        F.coalesce("unit_price", "_price").cast(MONEY).alias("unit_price"),
+        F.coalesce("tax_rate", F.lit(0)).cast(TAX_RATE).alias("tax_rate"),
+    )
+    return out, rejects
