@@ -239,7 +239,7 @@ def resolve_survivors(pairs: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct(F.col("target_id"), state.alias("s")))).alias("c")
         )
         first_open = F.filter("c", lambda x: x["s"] != 1)
-        head = F.element_at(first_open, 1)
+        head = F.try_element_at(first_open, F.lit(1))
         step = per.select(
             F.col("source_id").alias("id"),
             F.when(F.size(first_open) == 0, F.lit(False)).when(head["s"] == 0, F.lit(True)).alias("merged"),
