@@ -131,6 +131,7 @@ def asof_rates(requests: DataFrame, merged: DataFrame) -> DataFrame:
     Rule: the same currency is 1; else the latest direct quote from->to on or
     before the date; else the latest quote to->from on or before it, inverted
     to 10 places; else 1 with rate_missing true. A later rate never applies.
+    A zero reverse quote cannot be inverted and counts as no quote.
     Returns (from_currency, to_currency, on_date, rate decimal(19,10), rate_missing).
     """
     req = requests.select("from_currency", "to_currency", "on_date").distinct()
@@ -157,13 +158,12 @@ def asof_rates(requests: DataFrame, merged: DataFrame) -> DataFrame:
     rate = (
         F.when(same, F.lit(1))
         .when(F.col("direct_found"), F.col("direct_rate"))
-        .when(F.col("inverse_found"), F.col("inverse_rate"))
+        .when(F.col("inverse_found") & F.col("inverse_rate").isNotNull(), F.col("inverse_rate"))
         .otherwise(F.lit(1))
         .cast(INVERSE_RATE)
     )
-    missing = ~same & ~F.coalesce(F.col("direct_found"), F.lit(False)) & ~F.coalesce(
-        F.col("inverse_found"), F.lit(False)
-    )
+    usable_inverse = F.coalesce(F.col("inverse_found") & F.col("inverse_rate").isNotNull(), F.lit(False))
+    missing = ~same & ~F.coalesce(F.col("direct_found"), F.lit(False)) & ~usable_inverse
     return looked.select(*keys, rate.alias("rate"), missing.alias("rate_missing"))
 
 

@@ -81,7 +81,7 @@ def item_rollup(items: DataFrame, order_col: str, sku_col: str, qty: Column, pri
     return items.groupBy(order_col).agg(
         F.sum(q).cast("bigint").alias("total_qty"),
         F.sum(gross).cast("bigint").alias("gross_minor"),
-        (F.sum(gross) / F.lit(100)).cast("decimal(18,2)").alias("gross_major"),
+        (F.sum(gross).cast("decimal(38,0)") / F.lit(100)).cast("decimal(18,2)").alias("gross_major"),
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct(sku_col).alias("distinct_skus"),
     )
