@@ -57,10 +57,10 @@ def test_feed_stream_equals_batch_across_restarts(spark, folder):
     _land(files, landing, "order_feed")
     order_feed.start_feed_ingest(spark, glob, paths, t.customer_master, t.product_master, DEFAULT_AS_OF,
                                  max_files_per_trigger=1).awaitTermination()
-    first = _rows(order_feed.read_headers(spark, paths))
+    first = _rows(order_feed.read_headers(spark, paths, DEFAULT_AS_OF))
     # a restart with nothing new changes nothing
     order_feed.start_feed_ingest(spark, glob, paths, t.customer_master, t.product_master, DEFAULT_AS_OF).awaitTermination()
-    assert _rows(order_feed.read_headers(spark, paths)) == first
+    assert _rows(order_feed.read_headers(spark, paths, DEFAULT_AS_OF)) == first
     assert first == _rows(feeds.accept_order_refs(spark, folder))
     rejected = order_feed.read_quarantine(spark, paths).count()
     assert rejected == OrderFacts(t).validated.where(F.col("reject_reason").isNotNull()).count()
@@ -89,7 +89,7 @@ def test_order_status_stream_equals_batch(spark, folder):
     order_status.start_order_status(spark, glob, facts, work, max_files_per_trigger=1).awaitTermination()
     _land(files, landing, "order_events")
     order_status.start_order_status(spark, glob, facts, work).awaitTermination()
-    streamed = _rows(order_status.read_status(spark, work))
+    streamed = _rows(order_status.read_status(spark, work, facts))
     evs = events.dedupe_order_events(facts.tables.order_events)
     paid = events.capture_payments(evs, facts.orders, facts.merged_rates).orders
     shipped = events.ship_orders(evs, facts.orders, facts.order_lines, paid, facts.tables.stock_levels)
@@ -97,6 +97,6 @@ def test_order_status_stream_equals_batch(spark, folder):
                                      facts.tables.stock_levels)
     batch = events.order_status(facts.orders, evs, paid, shipped.lines, cancelled.outcomes)
     assert streamed == _rows(batch)
-    assert {r.status for r in order_status.read_status(spark, work).select("status").distinct().collect()} >= {
+    assert {r.status for r in order_status.read_status(spark, work, facts).select("status").distinct().collect()} >= {
         "CONFIRMED", "PAID", "COMPLETED"
     }

@@ -29,7 +29,7 @@ def stream_order_feed(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT
     paths = order_feed.FeedIngest(new_work_dir(spark, "stream_order_feed"))
     q = order_feed.start_feed_ingest(spark, _feed_source(folder), paths, t.customer_master, t.product_master, as_of)
     q.awaitTermination()
-    return order_feed.read_headers(spark, paths)
+    return order_feed.read_headers(spark, paths, as_of)
 
 
 def daily_sales_incremental(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -46,4 +46,4 @@ def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "order_status_stream")
     q = order_status.start_order_status(spark, posixpath.join(folder, "order_events*.parquet"), facts, work)
     q.awaitTermination()
-    return order_status.read_status(spark, work)
+    return order_status.read_status(spark, work, facts)

@@ -1,11 +1,13 @@
 """Keep the daily sales summary current as order feed files land.
 
-Each micro-batch stores its lines by order-reference bucket. The orders of
-the touched buckets are re-imported from all their stored lines, and their
-per-order contributions to the summary replace the buckets' previous ones.
-Every date that an old or new contribution falls on is then rebuilt whole
-from the contributions, and only those dates of the summary are replaced;
-a date left with no orders is replaced by an empty partition.
+Each micro-batch stores its raw lines by order-reference bucket (replayable
+by batch id). Only the references in the batch are re-imported, from all of
+their stored lines, giving their new per-order contributions to the summary.
+A small index of (reference, date) per bucket tells which dates those orders
+contributed to before. Every date touched, before or after, is then rebuilt:
+its contributions are replaced for the touched references, and the summary
+partitions of exactly those dates are rewritten, a date left without orders
+becoming an empty partition.
 """
 
 from __future__ import annotations
@@ -16,22 +18,17 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import materialize
+from tillbook.functions.text import clean_text
 from tillbook.operators import reports
 from tillbook.plans.facts import OrderFacts
 from tillbook.sources.tables import Tables
-from tillbook.streaming.order_feed import REF_BUCKET, read_feed_stream
-from tillbook.streaming.store import bucket_of, read_if_exists, read_parts, replace_parts, store_batch
+from tillbook.streaming.order_feed import read_feed_stream
+from tillbook.streaming.store import REF_BUCKET, bucket_of, read_if_exists, read_parts, replace_parts, store_batch
 
 SUMMARY_PART = "summary_date"
 
 
-def _contributions(spark: SparkSession, tables: Tables, lines_path: str, buckets: list, as_of: dt.date) -> DataFrame:
-    stored = read_parts(spark, lines_path, REF_BUCKET, buckets).drop(REF_BUCKET)
-    facts = OrderFacts(tables, as_of, feed=stored)
-    parts = reports.daily_sales_parts(facts.orders, facts.order_lines).drop("order_id")
-    return parts.withColumn(REF_BUCKET, bucket_of(F.col("external_order_ref")))
-
-
 def start_daily_sales(
     spark: SparkSession,
     source: str,
@@ -43,32 +40,53 @@ def start_daily_sales(
     """Start the incremental summary query; the summary is written to <work_dir>/daily_sales."""
     lines_path = posixpath.join(work_dir, "lines")
     parts_path = posixpath.join(work_dir, "contributions")
+    index_path = posixpath.join(work_dir, "order_dates")
     out_path = posixpath.join(work_dir, "daily_sales")
     feed = read_feed_stream(spark, source, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        ref = F.regexp_replace("external_order_ref", r"^\s+|\s+$", "")
-        keyed = batch.withColumn(REF_BUCKET, bucket_of(F.when(ref != "", ref)))
+        ref = clean_text("external_order_ref")
+        keyed = batch.withColumn(REF_BUCKET, bucket_of(ref))
         store_batch(keyed, lines_path, REF_BUCKET, batch_id)
-        buckets = [r[0] for r in keyed.select(REF_BUCKET).distinct().collect()]
+        touched = materialize(keyed.select(ref.alias("external_order_ref"), REF_BUCKET).where(
+            F.col("external_order_ref").isNotNull()).distinct())
+        buckets = [r[0] for r in touched.select(REF_BUCKET).distinct().collect()]
         if not buckets:
             return
-        old_dates: set = set()
-        stored_parts = read_if_exists(session, parts_path)
-        if stored_parts is not None:
-            old = stored_parts.where(F.col(REF_BUCKET).isin(buckets))
-            old_dates = {r[0] for r in old.select(SUMMARY_PART).distinct().collect()}
-        new = _contributions(session, tables, lines_path, buckets, as_of).persist()
+        # re-import the touched references from all of their stored lines
+        stored = read_parts(session, lines_path, REF_BUCKET, buckets)
+        stored = stored.join(touched.select("external_order_ref"), clean_text(stored["external_order_ref"])
+                             == touched["external_order_ref"], "left_semi").drop(REF_BUCKET)
+        facts = OrderFacts(tables, as_of, feed=stored)
+        new = materialize(reports.daily_sales_parts(facts.orders, facts.order_lines).drop("order_id"))
+        # dates the touched references contributed to before
+        index = read_if_exists(session, index_path)
+        old_index = (
+            index.where(F.col(REF_BUCKET).isin(buckets)).drop(REF_BUCKET) if index is not None
+            else session.createDataFrame([], "external_order_ref string, summary_date date")
+        )
+        old_dates = {r[0] for r in old_index.join(touched, "external_order_ref", "left_semi")
+                     .select(SUMMARY_PART).distinct().collect()}
         new_dates = {r[0] for r in new.select(SUMMARY_PART).distinct().collect()}
-        replace_parts(new, parts_path, REF_BUCKET, buckets, new)
-        new.unpersist()
-        touched = sorted(d for d in old_dates | new_dates if d is not None)
-        if not touched:
+        dates = sorted(d for d in old_dates | new_dates if d is not None)
+        # index: replace the touched buckets
+        kept_index = old_index.join(touched, "external_order_ref", "left_anti")
+        new_index = kept_index.unionByName(new.select("external_order_ref", SUMMARY_PART).distinct()).withColumn(
+            REF_BUCKET, bucket_of(F.col("external_order_ref")))
+        replace_parts(materialize(new_index), index_path, REF_BUCKET, buckets, new_index)
+        if not dates:
             return
-        contrib = session.read.parquet(parts_path).where(F.col(SUMMARY_PART).isin(touched))
+        # contributions: replace the touched dates
+        stored_parts = read_if_exists(session, parts_path)
+        kept = (
+            stored_parts.where(F.col(SUMMARY_PART).isin(dates)).join(touched, "external_order_ref", "left_anti")
+            .select(*new.columns) if stored_parts is not None else new.limit(0)
+        )
+        contrib = materialize(kept.unionByName(new))
+        replace_parts(contrib, parts_path, SUMMARY_PART, [str(d) for d in dates], contrib)
         summary = reports.daily_sales_from_parts(contrib)
-        replace_parts(summary, out_path, SUMMARY_PART, [str(d) for d in touched], summary)
+        replace_parts(summary, out_path, SUMMARY_PART, [str(d) for d in dates], summary)
 
     writer = (
         feed.writeStream.foreachBatch(process)

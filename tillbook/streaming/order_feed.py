@@ -1,10 +1,14 @@
 """Stream the order feed into accepted order headers and a quarantine of rejected lines.
 
 Files landing in the feed folder are read with a declared all-text schema.
-Each micro-batch is stored by order-reference bucket; then every touched
-bucket is judged again from all of its stored lines, so an order whose late
-line is bad is withdrawn, and one whose lines arrive over several batches is
-judged on all of them.
+Acceptance of an order is a mergeable aggregate of its lines: the number of
+bad lines and the maximum of each header column. Each micro-batch therefore
+writes only its own per-reference partial aggregates (and its rejected
+lines) into a changelog partitioned by batch id; replaying a batch rewrites
+the same partition. The current headers are the partials merged per
+reference: a reference is accepted while its merged bad-line count is zero,
+so a late bad line withdraws an order accepted earlier. The work per batch
+is proportional to the batch, not to everything seen so far.
 """
 
 from __future__ import annotations
@@ -19,7 +23,6 @@ from pyspark.sql import types as T
 
 from tillbook.operators import orders
 from tillbook.sources.staging import stage_order_feed
-from tillbook.streaming.store import bucket_of, read_parts, replace_parts, store_batch
 
 FEED_TEXT_COLUMNS = (
     "external_order_ref", "customer_no", "order_date_text", "sku", "qty", "unit_price_text",
@@ -29,7 +32,7 @@ ORDER_FEED_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in FEED_TEXT_COLUMNS]
     + [T.StructField("loaded_at", T.TimestampNTZType())]
 )
-REF_BUCKET = "ref_bucket"
+HEADER_MAX_COLUMNS = ["customer_no", "customer_id", "order_date", "currency_code", "promo_code", "source_system"]
 HEADER_COLUMNS = [
     "external_order_ref", "customer_no", "customer_id", "order_date", "currency_code", "promo_code", "source_system",
 ]
@@ -37,17 +40,13 @@ HEADER_COLUMNS = [
 
 @dataclass
 class FeedIngest:
-    """Paths of one ingestion: raw line store, header output, quarantine and stream checkpoint."""
+    """Paths of one ingestion: partial-aggregate changelog, quarantine and stream checkpoint."""
 
     work_dir: str
 
     @property
-    def lines(self) -> str:
-        return posixpath.join(self.work_dir, "lines")
-
-    @property
-    def headers(self) -> str:
-        return posixpath.join(self.work_dir, "headers")
+    def partials(self) -> str:
+        return posixpath.join(self.work_dir, "partials")
 
     @property
     def quarantine(self) -> str:
@@ -66,18 +65,53 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def _judge(spark: SparkSession, paths: FeedIngest, buckets: list, customers: DataFrame, products: DataFrame,
-           as_of: dt.date) -> None:
-    stored = read_parts(spark, paths.lines, REF_BUCKET, buckets).drop(REF_BUCKET)
-    staged = stage_order_feed(stored, with_row_id=False)
-    validated = orders.validate_order_lines(staged, customers, products)
-    headers = orders.accept_order_refs(validated, as_of).withColumn(REF_BUCKET, bucket_of(F.col("external_order_ref")))
-    replace_parts(headers, paths.headers, REF_BUCKET, buckets, headers)
-    rejected = validated.where(F.col("reject_reason").isNotNull()).select(
-        "external_order_ref", "customer_no", "sku", "qty", "order_date", "reject_reason", "loaded_at",
-        bucket_of(F.col("external_order_ref")).alias(REF_BUCKET),
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write `df` as partition batch_id=<batch_id> of `path`, replacing an earlier attempt of the batch."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def partial_headers(validated: DataFrame) -> DataFrame:
+    """Per reference in one batch: lines, bad lines and the maximum of each header column."""
+    return (
+        validated.where(F.col("external_order_ref").isNotNull())
+        .groupBy("external_order_ref")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("reject_reason").isNotNull()).alias("bad_lines"),
+            *[F.max(c).alias(c) for c in HEADER_MAX_COLUMNS],
+        )
+    )
+
+
+def merge_headers(partials: DataFrame, as_of: dt.date) -> DataFrame:
+    """Current headers from all partials: merged maxima of references with no bad line."""
+    merged = partials.groupBy("external_order_ref").agg(
+        F.sum("bad_lines").alias("bad_lines"), *[F.max(c).alias(c) for c in HEADER_MAX_COLUMNS]
+    )
+    return merged.where(F.col("bad_lines") == 0).select(
+        "external_order_ref", "customer_no", "customer_id",
+        F.coalesce("order_date", F.lit(as_of).cast("date")).alias("order_date"),
+        "currency_code", "promo_code", "source_system",
     )
-    replace_parts(rejected, paths.quarantine, REF_BUCKET, buckets, rejected)
+
+
+class StreamHandle:
+    """The running ingestion query."""
+
+    def __init__(self, query):
+        self.query = query
+
+    def awaitTermination(self) -> None:
+        self.query.awaitTermination()
+
+    def stop(self) -> None:
+        self.query.stop()
 
 
 def start_feed_ingest(
@@ -89,41 +123,45 @@ def start_feed_ingest(
     as_of: dt.date,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-):
-    """Start the ingestion query; returns the StreamingQuery."""
+) -> StreamHandle:
+    """Start the ingestion query. Validation joins each batch with the static masters."""
     feed = read_feed_stream(spark, source, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ref = F.regexp_replace("external_order_ref", r"^\s+|\s+$", "")
-        keyed = batch.withColumn(REF_BUCKET, bucket_of(F.when(ref != "", ref)))
-        store_batch(keyed, paths.lines, REF_BUCKET, batch_id)
-        touched = [r[0] for r in keyed.select(REF_BUCKET).distinct().collect()]
-        if touched:
-            _judge(batch.sparkSession, paths, touched, customers, products, as_of)
+        validated = orders.validate_order_lines(stage_order_feed(batch, with_row_id=False), customers, products)
+        kept = validated.persist()
+        write_batch_partition(partial_headers(kept), paths.partials, batch_id)
+        rejected = kept.where(F.col("reject_reason").isNotNull()).select(
+            "external_order_ref", "customer_no", "sku", "qty", "order_date", "reject_reason", "loaded_at"
+        )
+        write_batch_partition(rejected, paths.quarantine, batch_id)
+        kept.unpersist()
 
     writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return StreamHandle(writer.start())
+
+
+PARTIAL_SCHEMA = T.StructType(
+    [
+        T.StructField("external_order_ref", T.StringType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("bad_lines", T.LongType()),
+        T.StructField("customer_no", T.StringType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("currency_code", T.StringType()),
+        T.StructField("promo_code", T.StringType()),
+        T.StructField("source_system", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 
-def read_headers(spark: SparkSession, paths: FeedIngest) -> DataFrame:
-    return spark.read.schema(_header_schema()).parquet(paths.headers).select(*HEADER_COLUMNS)
+def read_headers(spark: SparkSession, paths: FeedIngest, as_of: dt.date) -> DataFrame:
+    """The accepted headers as of everything ingested so far."""
+    return merge_headers(spark.read.schema(PARTIAL_SCHEMA).parquet(paths.partials), as_of)
 
 
 def read_quarantine(spark: SparkSession, paths: FeedIngest) -> DataFrame:
     return spark.read.parquet(paths.quarantine)
-
-
-def _header_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("external_order_ref", T.StringType()),
-            T.StructField("customer_no", T.StringType()),
-            T.StructField("customer_id", T.LongType()),
-            T.StructField("order_date", T.DateType()),
-            T.StructField("currency_code", T.StringType()),
-            T.StructField("promo_code", T.StringType()),
-            T.StructField("source_system", T.StringType()),
-            T.StructField(REF_BUCKET, T.IntegerType()),
-        ]
-    )

@@ -1,10 +1,13 @@
 """Maintain each order's current lifecycle state from the order event stream.
 
-The current-state table starts with every imported order CONFIRMED and no
-events. Each micro-batch stores its events by order-reference bucket; the
-orders of the touched buckets are then re-derived from all of their stored
-events (each event_id once), so late, out-of-order and repeated events give
-the same state as a batch run over all events.
+Repeated deliveries are dropped by a streaming deduplication on event_id, so
+each micro-batch sees only events that are new. For those, it writes per-order
+partial aggregates (converted captured payments, payment count, whether a
+shipment or cancel was seen, latest event time) into a changelog partitioned
+by batch id; a replayed batch rewrites its own partition. The current state
+merges all partials per order: sums and flags are order-independent, so late
+and out-of-order events give the same state as a batch run over all events,
+and each batch costs work proportional to its own events.
 """
 
 from __future__ import annotations
@@ -15,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.operators import events
+from tillbook.functions.money import MONEY, round_money
+from tillbook.operators import fx
 from tillbook.plans.facts import OrderFacts
-from tillbook.streaming.order_feed import REF_BUCKET
-from tillbook.streaming.store import bucket_of, read_parts, replace_parts, store_batch
+from tillbook.streaming.order_feed import StreamHandle, write_batch_partition
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -40,53 +43,81 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("tracking_no", T.StringType()),
     ]
 )
+PARTIAL_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("paid", T.DecimalType(28, 4)),
+        T.StructField("payments", T.LongType()),
+        T.StructField("shipment_seen", T.BooleanType()),
+        T.StructField("cancel_seen", T.BooleanType()),
+        T.StructField("last_event_at", T.TimestampNTZType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 
-def _states(facts: OrderFacts, stored_events: DataFrame, buckets: list) -> DataFrame:
-    orders = facts.orders.where(bucket_of(F.col("external_order_ref")).isin(buckets))
-    lines = facts.order_lines.join(orders.select("order_id"), "order_id", "left_semi")
-    evs = events.dedupe_order_events(stored_events)
-    paid = events.capture_payments(evs, orders, facts.merged_rates).orders
-    shipped = events.ship_orders(evs, orders, lines, paid, facts.tables.stock_levels)
-    cancelled = events.cancel_orders(evs, orders, lines, paid, shipped.lines, paid.limit(0), facts.tables.stock_levels)
-    state = events.order_status(orders, evs, paid, shipped.lines, cancelled.outcomes)
-    return state.join(orders.select("order_id", "external_order_ref"), "order_id").withColumn(
-        REF_BUCKET, bucket_of(F.col("external_order_ref"))
-    ).drop("external_order_ref")
+def partial_states(new_events: DataFrame, orders: DataFrame, merged_rates: DataFrame) -> DataFrame:
+    """Per-order partial aggregates of a set of new, distinct events."""
+    hdr = orders.select("external_order_ref", "order_id", F.col("currency_code").alias("order_currency"))
+    m = new_events.join(hdr, "external_order_ref").withColumn("on_date", F.to_date("event_at"))
+    counted = (F.col("event_type") == "PAYMENT") & (F.col("payment_status") == "CAPTURED") & F.col("amount").isNotNull()
+    req = m.where(counted & F.col("currency_code").isNotNull()).select(
+        F.col("currency_code").alias("from_currency"), F.col("order_currency").alias("to_currency"), "on_date"
+    )
+    rates = fx.asof_rates(req, merged_rates).select(
+        F.col("from_currency").alias("currency_code"), F.col("to_currency").alias("order_currency"), "on_date", "rate"
+    )
+    conv = m.join(rates, ["currency_code", "order_currency", "on_date"], "left")
+    amount = F.when(counted, round_money(F.col("amount") * F.coalesce("rate", F.lit(1))))
+    return conv.groupBy("order_id").agg(
+        F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,4)").alias("paid"),
+        F.count(amount).alias("payments"),
+        F.bool_or(F.col("event_type") == "SHIPMENT").alias("shipment_seen"),
+        F.bool_or(F.col("event_type") == "CANCEL").alias("cancel_seen"),
+        F.max("event_at").alias("last_event_at"),
+    )
 
 
-def start_order_status(spark: SparkSession, source: str, facts: OrderFacts, work_dir: str,
-                       max_files_per_trigger: int | None = None):
-    """Seed the state table, then start the event query; state lands in <work_dir>/order_status."""
-    events_path = posixpath.join(work_dir, "events")
-    out_path = posixpath.join(work_dir, "order_status")
-    seed = facts.orders.select(
-        "order_id", F.lit("CONFIRMED").alias("status"), F.lit(None).cast("timestamp_ntz").alias("last_event_at"),
-        bucket_of(F.col("external_order_ref")).alias(REF_BUCKET),
+def merge_states(orders: DataFrame, partials: DataFrame) -> DataFrame:
+    """Current state per order: CANCELLED, else COMPLETED, else PAID or CONFIRMED."""
+    merged = partials.groupBy("order_id").agg(
+        F.sum("paid").alias("paid"), F.bool_or("shipment_seen").alias("shipment_seen"),
+        F.bool_or("cancel_seen").alias("cancel_seen"), F.max("last_event_at").alias("last_event_at"),
+    )
+    j = orders.select("order_id", "grand_total").join(merged, "order_id", "left")
+    paid = F.coalesce("paid", F.lit(0)).cast(MONEY) >= F.col("grand_total")
+    shipped = paid & F.coalesce("shipment_seen", F.lit(False))
+    cancelled = F.coalesce("cancel_seen", F.lit(False)) & ~shipped
+    status = (
+        F.when(cancelled, F.lit("CANCELLED")).when(shipped, F.lit("COMPLETED"))
+        .when(paid, F.lit("PAID")).otherwise(F.lit("CONFIRMED"))
     )
-    seed.write.mode("ignore").partitionBy(REF_BUCKET).parquet(out_path)
+    return j.select("order_id", status.alias("status"), "last_event_at")
+
 
+def start_order_status(spark: SparkSession, source: str, facts: OrderFacts, work_dir: str,
+                       max_files_per_trigger: int | None = None) -> StreamHandle:
+    """Start the event query; partial states land in <work_dir>/partials."""
+    partials_path = posixpath.join(work_dir, "partials")
+    orders = facts.orders
+    rates = facts.merged_rates
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = reader.parquet(source).dropDuplicates(["event_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn(REF_BUCKET, bucket_of(F.col("external_order_ref")))
-        store_batch(keyed, events_path, REF_BUCKET, batch_id)
-        buckets = [r[0] for r in keyed.select(REF_BUCKET).distinct().collect()]
-        if buckets:
-            stored = read_parts(batch.sparkSession, events_path, REF_BUCKET, buckets).drop(REF_BUCKET)
-            rebuilt = _states(facts, stored, buckets)
-            replace_parts(rebuilt, out_path, REF_BUCKET, buckets, rebuilt)
-
-    return (
+        write_batch_partition(partial_states(batch, orders, rates), partials_path, batch_id)
+
+    query = (
         stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", posixpath.join(work_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
+    return StreamHandle(query)
 
 
-def read_status(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(work_dir, "order_status")).select("order_id", "status", "last_event_at")
+def read_status(spark: SparkSession, work_dir: str, facts: OrderFacts) -> DataFrame:
+    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(posixpath.join(work_dir, "partials"))
+    return merge_states(facts.orders, partials)
