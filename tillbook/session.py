@@ -32,7 +32,11 @@ def build_session(master: str | None = None, app_name: str = "tillbook", **conf:
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir; jobs that cut lineage write there."""
-    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    d = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+    )
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return d
