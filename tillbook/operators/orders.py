@@ -185,6 +185,7 @@ def order_lines(priced: DataFrame) -> DataFrame:
         F.min("feed_order").alias("first_row_id"),
         F.first("category_id").alias("category_id"),
         F.first("unit_cost").alias("unit_cost"),
+        F.bool_or(F.col("unit_price").isNull()).alias("has_unpriced_row"),
     )
     w = Window.partitionBy("order_id").orderBy("first_row_id")
     numbered = g.withColumn("line_no", F.row_number().over(w))
@@ -202,6 +203,7 @@ def order_lines(priced: DataFrame) -> DataFrame:
         round_money(gross * (F.lit(1) + F.col("tax_rate"))).alias("line_total"),
         "category_id",
         "unit_cost",
+        "has_unpriced_row",
     )
 
 
@@ -222,17 +224,17 @@ def line_sums(lines: DataFrame) -> DataFrame:
 def import_orders(
     headers: DataFrame,
     lines: DataFrame,
-    priced: DataFrame,
     discounts: DataFrame,
     warehouse_id: int = 1,
 ) -> DataFrame:
     """Order header fact, one row per accepted and fully priced order.
 
-    `headers`: accepted orders with order_id and order_no. `discounts`:
-    (order_id, promotion_id, invalid_reason, discount_total) per order with a
-    promo code. The header discount does not reduce tax.
+    `headers`: accepted orders with order_id and order_no. `lines`: the line
+    fact, whose has_unpriced_row flags a product with any unpriced feed row.
+    `discounts`: (order_id, promotion_id, invalid_reason, discount_total) per
+    order with a promo code. The header discount does not reduce tax.
     """
-    unpriced = priced.where(F.col("unit_price").isNull()).select("order_id").distinct()
+    unpriced = lines.where(F.col("has_unpriced_row")).select("order_id").distinct()
     sums = line_sums(lines)
     disc = discounts.select(
         "order_id", "promotion_id", F.col("invalid_reason").alias("promo_reject_reason"),
@@ -264,9 +266,9 @@ def import_orders(
     )
 
 
-def unpriced_orders(headers: DataFrame, priced: DataFrame) -> DataFrame:
+def unpriced_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Accepted orders left out of the fact because a line has no price."""
-    bad = priced.where(F.col("unit_price").isNull()).groupBy("order_id").agg(
+    bad = lines.where(F.col("has_unpriced_row")).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("unpriced_lines")
     )
     return headers.join(bad, "order_id").select(

@@ -1,8 +1,8 @@
 """The order import chain, composed once and shared by every downstream job.
 
 `OrderFacts` holds the chain's DataFrames. The tables that later steps read
-several times (validated lines, accepted headers with ids, priced lines, the
-line fact and the order fact) are written once to the session's checkpoint folder (or persisted when
+several times (validated lines, accepted headers with ids, the line fact and
+the order fact) are written once to the session's checkpoint folder (or persisted when
 none is set): each is computed once, its lineage is cut, and a lost executor
 recomputes from the written files rather than from the raw feed.
 """
@@ -97,8 +97,8 @@ class OrderFacts:
 
     @cached_property
     def priced(self) -> DataFrame:
-        return self._keep(
-            orders.price_order_lines(self.validated, self.headers, self.tables.price_list_items, self.rates_from_usd)
+        return orders.price_order_lines(
+            self.validated, self.headers, self.tables.price_list_items, self.rates_from_usd
         )
 
     @cached_property
@@ -116,7 +116,7 @@ class OrderFacts:
     @cached_property
     def orders(self) -> DataFrame:
         return self._keep(
-            orders.import_orders(self.headers, self.lines, self.priced, self.promo_discounts)
+            orders.import_orders(self.headers, self.lines, self.promo_discounts)
         )
 
     @cached_property
@@ -130,4 +130,4 @@ class OrderFacts:
 
     @cached_property
     def unpriced(self) -> DataFrame:
-        return orders.unpriced_orders(self.headers, self.priced)
+        return orders.unpriced_orders(self.headers, self.lines)
