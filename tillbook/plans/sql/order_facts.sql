@@ -100,9 +100,9 @@ asof_rates AS (
   SELECT q.from_currency, q.to_currency, q.on_date,
     CAST(CASE WHEN q.from_currency = q.to_currency THEN 1
               WHEN d.on_date IS NOT NULL THEN d.rate
-              WHEN i.on_date IS NOT NULL THEN i.rate
+              WHEN i.rate IS NOT NULL THEN i.rate
               ELSE 1 END AS DECIMAL(19,10)) AS rate,
-    (q.from_currency <> q.to_currency AND d.on_date IS NULL AND i.on_date IS NULL) AS rate_missing
+    (q.from_currency <> q.to_currency AND d.on_date IS NULL AND i.rate IS NULL) AS rate_missing
   FROM rate_requests q
   LEFT JOIN direct_hits d USING (from_currency, to_currency, on_date)
   LEFT JOIN inverse_hits i USING (from_currency, to_currency, on_date)
