@@ -1,0 +1,30 @@
+"""Append-only stores: replayed batches count once, republished partitions replace older versions."""
+
+from __future__ import annotations
+
+import datetime as dt
+import posixpath
+import tempfile
+
+from tillbook.streaming.store import append_batch, publish_parts, read_changelog, read_current, version_of
+
+
+def test_replayed_batch_is_read_once(spark):
+    path = posixpath.join(tempfile.mkdtemp(prefix="changelog-"), "log")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    append_batch(rows, path, 0)
+    append_batch(rows, path, 1)
+    append_batch(rows, path, 1)  # the same batch delivered again after a restart
+    got = sorted(tuple(r) for r in read_changelog(spark, path).collect())
+    assert got == [("a", 1), ("a", 1), ("b", 2), ("b", 2)]
+
+
+def test_latest_version_wins_and_empty_partitions_read_empty(spark):
+    path = tempfile.mkdtemp(prefix="versioned-")
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    first = spark.createDataFrame([(d1, 1), (d2, 2)], "d date, v long")
+    publish_parts(first, path, "d", version_of(0), [d1, d2])
+    second = spark.createDataFrame([(d1, 10)], "d date, v long")
+    publish_parts(second, path, "d", version_of(1), [d1, d2])  # d2 rebuilt with no rows
+    got = sorted((str(r.d), r.v) for r in read_current(spark, path, "d").collect())
+    assert got == [("2025-01-01", 10)]

@@ -2,13 +2,15 @@
 
 Feeds are taken as landed up to the end of the business date. Each step's
 output is written as a table under the run folder; the job returns one row
-per written table with its row count.
+per written table with its row count. Each run writes into a fresh folder, so
+earlier runs' outputs are kept, never overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +48,14 @@ class LandedUpTo(Tables):
 def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEFAULT_BUSINESS_DATE,
                   out_dir: str | None = None) -> DataFrame:
     """Run the nightly batch and return (step, output, rows) for each written table."""
-    out = out_dir or new_work_dir(spark, "nightly_batch")
+    out = posixpath.join(out_dir, uuid.uuid4().hex) if out_dir else new_work_dir(spark, "nightly_batch")
     t = LandedUpTo(spark, folder, business_date)
     as_of = business_date + dt.timedelta(days=1)
     written: list[tuple[str, str, int]] = []
 
     def write(step: str, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         path = posixpath.join(out, name)
-        sinks.replace_table(df, path, partition_by)
+        sinks.write_table(df, path, partition_by)
         written.append((step, name, spark.read.parquet(path).count()))
 
     merged = materialize(fx.fx_feed_upsert(t.fx_rates, staging.stage_fx_feed(t.fx_feed)))

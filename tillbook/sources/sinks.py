@@ -1,20 +1,28 @@
-"""Idempotent output writers: replace a whole table, or only some of its date partitions."""
+"""Output writers that never delete: new tables, and new versions of rebuilt partitions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillbook.streaming.store import replace_parts
+from tillbook.streaming.store import publish_parts, read_current
 
 
-def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write `df` as the whole table at `path`, replacing any earlier version."""
-    w = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write `df` as a new table at `path`; an existing table there is an error, never overwritten."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
 
 
-def replace_dates(df: DataFrame, path: str, date_col: str, dates: list) -> None:
-    """Replace exactly the given date partitions, including dates that are now empty."""
-    replace_parts(df, path, date_col, [str(d) for d in dates], df)
+def publish_dates(df: DataFrame, path: str, date_col: str, dates: list, version: str) -> None:
+    """Publish a new version of exactly the given date partitions, including dates now empty.
+
+    Readers of `read_dates` see, per date, only its latest version, so a rerun
+    for a date replaces it and a date rebuilt empty reads as empty.
+    """
+    publish_parts(df, path, date_col, version, dates)
+
+
+def read_dates(spark, path: str, date_col: str) -> DataFrame | None:
+    return read_current(spark, path, date_col)

@@ -1,13 +1,14 @@
 """Keep the daily sales summary current as order feed files land.
 
-Each micro-batch stores its raw lines by order-reference bucket (replayable
-by batch id). Only the references in the batch are re-imported, from all of
-their stored lines, giving their new per-order contributions to the summary.
-A small index of (reference, date) per bucket tells which dates those orders
+Each micro-batch appends its raw lines to a changelog by order-reference
+bucket. Only the references in the batch are re-imported, from all of their
+stored lines, giving their new per-order contributions to the summary. A small
+versioned index of (reference, date) per bucket tells which dates those orders
 contributed to before. Every date touched, before or after, is then rebuilt:
-its contributions are replaced for the touched references, and the summary
-partitions of exactly those dates are rewritten, a date left without orders
-becoming an empty partition.
+its contributions are republished without the touched references' old rows,
+and a new version of exactly those summary dates is published, a date left
+without orders publishing an empty version. Nothing is overwritten or
+deleted (see `store`).
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from tillbook.operators import reports
 from tillbook.plans.facts import OrderFacts
 from tillbook.sources.tables import Tables
 from tillbook.streaming.order_feed import read_feed_stream
-from tillbook.streaming.store import REF_BUCKET, bucket_of, read_if_exists, read_parts, replace_parts, store_batch
+from tillbook.streaming.store import (
+    REF_BUCKET, append_batch, bucket_of, publish_parts, read_changelog, read_current, version_of,
+)
 
 SUMMARY_PART = "summary_date"
 
@@ -46,47 +49,47 @@ def start_daily_sales(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        version = version_of(batch_id)
         ref = clean_text("external_order_ref")
         keyed = batch.withColumn(REF_BUCKET, bucket_of(ref))
-        store_batch(keyed, lines_path, REF_BUCKET, batch_id)
+        append_batch(keyed, lines_path, batch_id, part=REF_BUCKET)
         touched = materialize(keyed.select(ref.alias("external_order_ref"), REF_BUCKET).where(
             F.col("external_order_ref").isNotNull()).distinct())
         buckets = [r[0] for r in touched.select(REF_BUCKET).distinct().collect()]
         if not buckets:
             return
         # re-import the touched references from all of their stored lines
-        stored = read_parts(session, lines_path, REF_BUCKET, buckets)
+        stored = read_changelog(session, lines_path, REF_BUCKET, buckets)
         stored = stored.join(touched.select("external_order_ref"), clean_text(stored["external_order_ref"])
                              == touched["external_order_ref"], "left_semi").drop(REF_BUCKET)
         facts = OrderFacts(tables, as_of, feed=stored)
         new = materialize(reports.daily_sales_parts(facts.orders, facts.order_lines).drop("order_id"))
         # dates the touched references contributed to before
-        index = read_if_exists(session, index_path)
+        index = read_current(session, index_path, REF_BUCKET)
         old_index = (
-            index.where(F.col(REF_BUCKET).isin(buckets)).drop(REF_BUCKET) if index is not None
-            else session.createDataFrame([], "external_order_ref string, summary_date date")
+            index.where(F.col(REF_BUCKET).isin(buckets)).select("external_order_ref", SUMMARY_PART)
+            if index is not None else session.createDataFrame([], "external_order_ref string, summary_date date")
         )
         old_dates = {r[0] for r in old_index.join(touched, "external_order_ref", "left_semi")
                      .select(SUMMARY_PART).distinct().collect()}
         new_dates = {r[0] for r in new.select(SUMMARY_PART).distinct().collect()}
         dates = sorted(d for d in old_dates | new_dates if d is not None)
-        # index: replace the touched buckets
+        # index: a new version of the touched buckets
         kept_index = old_index.join(touched, "external_order_ref", "left_anti")
         new_index = kept_index.unionByName(new.select("external_order_ref", SUMMARY_PART).distinct()).withColumn(
             REF_BUCKET, bucket_of(F.col("external_order_ref")))
-        replace_parts(materialize(new_index), index_path, REF_BUCKET, buckets, new_index)
+        publish_parts(new_index, index_path, REF_BUCKET, version, buckets)
         if not dates:
             return
-        # contributions: replace the touched dates
-        stored_parts = read_if_exists(session, parts_path)
+        # contributions and summary: a new version of the touched dates
+        current = read_current(session, parts_path, SUMMARY_PART)
         kept = (
-            stored_parts.where(F.col(SUMMARY_PART).isin(dates)).join(touched, "external_order_ref", "left_anti")
-            .select(*new.columns) if stored_parts is not None else new.limit(0)
+            current.where(F.col(SUMMARY_PART).isin(dates)).join(touched, "external_order_ref", "left_anti")
+            .select(*new.columns) if current is not None else new.limit(0)
         )
         contrib = materialize(kept.unionByName(new))
-        replace_parts(contrib, parts_path, SUMMARY_PART, [str(d) for d in dates], contrib)
-        summary = reports.daily_sales_from_parts(contrib)
-        replace_parts(summary, out_path, SUMMARY_PART, [str(d) for d in dates], summary)
+        publish_parts(contrib, parts_path, SUMMARY_PART, version, dates)
+        publish_parts(reports.daily_sales_from_parts(contrib), out_path, SUMMARY_PART, version, dates)
 
     writer = (
         feed.writeStream.foreachBatch(process)
@@ -97,7 +100,7 @@ def start_daily_sales(
 
 
 def read_summary(spark: SparkSession, work_dir: str) -> DataFrame:
-    out = spark.read.parquet(posixpath.join(work_dir, "daily_sales"))
+    out = read_current(spark, posixpath.join(work_dir, "daily_sales"), SUMMARY_PART)
     return out.select(
         F.col(SUMMARY_PART).cast("date").alias(SUMMARY_PART), "warehouse_id", "category_id", "order_count",
         "units_sold", "gross_revenue", "discount_total", "net_revenue", "est_margin",

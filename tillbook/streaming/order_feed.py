@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tillbook.operators import orders
 from tillbook.sources.staging import stage_order_feed
+from tillbook.streaming.store import append_batch, read_changelog
 
 FEED_TEXT_COLUMNS = (
     "external_order_ref", "customer_no", "order_date_text", "sku", "qty", "unit_price_text",
@@ -65,17 +66,6 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write `df` as partition batch_id=<batch_id> of `path`, replacing an earlier attempt of the batch."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def partial_headers(validated: DataFrame) -> DataFrame:
     """Per reference in one batch: lines, bad lines and the maximum of each header column."""
     return (
@@ -130,11 +120,11 @@ def start_feed_ingest(
     def process(batch: DataFrame, batch_id: int) -> None:
         validated = orders.validate_order_lines(stage_order_feed(batch, with_row_id=False), customers, products)
         kept = validated.persist()
-        write_batch_partition(partial_headers(kept), paths.partials, batch_id)
+        append_batch(partial_headers(kept), paths.partials, batch_id)
         rejected = kept.where(F.col("reject_reason").isNotNull()).select(
             "external_order_ref", "customer_no", "sku", "qty", "order_date", "reject_reason", "loaded_at"
         )
-        write_batch_partition(rejected, paths.quarantine, batch_id)
+        append_batch(rejected, paths.quarantine, batch_id)
         kept.unpersist()
 
     writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
@@ -154,14 +144,15 @@ PARTIAL_SCHEMA = T.StructType(
         T.StructField("promo_code", T.StringType()),
         T.StructField("source_system", T.StringType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
 
 def read_headers(spark: SparkSession, paths: FeedIngest, as_of: dt.date) -> DataFrame:
     """The accepted headers as of everything ingested so far."""
-    return merge_headers(spark.read.schema(PARTIAL_SCHEMA).parquet(paths.partials), as_of)
+    return merge_headers(read_changelog(spark, paths.partials, schema=PARTIAL_SCHEMA), as_of)
 
 
 def read_quarantine(spark: SparkSession, paths: FeedIngest) -> DataFrame:
-    return spark.read.parquet(paths.quarantine)
+    return read_changelog(spark, paths.quarantine)

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from tillbook.functions.money import MONEY, round_money
 from tillbook.operators import fx
 from tillbook.plans.facts import OrderFacts
-from tillbook.streaming.order_feed import StreamHandle, write_batch_partition
+from tillbook.streaming.order_feed import StreamHandle
+from tillbook.streaming.store import append_batch, read_changelog
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -52,6 +53,7 @@ PARTIAL_SCHEMA = T.StructType(
         T.StructField("cancel_seen", T.BooleanType()),
         T.StructField("last_event_at", T.TimestampNTZType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -107,7 +109,7 @@ def start_order_status(spark: SparkSession, source: str, facts: OrderFacts, work
     stream = reader.parquet(source).dropDuplicates(["event_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(partial_states(batch, orders, rates), partials_path, batch_id)
+        append_batch(partial_states(batch, orders, rates), partials_path, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(process)
@@ -119,5 +121,5 @@ def start_order_status(spark: SparkSession, source: str, facts: OrderFacts, work
 
 
 def read_status(spark: SparkSession, work_dir: str, facts: OrderFacts) -> DataFrame:
-    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(posixpath.join(work_dir, "partials"))
+    partials = read_changelog(spark, posixpath.join(work_dir, "partials"), schema=PARTIAL_SCHEMA)
     return merge_states(facts.orders, partials)

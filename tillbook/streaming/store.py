@@ -1,9 +1,17 @@
-"""File-backed stores that make micro-batch processing exactly-once.
+"""Append-only stores that make micro-batch processing exactly-once without deleting anything.
+
+Changelogs: each micro-batch appends its rows under a (batch id, attempt)
+partition. A replayed batch writes a second, identical attempt; readers keep
+one attempt per batch id, so nothing is counted twice and nothing needs to be
+removed.
+
+Versioned tables: an output whose partitions are rebuilt (a summary by date)
+appends the rebuilt partitions under a new version, then appends one row per
+rebuilt partition to a small version log. Readers take, per partition, the
+rows of its latest logged version. A partition rebuilt empty has a log entry
+and no rows, so it reads as empty. Data written before a crash but never
+logged is ignored, so publication is atomic.
 
-Each micro-batch first writes its rows into a store partitioned by
-(key bucket, batch id), replacing that batch's partitions, so a replayed
-batch rewrites the same files instead of adding rows twice. Outputs are then
-rebuilt for the touched partitions only, from everything stored for them.
 State lives in files, not in executors or the driver, so a lost executor or a
 restarted query recomputes the same result.
 """
@@ -33,47 +41,55 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(checkpoint_dir(spark), job, uuid.uuid4().hex)
 
 
-def store_batch(rows: DataFrame, path: str, part: str, batch_id: int) -> None:
-    """Write one micro-batch into the store, replacing what an earlier attempt of it wrote."""
-    (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part, "batch_id")
-        .parquet(path)
-    )
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at `path`, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
-def read_parts(spark: SparkSession, path: str, part: str, values: list) -> DataFrame:
-    """Stored rows of the given partitions; the filter prunes other partition folders."""
-    return spark.read.parquet(path).where(F.col(part).isin(values)).drop("batch_id")
+def append_batch(rows: DataFrame, path: str, batch_id: int, part: str | None = None) -> None:
+    """Append one micro-batch attempt to a changelog, optionally also partitioned by `part`."""
+    keyed = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(uuid.uuid4().hex))
+    cols = ([part] if part else []) + ["batch_id", "attempt"]
+    keyed.write.mode("append").partitionBy(*cols).parquet(path)
 
 
-def replace_parts(rebuilt: DataFrame, path: str, part: str, touched: list, schema_df: DataFrame) -> None:
-    """Replace exactly the `touched` partitions of an output with `rebuilt`.
+def read_changelog(spark: SparkSession, path: str, part: str | None = None, values: list | None = None,
+                   schema=None) -> DataFrame:
+    """Changelog rows with one attempt per batch id; optionally only the given `part` values."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(path)
+    if part is not None and values is not None:
+        df = df.where(F.col(part).isin(values))
+    chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return df.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
-    Partitions with rows are replaced by a dynamic partition overwrite. A
-    touched partition that is now empty would be left alone by that, so it is
-    overwritten with an empty frame of the same schema instead.
-    """
-    kept = rebuilt.persist()
-    nonempty = {str(r[0]) for r in kept.select(part).distinct().collect()}
-    (
-        kept.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(path)
+
+def publish_parts(df: DataFrame, path: str, part: str, version: str, touched: list) -> None:
+    """Append `df` as version `version` of the `touched` partitions, then log the version."""
+    spark = df.sparkSession
+    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy(part, "version").parquet(
+        posixpath.join(path, "data")
     )
-    empty = schema_df.limit(0).drop(part)
-    for value in touched:
-        if str(value) not in nonempty:
-            empty.write.mode("overwrite").parquet(posixpath.join(path, f"{part}={value}"))
-    kept.unpersist()
+    log = spark.createDataFrame([(str(v), version) for v in touched], f"{part} string, version string")
+    log.write.mode("append").parquet(posixpath.join(path, "versions"))
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet data at `path`, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+def read_current(spark: SparkSession, path: str, part: str) -> DataFrame | None:
+    """Rows of each partition's latest logged version; None before the first publication."""
+    versions = read_if_exists(spark, posixpath.join(path, "versions"))
+    if versions is None:
         return None
+    current = versions.groupBy(part).agg(F.max("version").alias("version"))
+    data = spark.read.parquet(posixpath.join(path, "data"))
+    keyed = data.withColumn("_part_text", F.col(part).cast("string"))
+    return keyed.join(
+        current.withColumnRenamed(part, "_part_text"), ["_part_text", "version"], "left_semi"
+    ).drop("_part_text", "version")
+
+
+def version_of(batch_id: int) -> str:
+    """A version label that sorts by batch id, unique per attempt."""
+    return f"{batch_id:012d}-{uuid.uuid4().hex}"
