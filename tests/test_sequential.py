@@ -94,6 +94,7 @@ def test_survivors_follow_ascending_sources(spark):
 
 
 def test_duplicate_pairs_by_email_and_surname_phone(spark):
+    # Names, e-mails and phone numbers are made up for the test.
     rows = [
         (1, "Ann", "Lee", " A@x.test", "+1-555-1", "ACTIVE"),
         (2, "Ann", "Lee", "a@x.test", None, "ACTIVE"),

@@ -1,4 +1,4 @@
-"""The unit cases of the original system: FX merge and lookup, points accrual, lifetime value."""
+"""Unit cases: FX merge and lookup, points accrual, lifetime value."""
 
 from __future__ import annotations
 

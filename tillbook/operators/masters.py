@@ -22,7 +22,7 @@ COUNTRY_ALIASES: Mapping[str, str] = {
     "CANADA": "CA",
 }
 
-# The reference country table: code and English name.
+# Country codes and their English names.
 COUNTRIES: Mapping[str, str] = {
     "US": "United States", "GB": "United Kingdom", "IE": "Ireland", "DE": "Germany", "FR": "France", "CA": "Canada",
 }
