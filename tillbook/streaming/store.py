@@ -68,9 +68,14 @@ def read_changelog(spark: SparkSession, path: str, part: str | None = None, valu
 
 
 def publish_parts(df: DataFrame, path: str, part: str, version: str, touched: list) -> None:
-    """Append `df` as version `version` of the `touched` partitions, then log the version."""
+    """Append `df` as version `version` of the `touched` partitions, then log the version.
+
+    Data is laid out by version only: one publication writes a few files,
+    however many partitions (dates, buckets) it rebuilds, and readers prune
+    to the current versions through the version log.
+    """
     spark = df.sparkSession
-    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy(part, "version").parquet(
+    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(
         posixpath.join(path, "data")
     )
     log = spark.createDataFrame([(str(v), version) for v in touched], f"{part} string, version string")
