@@ -37,10 +37,12 @@ def spread(df: DataFrame) -> DataFrame:
     as one task, and every row-level step before the first shuffle would run
     in that task. Large inputs already have many splits and pass unchanged.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 class Tables:
