@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import events, finance, fx, inventory, reports
+from tillbook.operators import finance, fx, inventory, reports
 from tillbook.plans.facts import DEFAULT_AS_OF, OrderFacts
 from tillbook.plans.lifecycle import Lifecycle
 from tillbook.sources.tables import Tables
@@ -74,11 +74,3 @@ def low_stock_open_po(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT
     snap = reports.inventory_snapshot(t.stock_levels, t.product_master, as_of)
     points = t.stock_levels.select("warehouse_id", "product_id", "reorder_point")
     return reports.low_stock_open_po(snap, po_lines, pos, t.product_master, reorder_points=points)
-
-
-def order_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Current lifecycle state per imported order (batch view)."""
-    life = Lifecycle(OrderFacts(Tables(spark, folder)))
-    return events.order_status(
-        life.facts.orders, life.events, life.captured.orders, life.shipped.lines, life.cancelled.outcomes
-    )
