@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import clean_text
 
 OPEN_END = dt.date(2999, 12, 31)
 # Region codes spelled out for customers' home regions.

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.operators import finance, loyalty, orders, promotions, reports
 from tillbook.plans.facts import DEFAULT_AS_OF, OrderFacts
