@@ -2,7 +2,7 @@
 
 Feeds are taken as landed up to the end of the business date. Each step's
 output is written as a table under the run folder; the job returns one row
-per written table with its row count. Each run writes into a fresh folder, so
+per written table with its path and row count. Each run writes into a fresh folder, so
 earlier runs' outputs are kept, never overwritten.
 """
 
@@ -47,16 +47,16 @@ class LandedUpTo(Tables):
 
 def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEFAULT_BUSINESS_DATE,
                   out_dir: str | None = None) -> DataFrame:
-    """Run the nightly batch and return (step, output, rows) for each written table."""
+    """Run the nightly batch and return (step, output, path, rows) for each written table."""
     out = posixpath.join(out_dir, uuid.uuid4().hex) if out_dir else new_work_dir(spark, "nightly_batch")
     t = LandedUpTo(spark, folder, business_date)
     as_of = business_date + dt.timedelta(days=1)
-    written: list[tuple[str, str, int]] = []
+    written: list[tuple[str, str, str, int]] = []
 
     def write(step: str, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         path = posixpath.join(out, name)
         sinks.write_table(df, path, partition_by)
-        written.append((step, name, spark.read.parquet(path).count()))
+        written.append((step, name, path, spark.read.parquet(path).count()))
 
     merged = materialize(fx.fx_feed_upsert(t.fx_rates, staging.stage_fx_feed(t.fx_feed)))
     write("fx", "fx_rates", merged)
@@ -100,4 +100,4 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
     drafted = inventory.replenish(recs, stock, as_of)
     write("reorder", "purchase_orders", drafted.orders)
     write("reorder", "purchase_order_lines", drafted.lines)
-    return spark.createDataFrame(written, "step string, output string, rows long")
+    return spark.createDataFrame(written, "step string, output string, path string, rows long")
