@@ -64,7 +64,7 @@ def read_changelog(spark: SparkSession, path: str, part: str | None = None, valu
     if part is not None and values is not None:
         df = df.where(F.col(part).isin(values))
     chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return df.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def publish_parts(df: DataFrame, path: str, part: str, version: str, touched: list) -> None:
