@@ -8,10 +8,29 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.workspace import shared_folder
+from tillbook.llm.decontaminate import find_leaks
 from tillbook.llm.embedding_dedup import link_embeddings
 from tillbook.llm.minhash_dedup import near_duplicates
 from tillbook.llm.packing import pack
+from tillbook.llm.pseudonyms import pseudonymize
+from tillbook.llm.quality import score_quality
+from tillbook.llm.repeated_text import remove_repeats
 from tillbook.llm.token_files import read_token_files, write_token_files
+from tillbook.llm.url_filter import judge_urls
+
+# Host and path, and what to do with URLs there.
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key of the setting spark.tillbook.pseudonymKey; one for trials if it is not set."""
+    return spark.conf.get("spark.tillbook.pseudonymKey", "a key for trials only").encode()
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +62,28 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Link all documents whose three-word shingles overlap by 85 % or more."""
     return near_duplicates(_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every byte of the documents that a passage of 200 bytes repeated anywhere covers."""
+    return remove_repeats(_table(spark, folder, "documents"), width=200).drop("removed")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark's passages in all documents; one row per document and item."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by what the labels call good."""
+    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace personal data in all documents; one row per document with its new text."""
+    return pseudonymize(_table(spark, folder, "documents"), pseudonym_key(spark))
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge all pages by their URL."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
