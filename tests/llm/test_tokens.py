@@ -39,9 +39,10 @@ def test_remembered_words_give_the_ids_of_the_whole_text(spark, name):
     rows = spark.read.parquet(posixpath.join(scale_folder("sf0.001"), "documents.parquet")).select("text").collect()
     texts = TEXTS + [r.text for r in rows] + TEXTS
     encoder, whole = WordEncoder(path(name), remembered=500), Tokenizer.from_file(path(name))
-    for text in texts:
-        expected = whole.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), dtype=encoder.dtype).tolist() == expected, text[:80]
+    for at in range(0, len(texts), 9):
+        for text, packed in zip(texts[at:at + 9], encoder.encode(texts[at:at + 9])):
+            expected = whole.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(packed, dtype=encoder.dtype).tolist() == expected, text[:80]
 
 
 def test_token_files_round_trip(spark, documents):

@@ -98,7 +98,7 @@ def build_trees(conversations: DataFrame, tokenizer_path: str) -> ChatTrees:
         for batch in batches:
             rows = []
             for node, tree, depth, role, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = [encoder.encode(x) for x in format_turn(role, text)]
+                ids = encoder.encode(format_turn(role, text))
                 ends = np.cumsum([len(x) // encoder.dtype.itemsize for x in ids]).tolist()
                 loss = ends[:2] if role == "assistant" else [0, 0]
                 rows.append((part, start, node, tree, depth, ends[2], *loss, encoder.dtype.itemsize, b"".join(ids)))

@@ -19,6 +19,7 @@ _PIECE = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
 )
+_ENCODED_AT_ONCE = 500
 _PIECES_AT_ONCE = 4096
 
 
@@ -44,9 +45,9 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 1024)
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
-                ids = [encoder.encode(text.as_py()) + end for text in some.column(1)]
+            for at in range(0, batch.num_rows, _ENCODED_AT_ONCE):
+                some = batch.slice(at, _ENCODED_AT_ONCE)
+                ids = [packed + end for packed in encoder.encode(some.column(1).to_pylist())]
                 tokens = np.array([len(x) // width for x in ids])
                 starts = start + np.cumsum(tokens) - tokens
                 start += int(tokens.sum())

@@ -21,6 +21,7 @@ _PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Python counts these control characters as white space and the tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _PUNCTUATION = ".,;:!?#&%$*"
+_LINE = 500
 
 
 def id_dtype(vocabulary: int) -> np.dtype:
@@ -38,13 +39,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = id_dtype(self.tokenizer.get_vocab_size())
         self.remembered = remembered
+        # Which ids end a word, in vocabularies that mark word ends, and which start one with its space.
+        self.last, self.first = np.zeros((2, self.tokenizer.get_vocab_size()), dtype=bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.last[i], self.first[i] = token.endswith("</w>"), token.startswith("\u0120")
         self.words: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in encoded]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         """Encode unknown pieces; punctuation after a letter or digit always starts a token of its own."""
         cut = {}
         for piece in pieces:
@@ -53,27 +58,37 @@ class WordEncoder:
                 cut[piece] = (body, piece[len(body):])
             else:
                 cut[piece] = (piece,)
-        missing = [x for x in dict.fromkeys(x for parts in cut.values() for x in parts) if x not in self.words]
-        self.words.update(zip(missing, self._whole(missing)))
+        missing = {x for parts in cut.values() for x in parts if x not in self.words}
+        # Plain words can share a call, which costs less than a call for each.
+        plain = [x for x in missing if x[0] == " " and x[1:].isalpha() and max(x) < "\u0100"]
+        lines = [plain[i:i + _LINE] for i in range(0, len(plain), _LINE)]
+        for line, encoded in zip(lines, self.tokenizer.encode_batch_fast(["".join(x) for x in lines], add_special_tokens=False)):
+            ids = np.array(encoded.ids, dtype=self.dtype)
+            if self.last.any():
+                ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
+            else:
+                ends = [*np.flatnonzero(self.first[ids])[1:].tolist(), len(ids)]
+            if len(ends) == len(line):
+                self.words.update((x, ids[a:b].tobytes()) for x, a, b in zip(line, [0, *ends], ends))
+        rest = [x for x in missing if x not in self.words]
+        self.words.update(zip(rest, self._whole(rest)))
         for piece, parts in cut.items():
             if len(parts) > 1:
                 self.words[piece] = self.words[parts[0]] + self.words[parts[1]]
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text as packed little-endian integers of `dtype`; null counts as empty."""
-        if not text:
-            return b""
-        if _SEPARATORS.search(text):
-            return self._whole([text])[0]
-        pieces = _PIECES.findall(text)
-        words = self.words
-        try:
-            return b"".join([words[p] for p in pieces])
-        except KeyError:
-            if len(words) > self.remembered:
-                words.clear()
-            self._learn([p for p in dict.fromkeys(pieces) if p not in words])
-            return b"".join([words[p] for p in pieces])
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each whole text as packed little-endian integers of `dtype`; null counts as empty."""
+        pieces = [_PIECES.findall(t) if t and not _SEPARATORS.search(t) else [] for t in texts]
+        unknown = set().union(*pieces).difference(self.words)
+        if unknown:
+            if len(self.words) + len(unknown) > self.remembered:
+                self.words.clear()
+                unknown = set().union(*pieces)
+            self._learn(unknown)
+        find = self.words.__getitem__
+        return [
+            b"".join(map(find, found)) if found or not text else self._whole([text])[0] for text, found in zip(texts, pieces)
+        ]
 
 
 @lru_cache(maxsize=2)

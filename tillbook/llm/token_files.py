@@ -34,6 +34,7 @@ from tillbook.llm.text_ids import word_encoder
 
 _SHARD = "part int, shard string, width int, documents long, null_keys long, tokens long"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long"
+_ENCODED_AT_ONCE = 500
 _READ_AT_ONCE = 4096
 
 
@@ -65,10 +66,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             key = batch.column(0)
             nulls += key.null_count
             keys.append(key.fill_null(0).to_numpy(zero_copy_only=False).astype("<i8"))
-            for text in batch.column(1):
-                packed = encoder.encode(text.as_py()) + end
-                lengths.append(len(packed) // encoder.dtype.itemsize)
-                ids.write(packed)
+            for at in range(0, batch.num_rows, _ENCODED_AT_ONCE):
+                for packed in encoder.encode(batch.column(1).slice(at, _ENCODED_AT_ONCE).to_pylist()):
+                    lengths.append(len(packed) // encoder.dtype.itemsize + 1)
+                    ids.write(packed)
+                    ids.write(end)
         if ids is None:
             return
         ids.close()
