@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
@@ -32,7 +33,7 @@ def id_dtype(vocabulary: int) -> np.dtype:
 class WordEncoder:
     """Encodes texts with the tokenizer stored at `path`; `remembered` bounds the words kept in memory."""
 
-    def __init__(self, path: str, remembered: int = 800_000):
+    def __init__(self, path: str, remembered: int = 1_600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -82,8 +83,9 @@ class WordEncoder:
         unknown = set().union(*pieces).difference(self.words)
         if unknown:
             if len(self.words) + len(unknown) > self.remembered:
-                self.words.clear()
-                unknown = set().union(*pieces)
+                # The words met first are the most frequent ones.
+                self.words = dict(islice(self.words.items(), self.remembered // 2))
+                unknown = set().union(*pieces).difference(self.words)
             self._learn(unknown)
         find = self.words.__getitem__
         return [
