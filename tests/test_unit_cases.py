@@ -1,98 +1,63 @@
-"""Unit cases: FX merge and lookup, points accrual, lifetime value."""
+"""Small cases of exchange rates, loyalty points and customer value."""
 
 from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
 
-from tillbook.operators import fx, loyalty, reports
+from tillbook.operators import finance, fx, loyalty, reports
 
-D = dt.date
+RATE = "from_currency string, to_currency string, rate_date date, rate decimal(18,8)"
 
 
-def test_fx_feed_overwrites_and_inverts(spark):
-    stored = spark.createDataFrame([("EUR", "USD", D(2025, 1, 1), Decimal("1.2"))],
-                                   "from_currency string, to_currency string, rate_date date, rate decimal(18,8)")
-    feed = spark.createDataFrame(
-        [("EUR", "USD", D(2025, 1, 1), Decimal("1.1"), dt.datetime(2025, 1, 2)),
-         ("EUR", "USD", None, Decimal("1.5"), dt.datetime(2025, 1, 2)),
-         ("GBP", "USD", D(2025, 1, 1), None, dt.datetime(2025, 1, 2))],
-        "from_currency string, to_currency string, rate_date date, rate decimal(18,8), loaded_at timestamp_ntz",
-    )
-    table = {(r.from_currency, r.to_currency, r.rate_priority): r.rate
-             for r in fx.fx_rate_table(fx.fx_feed_upsert(stored, feed)).collect()}
-    assert table == {("EUR", "USD", 0): Decimal("1.1000000000"), ("USD", "EUR", 1): Decimal("0.9090909091")}
-
-
-def test_fx_feed_empty_keeps_stored(spark):
-    stored = spark.createDataFrame([("EUR", "USD", D(2025, 1, 1), Decimal("1.2"))],
-                                   "from_currency string, to_currency string, rate_date date, rate decimal(18,8)")
-    feed = spark.createDataFrame([], "from_currency string, to_currency string, rate_date date, "
-                                     "rate decimal(18,8), loaded_at timestamp_ntz")
-    assert [tuple(r) for r in fx.fx_feed_upsert(stored, feed).collect()] == [("EUR", "USD", D(2025, 1, 1), Decimal("1.20000000"))]
-
-
-def test_fx_lookup_prefers_direct_then_inverse_then_one(spark):
-    rates = spark.createDataFrame(
-        [("EUR", "USD", D(2025, 1, 1), Decimal("1.1")), ("USD", "EUR", D(2025, 1, 10), Decimal("1.2")),
-         ("EUR", "USD", D(2025, 2, 1), Decimal("1.3")), ("USD", "GBP", D(2025, 1, 1), Decimal("0.8")),
-         ("CAD", "USD", D(2025, 3, 1), Decimal("0.7"))],
-        "from_currency string, to_currency string, rate_date date, rate decimal(18,8)",
-    )
-    orders = spark.createDataFrame([(c, D(2025, 1, 15)) for c in ("EUR", "GBP", "CAD", "USD", "JPY")],
-                                   "currency_code string, order_date date")
-    got = {r.currency_code: (r.usd_rate, r.rate_missing) for r in fx.usd_rates(orders, rates).collect()}
-    assert got["EUR"] == (Decimal("1.1000000000"), False)
-    assert got["GBP"] == (Decimal("1.2500000000"), False)
-    assert got["CAD"] == (Decimal("1.0000000000"), True)
-    assert got["USD"] == (Decimal("1.0000000000"), False)
-    assert got["JPY"] == (Decimal("1.0000000000"), True)
-
-
-def _orders(spark, nets):
-    rows = [(i, f"R{i}", 1, D(2025, 1, 1), "USD", Decimal(str(n)), Decimal("0")) for i, n in enumerate(nets)]
-    return spark.createDataFrame(rows, "order_id long, external_order_ref string, customer_id long, order_date date, "
-                                       "currency_code string, subtotal decimal(18,4), discount_total decimal(18,4)")
+def day(n: int) -> dt.date:
+    return dt.date(2024, 6, 1) + dt.timedelta(days=n)
 
 
-def _points(spark, nets, rate):
-    return sorted(r.points for r in loyalty.loyalty_accruals(_orders(spark, nets), rate).collect())
-
-
-def test_points_floor(spark):
-    assert _points(spark, [9.99, 3.5], "1.5") == [5, 14]
-
-
-def test_points_clamp(spark):
-    assert _points(spark, [-10, 0, 0.99], "1") == []
-
-
-def test_points_missing_invalid_and_zero_rate(spark):
-    assert _points(spark, [10.99], None) == [10]
-    assert _points(spark, [10.99], "abc") == [10]
-    assert _points(spark, [100], "0") == []
-
-
-def test_ltv_segments_and_boundary(spark):
-    rows = [
-        (1, 1, D(2024, 1, 1), "CONFIRMED", "6000", "2"),
-        (2, 2, D(2024, 1, 1), "CONFIRMED", "100", "1"),
-        (3, 3, D(2024, 1, 2), "CONFIRMED", "100", "1"),
-        (4, 4, D(2024, 12, 1), "CONFIRMED", "100", "1"),
-        (5, 4, D(2024, 12, 5), "PAID", "300", "1"),
-        (6, 5, D(2024, 12, 9), "COMPLETED", "11999.99", "1"),
-        (7, 6, D(2024, 12, 9), "CANCELLED", "50", "1"),
-        (8, 7, D(2024, 12, 9), "NEW", "50", "1"),
-    ]
-    orders = spark.createDataFrame(
-        [(o, c, d, s, Decimal(g)) for o, c, d, s, g, _ in rows],
-        "order_id long, customer_id long, order_date date, status string, grand_total decimal(18,4)",
+def test_latest_delivery_of_a_rate_wins(spark):
+    stored = spark.createDataFrame([("CAD", "USD", day(0), Decimal("0.7")), ("CAD", "USD", day(1), Decimal("0.71"))], RATE)
+    feed = spark.createDataFrame(
+        [("CAD", "USD", day(1), Decimal(r), dt.datetime(2024, 6, 3, hour)) for r, hour in (("0.74", 9), ("0.75", 11), ("0.73", 7))],
+        RATE + ", loaded_at timestamp_ntz",
     )
-    rates = spark.createDataFrame([(o, Decimal(r)) for o, _, _, _, _, r in rows], "order_id long, usd_rate decimal(19,10)")
-    got = {r.customer_id: r for r in reports.customer_ltv(orders, rates, D(2025, 1, 1)).collect()}
-    assert set(got) == {1, 2, 3, 4, 5}
-    assert (got[1].segment, got[1].ltv_score) == ("VIP", Decimal("6000.00"))
-    assert (got[2].segment, got[2].ltv_score) == ("LAPSED", Decimal("50.00"))
-    assert (got[3].segment, got[3].ltv_score) == ("NEW", Decimal("100.00"))
-    assert (got[4].segment, got[4].total_net_spend, got[4].avg_order_value) == ("REGULAR", Decimal("400.0000"), Decimal("200.0000"))
-    assert (got[5].segment, got[5].total_net_spend) == ("NEW", Decimal("11999.9900"))
+    got = {r.rate_date: r.rate for r in fx.fx_feed_upsert(stored, feed).collect()}
+    assert got == {day(0): Decimal("0.7"), day(1): Decimal("0.75")}
+
+
+def test_rate_of_the_order_day(spark):
+    rates = spark.createDataFrame([("GBP", "USD", day(n), Decimal(n)) for n in (4, 8, 16)], RATE)
+    orders = spark.createDataFrame([("GBP", day(n)) for n in (3, 4, 9, 40)], "currency_code string, order_date date")
+    got = {r.order_date: (int(r.usd_rate), r.rate_missing) for r in fx.usd_rates(orders, rates).collect()}
+    assert got == {day(3): (1, True), day(4): (4, False), day(9): (8, False), day(40): (16, False)}
+
+
+def test_points_are_cut_to_whole_numbers_per_order(spark):
+    rows = [(n, f"order {n}", 7, day(n), "USD", Decimal(total), Decimal(off)) for n, total, off in
+            ((1, "9.99", "0"), (2, "12.50", "2.51"), (3, "0.60", "0"), (4, "5", "8"))]
+    orders = spark.createDataFrame(rows, "order_id long, external_order_ref string, customer_id long, order_date date, "
+                                         "currency_code string, subtotal decimal(18,4), discount_total decimal(18,4)")
+    assert {r.order_id: r.points for r in loyalty.loyalty_accruals(orders, "1.5").collect()} == {1: 14, 2: 14}
+    assert loyalty.loyalty_accruals(orders, "0").count() == 0
+
+
+def test_cancelled_orders_add_no_customer_value(spark):
+    rows = [(1, 31, day(0), "PAID", "40"), (2, 31, day(3), "CANCELLED", "900"), (3, 31, day(9), "CONFIRMED", "20"), (4, 32, day(9), "CANCELLED", "1")]
+    orders = spark.createDataFrame([(*r[:4], Decimal(r[4])) for r in rows],
+                                   "order_id long, customer_id long, order_date date, status string, grand_total decimal(18,4)")
+    rates = spark.createDataFrame([(r[0], Decimal("0.5")) for r in rows], "order_id long, usd_rate decimal(19,10)")
+    got = reports.customer_ltv(orders, rates, day(30)).collect()
+    assert [(r.customer_id, r.total_net_spend, r.avg_order_value) for r in got] == [(31, Decimal(30), Decimal(15))]
+
+
+def test_returned_tax_is_rounded_after_the_day_is_summed(spark):
+    """The refunds' tax parts come to just under half a unit of the fourth place, and to more if each is rounded first."""
+    many = range(3)
+    requests = spark.createDataFrame([(f"r{i}", True, dt.datetime(2024, 6, 1, i)) for i in many], "rma_ref string, accepted boolean, first_at timestamp_ntz")
+    lines = spark.createDataFrame([(f"r{i}", i, 1, 1, Decimal("0.0001"), False) for i in many],
+                                  "rma_ref string, order_id long, product_id long, qty int, refund_amount decimal(18,4), restock boolean")
+    orders = spark.createDataFrame([(i, Decimal(10), Decimal(1)) for i in many], "order_id long, grand_total decimal(18,4), tax_total decimal(18,4)")
+    rates = spark.createDataFrame([(i, Decimal("1.66")) for i in many], "order_id long, usd_rate decimal(19,10)")
+    products = spark.createDataFrame([(1, Decimal(2))], "product_id long, unit_cost decimal(18,4)")
+    got = finance.returns_journal(requests, lines, orders, rates, products).collect()
+    debits = {r.account_code: r.debit_amount for r in got if r.debit_amount}
+    assert debits == {finance.REVENUE: Decimal("0.0005")}

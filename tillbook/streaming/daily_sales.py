@@ -78,7 +78,6 @@ def start_daily_sales(
         kept_index = old_index.join(touched, "external_order_ref", "left_anti")
         new_index = kept_index.unionByName(new.select("external_order_ref", SUMMARY_PART).distinct()).withColumn(
             REF_BUCKET, bucket_of(F.col("external_order_ref")))
-        publish_parts(new_index, index_path, REF_BUCKET, version, buckets)
         if not dates:
             return
         # contributions and summary: a new version of the touched dates
@@ -90,6 +89,8 @@ def start_daily_sales(
         contrib = materialize(kept.unionByName(new))
         publish_parts(contrib, parts_path, SUMMARY_PART, version, dates)
         publish_parts(reports.daily_sales_from_parts(contrib), out_path, SUMMARY_PART, version, dates)
+        # Last, so that a batch stopped before this point finds the old dates again when it is replayed.
+        publish_parts(new_index, index_path, REF_BUCKET, version, buckets)
 
     writer = (
         feed.writeStream.foreachBatch(process)

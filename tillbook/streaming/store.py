@@ -1,9 +1,9 @@
 """Append-only stores that make micro-batch processing exactly-once without deleting anything.
 
 Changelogs: each micro-batch appends its rows under a (batch id, attempt)
-partition. A replayed batch writes a second, identical attempt; readers keep
-one attempt per batch id, so nothing is counted twice and nothing needs to be
-removed.
+partition and then logs the attempt. A replayed batch writes a second, identical
+attempt; readers keep one logged attempt per batch id, so nothing is counted
+twice, nothing half written is read and nothing needs to be removed.
 
 Versioned tables: an output whose partitions are rebuilt (a summary by date)
 appends the rebuilt partitions under a new version, then appends one row per
@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.session import checkpoint_dir
+from tillbook.functions.workspace import shared_folder
 
 BUCKETS = 64
 REF_BUCKET = "ref_bucket"
@@ -38,7 +38,7 @@ def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the session's checkpoint folder."""
-    return posixpath.join(checkpoint_dir(spark), job, uuid.uuid4().hex)
+    return shared_folder(spark, job)
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -51,19 +51,37 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, part: str | None = None) -> None:
     """Append one micro-batch attempt to a changelog, optionally also partitioned by `part`."""
-    keyed = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(uuid.uuid4().hex))
+    attempt = uuid.uuid4().hex
+    keyed = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
     cols = ([part] if part else []) + ["batch_id", "attempt"]
     keyed.write.mode("append").partitionBy(*cols).parquet(path)
+    _log(rows.sparkSession, [(batch_id, attempt)], "batch_id long, attempt string", _attempts(path))
+
+
+def _attempts(path: str) -> str:
+    return path.rstrip("/") + "-attempts"
+
+
+def _log(spark: SparkSession, entries: list[tuple], schema: str, path: str) -> None:
+    """Append entries as one file, which readers see whole or not at all."""
+    spark.createDataFrame(entries, schema).coalesce(1).write.mode("append").parquet(path)
 
 
 def read_changelog(spark: SparkSession, path: str, part: str | None = None, values: list | None = None,
                    schema=None) -> DataFrame:
-    """Changelog rows with one attempt per batch id; optionally only the given `part` values."""
+    """Changelog rows with one attempt per batch id; optionally only the given `part` values.
+
+    Only attempts that were written to their end are in the log of attempts, so
+    what a stopped write has left behind is never read.
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(path)
     if part is not None and values is not None:
         df = df.where(F.col(part).isin(values))
-    chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    attempts = read_if_exists(spark, _attempts(path))
+    if attempts is None:
+        return df.limit(0).drop("batch_id", "attempt")
+    chosen = attempts.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
@@ -78,8 +96,7 @@ def publish_parts(df: DataFrame, path: str, part: str, version: str, touched: li
     df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(
         posixpath.join(path, "data")
     )
-    log = spark.createDataFrame([(str(v), version) for v in touched], f"{part} string, version string")
-    log.write.mode("append").parquet(posixpath.join(path, "versions"))
+    _log(spark, [(str(v), version) for v in touched], f"{part} string, version string", posixpath.join(path, "versions"))
 
 
 def read_current(spark: SparkSession, path: str, part: str) -> DataFrame | None:
