@@ -14,8 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours, then its smaller ones, to its smallest neighbour. The graph
     shrinks to stars in a number of rounds that grows with the logarithm of its
-    size. Minima are combined before the shuffle and joined back, so that a node with very
-    many neighbours is split by the skew join. Self-loops, repeated and null
+    size. Minima are combined before the shuffle and stored before they are joined back, so that
+    the skew join can split a node with very many neighbours. Self-loops, repeated and null
     edges are allowed and add nothing; no edges give no rows.
     """
     edges = materialize(
@@ -34,11 +34,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    least = materialize(edges.groupBy("a").agg(F.min("b").alias("m")))
     moved = edges.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()

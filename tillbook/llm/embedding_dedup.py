@@ -117,7 +117,9 @@ def link_embeddings(
         .withColumn("component", F.coalesce("component", "node"))
     )
     placed = materialize(placed)
-    smallest = placed.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    smallest = materialize(
+        placed.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    )
     component = F.coalesce("component_id", "vec_id")
     return placed.join(smallest, "component", "left").select(
         "vec_id",

@@ -109,7 +109,9 @@ def near_duplicates(
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    smallest = materialize(
+        placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    )
     component = F.coalesce("component_id", "doc_id")
     return placed.join(smallest, "component", "left").select(
         "doc_id",

@@ -117,7 +117,8 @@ def _with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _settle(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs of repeated passages, and runs that need a closer look."""
-    again = pieces.groupBy("core").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("core")
+    # Stored names let the joins split a core that very many pieces share.
+    again = materialize(pieces.groupBy("core").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("core"))
     live = materialize(pieces.join(again, "core"))
     classes = materialize(
         live.groupBy("core", "full").agg(
@@ -126,7 +127,7 @@ def _settle(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     repeated = live.join(classes.where("count > 1").select("core", "full"), ["core", "full"])
     unlike = classes.groupBy("core").agg(F.count(F.lit(1)).alias("_n"), F.min("count").alias("_least"))
-    unlike = unlike.where("_n > 1 and _least = 1").select("core")
+    unlike = materialize(unlike.where("_n > 1 and _least = 1").select("core"))
     runs = ["key", "at", "n", "anchor"]
     return repeated.select(runs), classes.join(unlike, "core").select("one.*")
 
