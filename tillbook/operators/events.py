@@ -359,3 +359,37 @@ def order_status(
         .otherwise(F.coalesce("_pay", F.lit("CONFIRMED")))
     )
     return j.select("order_id", status.alias("status"), "last_event_at")
+
+
+def order_book(
+    orders: DataFrame, lines: DataFrame, status: DataFrame, paid: DataFrame, shipped_lines: DataFrame,
+    cancelled: DataFrame, return_lines: DataFrame,
+) -> DataFrame:
+    """One row per order with the effects of all its events: money paid, refunded and due, and quantities.
+
+    A cancelled order has nothing paid and nothing due; what it had paid counts as refunded.
+    An overpaid order has a negative balance. Returns change neither the status nor the amount paid.
+    """
+    def total(df: DataFrame, column: str, name: str) -> DataFrame:
+        return df.groupBy("order_id").agg(F.sum(column).alias(name))
+
+    undone = cancelled.where(F.col("outcome") == "CANCELLED").select("order_id", F.col("refunded_amount").alias("_undone"))
+    book = orders.select("order_id", "grand_total")
+    for part in (
+        status.select("order_id", "status"),
+        paid.select("order_id", F.col("paid_amount").alias("_paid")),
+        undone,
+        total(lines, "qty", "_ordered"),
+        total(shipped_lines, "qty_shipped", "_shipped"),
+        return_lines.groupBy("order_id").agg(F.sum("qty").alias("_returned"), F.sum("refund_amount").alias("_refund")),
+    ):
+        book = book.join(part, "order_id", "left")
+    is_cancelled = F.col("status") == "CANCELLED"
+    paid_amount = F.when(is_cancelled, F.lit(0)).otherwise(F.coalesce("_paid", F.lit(0)))
+    due = F.when(is_cancelled, F.lit(0)).otherwise(F.col("grand_total") - paid_amount)
+    return book.select(
+        "order_id", "status", paid_amount.cast(MONEY).alias("paid_amount"),
+        F.coalesce("_undone", "_refund", F.lit(0)).cast(MONEY).alias("refunded_amount"),
+        due.cast(MONEY).alias("balance_due"),
+        *[F.coalesce(f"_{n}", F.lit(0)).cast("bigint").alias(f"qty_{n}") for n in ("ordered", "shipped", "returned")],
+    )

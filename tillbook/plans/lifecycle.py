@@ -51,6 +51,19 @@ class Lifecycle:
         )
         return r._replace(lines=materialize(r.lines), requests=materialize(r.requests))
 
+    @cached_property
+    def status(self) -> DataFrame:
+        return events.order_status(
+            self.facts.orders, self.events, self.captured.orders, self.shipped.lines, self.cancelled.outcomes
+        )
+
+    @cached_property
+    def book(self) -> DataFrame:
+        return events.order_book(
+            self.facts.orders, self.facts.order_lines, self.status, self.captured.orders, self.shipped.lines,
+            self.cancelled.outcomes, self.returned.lines,
+        )
+
     @cached_property
     def payments(self) -> DataFrame:
         return self.events.where(F.col("event_type") == "PAYMENT")
@@ -131,7 +144,9 @@ def reconcile_settlements(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Current lifecycle state per order from all of its events."""
-    life = _life(spark, folder)
-    return events.order_status(
-        life.facts.orders, life.events, life.captured.orders, life.shipped.lines, life.cancelled.outcomes
-    )
+    return _life(spark, folder).status
+
+
+def order_book(spark: SparkSession, folder: str) -> DataFrame:
+    """Final state of every order: status, money paid, refunded and due, and quantities."""
+    return _life(spark, folder).book
