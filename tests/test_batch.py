@@ -10,19 +10,41 @@ from pyspark.sql import functions as F
 from tests.conftest import scale_folder
 from tillbook.plans.batch import LandedUpTo, nightly_batch
 from tillbook.plans.facts import OrderFacts
+from tillbook.sources.sinks import read_dates
 
 
 def test_nightly_batch_outputs(spark):
-    folder = scale_folder("sf0.001")
+    folder, out = scale_folder("sf0.001"), tempfile.mkdtemp(prefix="nightly-")
     day = dt.date(2025, 6, 30)
-    summary = {r.output: r for r in nightly_batch(spark, folder, day, out_dir=tempfile.mkdtemp(prefix="nightly-")).collect()}
-    assert {"orders", "order_lines", "sales_journal", "settlements", "daily_sales", "purchase_orders"} <= set(summary)
-    expected = OrderFacts(LandedUpTo(spark, folder, day), day + dt.timedelta(days=1)).orders.count()
-    assert summary["orders"].rows == expected > 0
-    balance = spark.read.parquet(summary["journal_balance"].path)
-    assert balance.where(~F.col("is_balanced")).count() == 0
-    feed = spark.read.parquet(f"{folder}/order_feed.parquet")
-    late = feed.where(F.col("loaded_at") >= F.lit(dt.datetime(2025, 7, 1))).count()
-    assert late > 0  # rows landed after the business date exist and are left for later runs
-    rejected = spark.read.parquet(summary["rejected_lines"].path)
-    assert rejected.where(F.col("loaded_at") >= F.lit(dt.datetime(2025, 7, 1))).count() == 0
+    summary = {r.output: r for r in nightly_batch(spark, folder, day, out_dir=out).collect()}
+
+    def read(name):
+        return spark.read.parquet(summary[name].path)
+
+    # Orders of customers who are new in the feed are accepted, because the masters are loaded first.
+    before = spark.read.parquet(f"{folder}/customer_master.parquet").select("customer_id")
+    assert not read("orders").join(before, "customer_id", "left_anti").isEmpty()
+    assert summary["orders"].rows > OrderFacts(LandedUpTo(spark, folder, day), day + dt.timedelta(days=1)).orders.count()
+    assert read("journal_balance").where(~F.col("is_balanced")).isEmpty()
+
+    # Rows landed after the business date are left for later runs.
+    late = F.col("loaded_at") >= F.lit(dt.datetime(2025, 7, 1))
+    assert not spark.read.parquet(f"{folder}/order_feed.parquet").where(late).isEmpty()
+    assert read("rejected_lines").where(late).isEmpty()
+
+    # Stock passes from step to step: what was shipped and returned is gone from, or back on, the shelves.
+    on_hand = F.sum("qty_on_hand")
+    opening = spark.read.parquet(f"{folder}/stock_levels.parquet").agg(on_hand).first()[0]
+    moved = read("stock_movements").agg(F.sum("qty")).first()[0]
+    assert moved < 0 and read("stock_levels").agg(on_hand).first()[0] == opening + moved
+    assert read("settlements").where("status = 'OPEN'").isEmpty()
+    assert summary["order_book"].rows == summary["orders"].rows
+
+    # A second run replaces the dates it covers and adds none twice.
+    def current(name, date):
+        return read_dates(spark, f"{out}/current/{name}", date)
+
+    nightly_batch(spark, folder, day, out_dir=out)
+    assert current("daily_sales", "summary_date").count() == summary["daily_sales"].rows > 0
+    assert current("settlements", "settlement_date").count() == summary["settlements"].rows > 0
+    assert current("inventory_snapshot", "snapshot_date").count() == summary["inventory_snapshot"].rows > 0

@@ -3,7 +3,10 @@
 Feeds are taken as landed up to the end of the business date. Each step's
 output is written as a table under the run folder; the job returns one row
 per written table with its path and row count. Each run writes into a fresh folder, so
-earlier runs' outputs are kept, never overwritten.
+earlier runs' outputs are kept, never overwritten. Each step reads what earlier
+steps wrote: orders are imported against the masters just loaded, and stock passes from allocation through
+shipments, cancellations and returns to reordering. Settlements, daily sales and stock snapshots are also published by
+date under `current`, where a later run replaces the dates that it covers.
 """
 
 from __future__ import annotations
@@ -15,8 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import materialize
-from tillbook.operators import events, finance, fx, inventory, loyalty, masters, reports
+from tillbook.operators import finance, fx, inventory, loyalty, masters, promotions, reports
 from tillbook.plans.facts import OrderFacts
 from tillbook.plans.lifecycle import Lifecycle
 from tillbook.sources import sinks, staging
@@ -36,6 +38,10 @@ class LandedUpTo(Tables):
         super().__init__(spark, folder)
         self._cut = dt.datetime.combine(business_date + dt.timedelta(days=1), dt.time())
 
+    def use(self, **tables: DataFrame) -> None:
+        """Read these tables in place of the landed ones from now on."""
+        self._cache.update(tables)
+
     def __getattr__(self, name: str) -> DataFrame:
         df = super().__getattr__(name)
         if name in self.FEEDS:
@@ -45,59 +51,98 @@ class LandedUpTo(Tables):
         return df
 
 
+def _updated(master: DataFrame, upserted: DataFrame, key: str) -> DataFrame:
+    """The upserted rows with the master's remaining columns."""
+    rest = [c for c in master.columns if c not in upserted.columns]
+    return upserted.join(master.select(key, *rest), key, "left")
+
+
+def _movements(df: DataFrame, ref: str) -> DataFrame:
+    return df.select(
+        "warehouse_id", "product_id", F.col("movement_type").alias("move_type"), "qty",
+        F.lit(None).cast("decimal(18,4)").alias("unit_cost"), "ref_type", F.col(ref).cast("string").alias("ref"), "created_at",
+    )
+
+
 def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEFAULT_BUSINESS_DATE,
                   out_dir: str | None = None) -> DataFrame:
     """Run the nightly batch and return (step, output, path, rows) for each written table."""
-    out = posixpath.join(out_dir, uuid.uuid4().hex) if out_dir else new_work_dir(spark, "nightly_batch")
+    root = out_dir or new_work_dir(spark, "nightly_batch")
+    out = posixpath.join(root, uuid.uuid4().hex)
     t = LandedUpTo(spark, folder, business_date)
     as_of = business_date + dt.timedelta(days=1)
     written: list[tuple[str, str, str, int]] = []
 
-    def write(step: str, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+    def write(step: str, name: str, df: DataFrame) -> DataFrame:
         path = posixpath.join(out, name)
-        sinks.write_table(df, path, partition_by)
-        written.append((step, name, path, spark.read.parquet(path).count()))
+        sinks.write_table(df, path)
+        stored = spark.read.parquet(path)
+        written.append((step, name, path, stored.count()))
+        return stored
+
+    def publish(df: DataFrame, name: str, date_col: str, dates: list | None = None) -> None:
+        sinks.publish_dates(df, posixpath.join(root, "current", name), date_col, dates)
 
-    merged = materialize(fx.fx_feed_upsert(t.fx_rates, staging.stage_fx_feed(t.fx_feed)))
-    write("fx", "fx_rates", merged)
-    write("masters", "customer_master", masters.upsert_customers(t.customer_master, staging.stage_customer_feed(t.customer_feed)))
+    write("fx", "fx_rates", fx.fx_feed_upsert(t.fx_rates, staging.stage_fx_feed(t.fx_feed)))
+    customers = masters.upsert_customers(t.customer_master, staging.stage_customer_feed(t.customer_feed))
+    customers = write("masters", "customer_master", _updated(t.customer_master, customers, "customer_id"))
     products_feed = staging.stage_product_feed(t.product_feed)
-    write("masters", "product_master", masters.upsert_products(t.product_master, products_feed))
+    products = masters.upsert_products(t.product_master, products_feed)
+    products = write("masters", "product_master", _updated(t.product_master, products, "product_id"))
     write("masters", "new_categories", masters.extend_categories(products_feed))
     write("masters", "new_suppliers", masters.extend_suppliers(products_feed))
+    t.use(customer_master=customers, product_master=products)
 
     facts = OrderFacts(t, as_of)
     write("import", "orders", facts.orders)
     write("import", "order_lines", facts.order_lines)
     write("import", "rejected_lines", facts.rejected_lines.drop("feed_order"))
     write("import", "unpriced_orders", facts.unpriced)
+    redeemed = write("import", "promotion_redemptions", promotions.redeem_promotions(facts.promo_discounts, t.promotions))
+    write("import", "promotion_counters", promotions.redemption_counters(redeemed, t.promotions))
 
     confirmed = inventory.confirm_orders(facts.orders, facts.order_lines, t.stock_levels)
     write("confirm", "order_status_confirm", confirmed.orders)
-    stock = materialize(confirmed.stock)
 
-    life = Lifecycle(facts)
+    life = Lifecycle(facts, write("confirm", "allocated_stock", confirmed.stock))
+    kept = life.captured.payments.join(life.cancelled.payments.select("event_id"), "event_id", "left_anti")
+    write("events", "payments", kept.unionByName(life.cancelled.payments))
+    write("events", "store_credits", life.returned.payments)
+    write("events", "rejected_events", life.captured.rejects)
+    write("events", "shipped_lines", life.shipped.lines)
+    write("events", "cancel_outcomes", life.cancelled.outcomes)
+    write("events", "return_requests", life.returned.requests)
+    write("events", "return_lines", life.returned.lines)
+    write("events", "order_status", life.status)
+    write("events", "order_book", life.book)
+    moves = write("events", "stock_movements", _movements(life.shipped.movements, "ref_id").unionByName(
+        _movements(life.returned.movements, "ref")))
+    stock = inventory.post_stock_movements(life.cancelled.stock, moves, products).stock.drop("moved_value")
+    stock = write("events", "moved_stock", stock)
+
     journal = finance.sales_journal(facts.orders, facts.order_lines, facts.order_usd_rates)
     write("finance", "sales_journal", journal)
     write("finance", "journal_balance", finance.journal_balance(journal))
     write("finance", "returns_journal", finance.returns_journal(
-        life.returned.requests, life.returned.lines, facts.orders, facts.order_usd_rates, t.product_master))
-    pays = life.payments
-    settlements = materialize(finance.build_settlements(pays))
-    write("finance", "settlements", settlements, "settlement_date")
-    recon = finance.reconcile_settlements(pays, settlements)
+        life.returned.requests, life.returned.lines, facts.orders, facts.order_usd_rates, products))
+    recon = finance.reconcile_settlements(life.payments, finance.build_settlements(life.payments))
+    publish(write("finance", "settlements", recon.settlements), "settlements", "settlement_date")
     write("finance", "reconciliations", recon.recon)
     write("finance", "settlement_alerts", recon.alerts)
 
     write("loyalty", "loyalty_accruals", loyalty.loyalty_accruals(facts.orders))
-    write("reports", "daily_sales", reports.daily_sales(facts.orders, facts.order_lines), "summary_date")
-    write("reports", "inventory_snapshot", reports.inventory_snapshot(stock, t.product_master, business_date))
+    earned = write("loyalty", "completed_order_points", loyalty.loyalty_accruals(life.shipped.loyalty))
+    taken = write("loyalty", "loyalty_clawbacks", loyalty.loyalty_clawbacks(life.returned.requests, facts.orders))
+    points = earned.select("customer_id", "points").unionByName(taken.select("customer_id", "points"))
+    write("loyalty", "loyalty_balances", loyalty.loyalty_balances(points))
+
+    publish(write("reports", "daily_sales", reports.daily_sales(facts.orders, facts.order_lines)), "daily_sales", "summary_date")
+    snapshot = write("reports", "inventory_snapshot", reports.inventory_snapshot(stock, products, business_date))
+    publish(snapshot, "inventory_snapshot", "snapshot_date", [business_date])
     write("reports", "customer_ltv", reports.customer_ltv(facts.orders, facts.order_usd_rates, as_of))
-    write("events", "order_status", events.order_status(
-        facts.orders, life.events, life.captured.orders, life.shipped.lines, life.cancelled.outcomes))
 
-    recs = inventory.reorder_recommendations(stock, t.product_master)
-    drafted = inventory.replenish(recs, stock, as_of)
+    drafted = inventory.replenish(inventory.reorder_recommendations(stock, products), stock, as_of)
     write("reorder", "purchase_orders", drafted.orders)
     write("reorder", "purchase_order_lines", drafted.lines)
+    write("reorder", "stock_levels", drafted.stock)
     return spark.createDataFrame(written, "step string, output string, path string, rows long")

@@ -16,7 +16,10 @@ from tillbook.sources.tables import Tables
 
 @dataclass
 class Lifecycle:
+    """What order events do to the order facts and to `stock` (the landed levels if not given)."""
+
     facts: OrderFacts
+    stock: DataFrame | None = None
 
     @cached_property
     def events(self) -> DataFrame:
@@ -31,7 +34,7 @@ class Lifecycle:
     def shipped(self) -> events.Shipped:
         s = events.ship_orders(
             self.events, self.facts.orders, self.facts.order_lines, self.captured.orders,
-            self.facts.tables.stock_levels,
+            self.facts.tables.stock_levels if self.stock is None else self.stock,
         )
         return s._replace(lines=materialize(s.lines))
 
@@ -39,7 +42,7 @@ class Lifecycle:
     def cancelled(self) -> events.Cancelled:
         c = events.cancel_orders(
             self.events, self.facts.orders, self.facts.order_lines, self.captured.orders,
-            self.shipped.lines, self.captured.payments, self.facts.tables.stock_levels,
+            self.shipped.lines, self.captured.payments, self.shipped.stock,
         )
         return c._replace(outcomes=materialize(c.outcomes))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame
 
-from tillbook.streaming.store import publish_parts, read_current
+from tillbook.streaming.store import publish_parts, read_current, read_if_exists, version_of
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -15,13 +17,19 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     w.parquet(path)
 
 
-def publish_dates(df: DataFrame, path: str, date_col: str, dates: list, version: str) -> None:
-    """Publish a new version of exactly the given date partitions, including dates now empty.
+def publish_dates(df: DataFrame, path: str, date_col: str, dates: list | None = None) -> None:
+    """Publish `df` as the new content of `dates`; if none are given, of its own dates and all published before.
 
-    Readers of `read_dates` see, per date, only its latest version, so a rerun
-    for a date replaces it and a date rebuilt empty reads as empty.
+    Readers of `read_dates` see only the latest version of each date, so a rerun
+    replaces a date and a date without rows reads as empty. One writer at a time.
     """
-    publish_parts(df, path, date_col, version, dates)
+    versions = read_if_exists(df.sparkSession, posixpath.join(path, "versions"))
+    if dates is None:
+        dates = [r[0] for r in df.select(date_col).distinct().collect()]
+        if versions is not None:
+            dates += [r[0] for r in versions.select(date_col).distinct().collect()]
+    number = 0 if versions is None else versions.select("version").distinct().count()
+    publish_parts(df, path, date_col, version_of(number), sorted({str(d) for d in dates}))
 
 
 def read_dates(spark, path: str, date_col: str) -> DataFrame | None:
