@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import scale_folder
 from tillbook.operators import finance, inventory, orders, profitability
+from tillbook.operators.config import resolve_config
 from tillbook.plans import approx
 from tillbook.sources.specs import explode_line_specs
 from tillbook.sources.staging import stage_order_feed
@@ -25,7 +26,7 @@ def test_line_specs_round_trip_and_rejects(spark):
     for r, _, sku, qty, price in lines:
         packed.setdefault(r, []).append(":".join([sku, str(qty)] + ([str(price)] if price is not None else [])))
     reqs = spark.createDataFrame(
-        [(r, ",".join(v)) for r, v in packed.items()] + [("R3", "SKU-9:x:1.0, ,SKU-8"), ("R4", None)],
+        [(r, ",".join(v)) for r, v in packed.items()] + [("R3", "SKU-9:x:1.0, ,SKU-8"), ("R4", None), ("R5", "SKU-9:3:12,50")],
         "request_id string, spec string",
     )
     out = explode_line_specs(reqs, "request_id", "spec",
@@ -33,22 +34,27 @@ def test_line_specs_round_trip_and_rejects(spark):
     got = sorted(tuple(r) for r in out.lines.collect())
     assert got == sorted(lines)
     rejects = sorted((r.request_id, r.item_no, r.reason) for r in out.rejects.collect())
-    assert rejects == [("R3", 1, "bad value"), ("R3", 3, "too few fields")]
+    assert rejects == [("R3", 1, "bad value"), ("R3", 3, "too few fields"), ("R5", 1, "bad value")]
 
 
 def test_create_orders_defaults_and_rejects(spark):
     cust = spark.createDataFrame([(1, "ACTIVE", "GB"), (2, "ACTIVE", None), (3, "BLOCKED", "FR")],
                                  "customer_id long, status string, country_code string")
+    homes = spark.createDataFrame([(50, 1, "SHIP", None), (51, 1, "SHIP", True), (52, 1, "SHIP", True), (49, 1, "BILL", True),
+                                   (60, 2, "SHIP", False), (61, 2, "SHIP", None)],
+                                  "address_id long, customer_id long, address_type string, is_default boolean")
     req = spark.createDataFrame(
-        [(10, 1, None, T(2025, 1, 2)), (11, 2, None, T(2025, 1, 1)), (12, 3, None, T(2025, 1, 3)),
-         (13, 1, "EUR", T(2026, 1, 1)), (14, 9, None, T(2025, 1, 1))],
-        "request_id long, customer_id long, currency_code string, requested_at timestamp_ntz",
+        [(10, 1, None, None, None, T(2025, 1, 2)), (11, 2, None, None, 77, T(2025, 1, 1)), (12, 3, None, None, None, T(2025, 1, 3)),
+         (13, 1, "EUR", 50, None, T(2026, 1, 1)), (14, 9, None, None, None, T(2025, 1, 1)), (15, None, None, None, None, T(2025, 1, 1))],
+        "request_id long, customer_id long, currency_code string, ship_address_id long, bill_address_id long, "
+        "requested_at timestamp_ntz",
     )
-    made, rejects = orders.create_orders(req, cust)
-    got = {r.request_id: (r.order_no, r.currency_code, r.status) for r in made.collect()}
-    assert got == {11: ("SO-2025-000001", "USD", "NEW"), 10: ("SO-2025-000002", "GBP", "NEW"),
-                   13: ("SO-2026-000003", "EUR", "NEW")}
-    assert {(r.request_id, r.reason) for r in rejects.collect()} == {(12, "customer not active"), (14, "unknown customer")}
+    made, rejects = orders.create_orders(req, cust, homes, warehouse_id=2, last_number=999998)
+    got = {r.request_id: (r.order_no, r.currency_code, r.ship_address_id, r.bill_address_id) for r in made.collect()}
+    assert got == {11: ("ORD-2025-999999", "USD", 60, 77), 10: ("ORD-2025-1000000", "GBP", 51, 51),
+                   13: ("ORD-2026-1000001", "EUR", 50, 50)}
+    assert {(r.request_id, r.reason) for r in rejects.collect()} == {
+        (12, "customer not active"), (14, "unknown customer"), (15, "unknown customer")}
 
 
 def test_add_order_lines(spark):
@@ -56,43 +62,83 @@ def test_add_order_lines(spark):
     lines = spark.createDataFrame([(1, 1, 100, 2, Decimal("5"), Decimal("0.2")), (1, 2, 101, 1, Decimal("3"), Decimal("0"))],
                                   "order_id long, line_no int, product_id long, qty int, unit_price decimal(18,4), "
                                   "tax_rate decimal(6,4)")
-    prods = spark.createDataFrame([(100, "ACTIVE", Decimal("9")), (102, "ACTIVE", Decimal("4")), (103, "INACTIVE", Decimal("1")),
-                                   (104, "ACTIVE", None)], "product_id long, status string, list_price decimal(18,4)")
+    prods = spark.createDataFrame([(100, "ACTIVE"), (102, "ACTIVE"), (103, "INACTIVE"), (104, "ACTIVE")],
+                                  "product_id long, status string")
     req = spark.createDataFrame(
-        [("a", 1, 100, 3, 1), ("b", 1, 102, 2, 2), ("c", 1, 103, 1, 3), ("d", 2, 100, 1, 4), ("e", 1, 100, 0, 5),
-         ("f", 1, 104, 1, 6), ("g", 7, 100, 1, 7)],
-        "request_id string, order_id long, product_id long, qty int, seq long",
-    )
+        [("a", 1, 100, 3, Decimal("9"), 1), ("b", 1, 102, 2, Decimal("4"), 2), ("b2", 1, 102, 1, Decimal("6"), 9),
+         ("c", 1, 103, 1, Decimal("1"), 3), ("d", 2, 100, 1, Decimal("9"), 4), ("e", 1, 100, 0, Decimal("9"), 5),
+         ("f", 1, 104, 1, None, 6), ("g", 7, 100, 1, Decimal("9"), 7)],
+        "request_id string, order_id long, product_id long, qty int, unit_price decimal(18,4), seq long",
+    ).withColumn("tax_rate", F.lit(Decimal("0.19")))
     out, rejects = orders.add_order_lines(hdr, lines, req, prods)
-    got = sorted((r.order_id, r.line_no, r.product_id, r.qty, r.unit_price) for r in out.collect())
-    assert got == [(1, 1, 100, 5, Decimal("5.0000")), (1, 2, 101, 1, Decimal("3.0000")), (1, 3, 102, 2, Decimal("4.0000"))]
+    got = sorted((r.order_id, r.line_no, r.product_id, r.qty, r.unit_price, r.tax_rate) for r in out.collect())
+    assert got == [(1, 1, 100, 5, Decimal("5"), Decimal("0.2")), (1, 2, 101, 1, Decimal("3"), Decimal("0")),
+                   (1, 3, 102, 3, Decimal("4"), Decimal("0.19"))]
     assert {(r.request_id, r.reason) for r in rejects.collect()} == {
         ("c", "product inactive"), ("d", "order locked"), ("e", "bad qty"), ("f", "no price"), ("g", "unknown order")}
 
 
-def test_purchase_orders_create_and_receive(spark):
-    sup = spark.createDataFrame([(1, True, "GB", 10), (2, False, "US", 7)],
+def test_purchase_orders_follow_supplier_and_product_defaults(spark):
+    sup = spark.createDataFrame([(1, True, "GB", 10), (2, False, "US", 7), (3, True, "XX", None)],
                                 "supplier_id long, is_active boolean, country_code string, lead_time_days int")
-    prods = spark.createDataFrame([(100, Decimal("2")), (101, Decimal("3"))], "product_id long, unit_cost decimal(18,4)")
+    prods = spark.createDataFrame([("A", 100, Decimal("2")), ("B", 101, Decimal("3"))],
+                                  "sku string, product_id long, unit_cost decimal(18,4)")
     stock = spark.createDataFrame([(1, 100, 5, 0, 0)], "warehouse_id long, product_id long, qty_on_hand int, "
                                                        "qty_allocated int, qty_on_order int")
-    req = spark.createDataFrame([(1, 1, 1, 100, 10, None), (1, 1, 1, 101, 4, Decimal("2.5")), (2, 2, 1, 100, 1, None),
-                                 (1, 1, 1, 999, 1, None)],
-                                "request_id long, supplier_id long, warehouse_id long, product_id long, qty int, "
-                                "unit_cost decimal(18,4)")
-    po = inventory.create_purchase_orders(req, sup, prods, stock, D(2025, 1, 1))
-    (hdr,) = po.orders.collect()
-    assert (hdr.status, hdr.currency_code, hdr.expected_date, hdr.total_cost) == ("DRAFT", "GBP", D(2025, 1, 11), Decimal("30.0000"))
+    req = spark.createDataFrame([(1, 1, 1, T(2025, 1, 1)), (2, 2, 1, T(2025, 1, 1)), (3, 3, 1, T(2025, 1, 2))],
+                                "request_id long, supplier_id long, warehouse_id long, requested_at timestamp_ntz")
+    lines = spark.createDataFrame([(1, "A", 10, None), (1, "B", 4, Decimal("2.5")), (2, "A", 1, None), (1, "Z", 1, None)],
+                                  "request_id long, sku string, qty int, unit_cost decimal(18,4)")
+    po = inventory.create_purchase_orders(req, lines, sup, prods, stock, last_number=7)
+    got = sorted((r.po_number, r.currency_code, r.expected_date, r.line_count, r.total_cost) for r in po.orders.collect())
+    assert got == [("PO-2025-000008", "GBP", D(2025, 1, 11), 2, Decimal("30")), ("PO-2025-000009", "USD", D(2025, 1, 9), 0, None)]
     assert [(r.request_id, r.reason) for r in po.rejects.collect()] == [(2, "supplier not active")]
-    on_order = {r.product_id: r.qty_on_order for r in po.stock.collect()}
-    assert on_order == {100: 10, 101: 4}
-    receipts = spark.createDataFrame([(1, 100, 10, T(2025, 1, 5)), (1, 101, 1, T(2025, 1, 5)), (9, 100, 1, T(2025, 1, 5))],
-                                     "purchase_order_id long, product_id long, qty int, received_at timestamp_ntz")
-    got = inventory.receive_purchase_orders(receipts, po.orders, po.lines, po.stock)
-    assert [r.status for r in got.orders.collect()] == ["PARTIAL"]
-    assert {r.product_id: r.qty_received for r in got.lines.collect()} == {100: 10, 101: 1}
-    assert {r.product_id: (r.qty_on_hand, r.qty_on_order) for r in got.stock.collect()} == {100: (15, 0), 101: (1, 3)}
-    assert [r.reason for r in got.rejects.collect()] == ["unknown purchase order"]
+    assert {r.product_id: (r.qty_on_hand, r.qty_on_order) for r in po.stock.collect()} == {100: (5, 10), 101: (0, 4)}
+
+
+def test_receipts_of_an_order_count_in_turn(spark):
+    cost = Decimal("2")
+    po_lines = spark.createDataFrame(
+        [(1, 10, 1, 100, "SENT", 10, 0, cost), (2, 10, 1, 101, "SENT", 5, 1, None), (3, 11, 2, 100, "PARTIAL", 8, 2, Decimal("3")),
+         (4, 12, 1, 100, "CANCELLED", 8, 0, cost), (5, 13, 1, 100, "DRAFT", 8, 0, cost)],
+        "po_line_id long, purchase_order_id long, warehouse_id long, product_id long, status string, qty_ordered int, "
+        "qty_received int, unit_cost decimal(18,4)")
+    stock = spark.createDataFrame([(1, 100, 5, 0, 4), (3, 100, 1, 0, 1)], "warehouse_id long, product_id long, qty_on_hand int, "
+                                                                         "qty_allocated int, qty_on_order int")
+    receipts = spark.createDataFrame(
+        [(1, 10, 1, 4, T(2025, 1, 1)), (2, 10, None, None, T(2025, 1, 3)), (3, 10, 2, 1, T(2025, 1, 2)), (4, 10, 1, 1, T(2025, 1, 4)),
+         (5, 11, 3, 1, T(2025, 1, 5)), (6, 11, 1, 1, T(2025, 1, 5)), (7, 11, 3, 0, T(2025, 1, 5)), (8, 12, None, None, T(2025, 1, 5)),
+         (9, 99, None, None, T(2025, 1, 5)), (10, 11, None, 3, T(2025, 1, 5))],
+        "request_id long, purchase_order_id long, po_line_id long, qty int, requested_at timestamp_ntz")
+    got = inventory.receive_purchase_orders(receipts, po_lines, stock)
+    assert {r.po_line_id: (r.status, r.qty_received) for r in got.lines.collect()} == {
+        1: ("RECEIVED", 10), 2: ("RECEIVED", 5), 3: ("PARTIAL", 3), 4: ("CANCELLED", 0), 5: ("DRAFT", 0)}
+    assert sorted((r.request_id, r.po_line_id, r.qty) for r in got.movements.collect()) == [
+        (1, 1, 4), (2, 1, 6), (2, 2, 3), (3, 2, 1), (5, 3, 1)]
+    assert {(r.warehouse_id, r.product_id): (r.qty_on_hand, r.qty_on_order) for r in got.stock.collect()} == {
+        (1, 100): (15, 0), (1, 101): (4, 0), (2, 100): (1, 0), (3, 100): (1, 1)}
+    assert {r.product_id: r.unit_cost for r in got.product_costs.collect()} == {100: Decimal("3")}
+    assert {r.request_id: r.reason for r in got.rejects.collect()} == {
+        4: "purchase order closed", 6: "line not on order", 7: "bad qty", 8: "purchase order closed",
+        9: "unknown purchase order", 10: "quantity without a line"}
+
+
+def test_settings_fall_back_to_defaults(spark):
+    # Made-up settings: one good, one not of its type, one that differs in case alone.
+    params = spark.createDataFrame([("reorder.default.point", " 12 "), ("reorder.default.qty", "fifty"), ("Recon.Tolerance", "9")],
+                                   "param_key string, param_value string")
+    (row,) = resolve_config(params).collect()
+    assert (row.reorder_default_point, row.reorder_default_qty, row.recon_tolerance, row.seq_PO) == (12, 50, Decimal("0.01"), 0)
+
+
+def test_hand_written_journals(spark):
+    drafts = spark.createDataFrame(
+        [(7, T(2025, 3, 1, 12), "fix", [("1200", Decimal("5"), None), ("4000", None, Decimal("5"))]), (8, T(2025, 3, 1), None, None)],
+        "request_id long, requested_at timestamp_ntz, description string, "
+        "lines array<struct<account_code string, debit_amount decimal(18,4), credit_amount decimal(18,4)>>")
+    posted = finance.post_journals(*finance.manual_journal_entries(drafts), finance.chart_of_accounts(spark), last_number=41)
+    assert [(r.journal_no, r.source, r.entry_date) for r in posted.entries.collect()] == [("JNL-2025-000042", "MANUAL", D(2025, 3, 1))]
+    assert [r.reason for r in posted.rejects.collect()] == ["no lines with known accounts"]
 
 
 def test_post_and_reverse_journals(spark):
@@ -104,7 +150,7 @@ def test_post_and_reverse_journals(spark):
     )
     entries, lines = finance.journal_entries(journal)
     posted = finance.post_journals(entries, lines, finance.chart_of_accounts(spark))
-    assert [(r.journal_no, r.entry_date) for r in posted.entries.collect()] == [("JE-2025-000001", D(2025, 1, 1))]
+    assert [(r.journal_no, r.entry_date) for r in posted.entries.collect()] == [("JNL-2025-000001", D(2025, 1, 1))]
     assert sorted(r.reason for r in posted.rejects.collect()) == ["debits and credits differ", "debits and credits differ"]
     rev = finance.reverse_journals(spark.createDataFrame([(1,), (5,)], "journal_id long"), posted.entries.drop("entry_key"),
                                    posted.lines.select("journal_id", "account_code", "debit_amount", "credit_amount"), 100)

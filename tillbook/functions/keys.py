@@ -103,3 +103,8 @@ def rank_keys(
     """
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
     return number_rows(keys, [F.col(key).asc()], name, start=base + 1, partitions=partitions)
+
+
+def document_number(prefix: str, when: Column, number: Column) -> Column:
+    """PREFIX-yyyy-000123; numbers above 999999 keep all their digits."""
+    return F.concat(F.lit(prefix + "-"), F.year(when).cast("string"), F.lit("-"), F.format_string("%06d", number))

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import rank_keys
+from tillbook.functions.keys import document_number, number_rows, rank_keys
 from tillbook.functions.money import MONEY, TAX_RATE, money, round_money
 
 ORDER_ID_BASE = 100000
@@ -325,37 +325,44 @@ def restate_orders(orders: DataFrame, lines: DataFrame, cutoff: dt.date) -> Data
 COUNTRY_CURRENCY: Mapping[str, str] = {"US": "USD", "GB": "GBP", "IE": "EUR", "DE": "EUR", "FR": "EUR", "CA": "CAD"}
 
 
-def create_orders(requests: DataFrame, customers: DataFrame, warehouse_id: int = 1,
-                  prefix: str = "SO") -> tuple[DataFrame, DataFrame]:
-    """NEW orders from requests (request_id, customer_id, currency_code, requested_at).
+def create_orders(requests: DataFrame, customers: DataFrame, addresses: DataFrame, warehouse_id: int = 1,
+                  last_number: int = 0, prefix: str = "ORD") -> tuple[DataFrame, DataFrame]:
+    """NEW orders from requests (request_id, customer_id, currency_code, ship_address_id, bill_address_id, requested_at).
 
     The customer must exist and be ACTIVE. Currency is the request's, else the
-    country's default, else USD. Orders are numbered PREFIX-yyyy-000001 in
-    (requested_at, request_id) order with one counter that does not reset by
-    year. Returns (orders, rejects).
+    country's default, else USD. Goods go to the requested address, else to
+    the customer's default SHIP address, else to their SHIP address with the
+    lowest id; the bill follows the goods unless the request says otherwise.
+    Orders are numbered PREFIX-yyyy-000001 in (requested_at, request_id) order,
+    on from `last_number`; the counter does not reset by year. Returns (orders, rejects).
     """
-    from tillbook.functions.keys import number_rows
     from tillbook.operators.masters import _lookup
 
     cust = customers.select("customer_id", F.col("status").alias("_cstatus"), F.col("country_code").alias("_country"))
+    home = addresses.where(F.col("address_type") == "SHIP").groupBy("customer_id").agg(
+        F.min_by("address_id", F.struct(~F.coalesce("is_default", F.lit(False)), "address_id")).alias("_home")
+    )
     j = requests.join(cust, "customer_id", "left")
     reason = F.when(F.col("_cstatus").isNull(), F.lit("unknown customer")).when(
         F.col("_cstatus") != "ACTIVE", F.lit("customer not active")
     )
     checked = j.withColumn("reason", reason)
     rejects = checked.where(F.col("reason").isNotNull()).select("request_id", "customer_id", "reason")
-    ok = checked.where(F.col("reason").isNull())
-    numbered = number_rows(ok, [F.col("requested_at").asc(), F.col("request_id").asc()], "order_seq")
+    ok = checked.where(F.col("reason").isNull()).join(home, "customer_id", "left")
+    numbered = number_rows(
+        ok, [F.col("requested_at").asc(), F.col("request_id").asc()], "order_seq", start=last_number + 1
+    )
     currency = F.coalesce(F.col("currency_code"), _lookup(F.col("_country"), COUNTRY_CURRENCY), F.lit("USD"))
+    ship_to = F.coalesce("ship_address_id", "_home")
     out = numbered.select(
         "request_id",
-        F.concat(F.lit(prefix + "-"), F.year("requested_at").cast("string"), F.lit("-"),
-                 F.format_string("%06d", F.col("order_seq"))).alias("order_no"),
+        document_number(prefix, F.col("requested_at"), F.col("order_seq")).alias("order_no"),
         "customer_id",
         F.to_date("requested_at").alias("order_date"),
         F.lit("NEW").alias("status"),
         currency.alias("currency_code"),
-        F.lit(None).cast("bigint").alias("ship_address_id"),
+        ship_to.alias("ship_address_id"),
+        F.coalesce(F.col("bill_address_id"), ship_to).alias("bill_address_id"),
         F.lit(warehouse_id).cast("bigint").alias("warehouse_id"),
         F.col("requested_at").alias("created_at"),
     )
@@ -365,20 +372,20 @@ def create_orders(requests: DataFrame, customers: DataFrame, warehouse_id: int =
 def add_order_lines(
     orders: DataFrame, lines: DataFrame, requests: DataFrame, products: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Amend NEW or CONFIRMED orders with requested (order_id, product_id, qty, seq) lines.
+    """Amend NEW or CONFIRMED orders with requested (request_id, order_id, product_id, qty, unit_price, tax_rate, seq) lines.
 
     A product already on the order gains quantity at its existing price; a
-    new product becomes the next line at the product's list price. Requests
-    with qty <= 0, for unknown or locked orders, inactive products or no
+    new product becomes the next line, with the price and tax rate of its
+    first request in `seq` order. Requests with qty <= 0, for unknown or locked orders, inactive products or no
     price are rejected. Returns (the order's lines after amendment, rejects).
     """
     hdr = orders.select("order_id", F.col("status").alias("_ostatus"))
-    prod = products.select("product_id", F.col("status").alias("_pstatus"), F.col("list_price").alias("_list"))
+    prod = products.select("product_id", F.col("status").alias("_pstatus"))
     have = lines.select("order_id", "product_id", F.col("unit_price").alias("_old_price"))
     j = requests.join(hdr, "order_id", "left").join(prod, "product_id", "left").join(
         have, ["order_id", "product_id"], "left"
     )
-    price = F.coalesce("_old_price", "_list")
+    price = F.coalesce("_old_price", "unit_price")
     reason = (
         F.when(F.col("qty").isNull() | (F.col("qty") <= 0), F.lit("bad qty"))
         .when(F.col("_ostatus").isNull(), F.lit("unknown order"))
@@ -390,7 +397,8 @@ def add_order_lines(
     rejects = checked.where(F.col("reason").isNotNull()).select("request_id", "order_id", "product_id", "reason")
     ok = checked.where(F.col("reason").isNull())
     add = ok.groupBy("order_id", "product_id").agg(
-        F.sum("qty").alias("_add"), F.min("seq").alias("_first"), F.first(price).alias("_price")
+        F.sum("qty").alias("_add"), F.min("seq").alias("_first"), F.min_by(price, "seq").alias("_price"),
+        F.min_by("tax_rate", "seq").alias("_tax"),
     )
     existing = lines.select("order_id", "line_no", "product_id", "qty", "unit_price", "tax_rate")
     merged = existing.join(add, ["order_id", "product_id"], "full_outer")
@@ -406,6 +414,6 @@ def add_order_lines(
         "order_id", "line_no", "product_id",
         (F.coalesce("qty", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("int").alias("qty"),
         F.coalesce("unit_price", "_price").cast(MONEY).alias("unit_price"),
-        F.coalesce("tax_rate", F.lit(0)).cast(TAX_RATE).alias("tax_rate"),
+        F.coalesce("tax_rate", "_tax", F.lit(0)).cast(TAX_RATE).alias("tax_rate"),
     )
     return out, rejects

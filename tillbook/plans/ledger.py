@@ -7,14 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import finance, fx, inventory, reports
+from tillbook.functions.keys import materialize
+from tillbook.operators import finance, fx, reports
 from tillbook.plans.facts import DEFAULT_AS_OF, OrderFacts
 from tillbook.plans.lifecycle import Lifecycle
+from tillbook.sources import records
 from tillbook.sources.tables import Tables
 
 
 def posted_journals(spark: SparkSession, folder: str) -> finance.Posted:
-    """Sales and returns journals numbered and posted when balanced."""
+    """Sales, returns and hand-written journals, numbered and posted when balanced."""
     life = Lifecycle(OrderFacts(Tables(spark, folder)))
     f = life.facts
     sales = finance.sales_journal(f.orders, f.order_lines, f.order_usd_rates).select(
@@ -24,7 +26,11 @@ def posted_journals(spark: SparkSession, folder: str) -> finance.Posted:
         life.returned.requests, life.returned.lines, f.orders, f.order_usd_rates, f.tables.product_master
     ).withColumn("source", F.lit("RETURNS"))
     entries, lines = finance.journal_entries(sales.unionByName(returns))
-    return finance.post_journals(entries, lines, finance.chart_of_accounts(spark))
+    written, written_lines = finance.manual_journal_entries(records.requests(f.tables, "JOURNAL"))
+    return finance.post_journals(
+        entries.unionByName(written), lines.unionByName(written_lines), finance.chart_of_accounts(spark),
+        last_number=records.settings(f.tables)["seq_JNL"],
+    )
 
 
 def post_journals(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +38,18 @@ def post_journals(spark: SparkSession, folder: str) -> DataFrame:
     return posted_journals(spark, folder).entries
 
 
+def reverse_journals(spark: SparkSession, folder: str) -> DataFrame:
+    """All journal entries after the requested reversals, mirror entries included."""
+    posted = posted_journals(spark, folder)
+    entries = materialize(posted.entries)
+    asked = records.requests(Tables(spark, folder), "REVERSAL")
+    key = F.when(F.col("source") == "MANUAL", finance.manual_journal_key("draft_id")).otherwise(
+        F.concat_ws("|", "source", F.col("entry_date").cast("string")))
+    found = asked.select(key.alias("entry_key")).join(entries.select("entry_key", "journal_id"), "entry_key")
+    last = entries.agg(F.coalesce(F.max("journal_id"), F.lit(0))).first()[0]
+    return finance.reverse_journals(found, entries.drop("entry_key"), posted.lines, last).entries
+
+
 def sales_journal_shipped(spark: SparkSession, folder: str) -> DataFrame:
     """Sales journal dated by last status change of paid and completed orders."""
     life = Lifecycle(OrderFacts(Tables(spark, folder)))
@@ -60,17 +78,11 @@ def sales_journal_shipped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def low_stock_open_po(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Low stock with on-order taken from the open purchase orders the reorder run drafts."""
+    """Low stock, counting what open purchase orders still have to deliver."""
     t = Tables(spark, folder)
-    recs = inventory.reorder_recommendations(t.stock_levels, t.product_master)
-    drafted = inventory.replenish(recs, t.stock_levels, as_of)
-    pos = drafted.orders.select(
-        F.concat_ws("-", "warehouse_id", "supplier_id").alias("purchase_order_id"), "warehouse_id", "status"
-    )
-    po_lines = drafted.lines.select(
-        F.concat_ws("-", "warehouse_id", "supplier_id").alias("purchase_order_id"), "product_id",
-        "qty_ordered", "qty_received",
-    )
+    po_lines = t.purchase_order_lines.select("purchase_order_id", "product_id", "qty_ordered", "qty_received")
+    pos = t.purchase_order_lines.select("purchase_order_id", "warehouse_id", "status").distinct()
     snap = reports.inventory_snapshot(t.stock_levels, t.product_master, as_of)
     points = t.stock_levels.select("warehouse_id", "product_id", "reorder_point")
-    return reports.low_stock_open_po(snap, po_lines, pos, t.product_master, reorder_points=points)
+    products = t.product_master.join(records.suppliers(t).select("supplier_id", "supplier_name"), "supplier_id", "left")
+    return reports.low_stock_open_po(snap, po_lines, pos, products, reorder_points=points)

@@ -19,6 +19,10 @@ TABLE_NAMES = (
     "stock_moves",
     "fx_rates",
     "fx_feed",
+    "master_records",
+    "requests",
+    "purchase_order_lines",
+    "shop_records",
     "customer",
     "orders",
     "lineitem",
