@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.conftest import scale_folder
-from tillbook.operators import finance, inventory, orders, profitability
+from tillbook.operators import finance, inventory, loyalty, masters, orders, profitability
 from tillbook.operators.config import resolve_config
 from tillbook.plans import approx
 from tillbook.sources.specs import explode_line_specs
@@ -123,6 +123,22 @@ def test_receipts_of_an_order_count_in_turn(spark):
         9: "unknown purchase order", 10: "quantity without a line"}
 
 
+def test_merged_customers_hand_over_what_they_own(spark):
+    cust = spark.createDataFrame([(1, "ACTIVE"), (2, "ACTIVE"), (3, "BLOCKED"), (4, "ACTIVE")], "customer_id long, status string")
+    pairs = spark.createDataFrame([(2, 1), (4, 3), (1, 1)], "source_id long, target_id long")
+    owned = spark.createDataFrame([(10, 1), (11, 2), (12, 4)], "order_id long, customer_id long")
+    homes = spark.createDataFrame([(50, 2, True), (51, 1, True)], "address_id long, customer_id long, is_default boolean")
+    points = spark.createDataFrame([(1, 600), (2, 700), (2, -100), (4, 5), (None, 9)], "customer_id long, points long")
+    got = masters.merge_customers(pairs, cust, owned, homes, points)
+    assert {r.customer_id: (r.status, r.merged_into) for r in got.customers.collect()} == {
+        1: ("ACTIVE", None), 2: ("MERGED", 1), 3: ("BLOCKED", None), 4: ("ACTIVE", None)}
+    assert {r.order_id: r.customer_id for r in got.orders.collect()} == {10: 1, 11: 1, 12: 4}
+    assert {r.address_id: (r.customer_id, r.is_default) for r in got.addresses.collect()} == {50: (1, False), 51: (1, True)}
+    balances = {r.customer_id: (r.points_balance, r.lifetime_points) for r in loyalty.loyalty_balances(got.points).collect()}
+    assert balances == {1: (1200, 1300), 4: (5, 5), None: (9, 9)}
+    assert {(r.source_id, r.reason) for r in got.rejects.collect()} == {(4, "target not active"), (1, "self merge")}
+
+
 def test_settings_fall_back_to_defaults(spark):
     # Made-up settings: one good, one not of its type, one that differs in case alone.
     params = spark.createDataFrame([("reorder.default.point", " 12 "), ("reorder.default.qty", "fifty"), ("Recon.Tolerance", "9")],

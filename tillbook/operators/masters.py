@@ -254,14 +254,19 @@ def resolve_survivors(pairs: DataFrame) -> DataFrame:
 class Merged(NamedTuple):
     customers: DataFrame
     orders: DataFrame
+    addresses: DataFrame
+    points: DataFrame
     rejects: DataFrame
 
 
-def merge_customers(merge_map: DataFrame, customers: DataFrame, orders: DataFrame) -> Merged:
-    """Apply a merge map: sources become MERGED, their orders move to the target.
+def merge_customers(
+    merge_map: DataFrame, customers: DataFrame, orders: DataFrame, addresses: DataFrame, points: DataFrame
+) -> Merged:
+    """Apply a merge map: sources become MERGED; their orders, addresses and loyalty points move to the target.
 
-    Self-merges and merges into a customer that is not ACTIVE are rejected
-    and change nothing.
+    A moved address is no longer a default one. Balances and tiers follow from
+    the moved points. Self-merges and merges into a customer that is not
+    ACTIVE are rejected and change nothing.
     """
     tgt = customers.select(F.col("customer_id").alias("target_id"), F.col("status").alias("t_status"))
     checked = merge_map.join(tgt, "target_id", "left")
@@ -276,7 +281,12 @@ def merge_customers(merge_map: DataFrame, customers: DataFrame, orders: DataFram
     new_customers = customers.join(ok, "customer_id", "left").withColumn(
         "status", F.when(F.col("merged_into").isNotNull(), F.lit("MERGED")).otherwise(F.col("status"))
     )
-    new_orders = orders.join(ok, "customer_id", "left").withColumn(
-        "customer_id", F.coalesce("merged_into", "customer_id")
-    ).drop("merged_into")
-    return Merged(new_customers, new_orders, rejects)
+
+    def moved(owned: DataFrame) -> DataFrame:
+        return owned.join(ok, "customer_id", "left").withColumn("customer_id", F.coalesce("merged_into", "customer_id"))
+
+    new_addresses = moved(addresses).withColumn("is_default", F.col("is_default") & F.col("merged_into").isNull())
+    return Merged(
+        new_customers, moved(orders).drop("merged_into"), new_addresses.drop("merged_into"),
+        moved(points).drop("merged_into"), rejects,
+    )

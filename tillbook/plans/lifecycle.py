@@ -67,6 +67,13 @@ class Lifecycle:
             self.cancelled.outcomes, self.returned.lines,
         )
 
+    @cached_property
+    def points(self) -> DataFrame:
+        """Loyalty points earned by orders and taken back for refunds."""
+        earn = loyalty.loyalty_accruals(self.facts.orders).select("customer_id", "points")
+        claw = loyalty.loyalty_clawbacks(self.returned.requests, self.facts.orders).select("customer_id", "points")
+        return earn.unionByName(claw)
+
     @cached_property
     def payments(self) -> DataFrame:
         return self.events.where(F.col("event_type") == "PAYMENT")
@@ -118,10 +125,7 @@ def loyalty_clawbacks(spark: SparkSession, folder: str) -> DataFrame:
 
 def loyalty_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Balance, lifetime points and tier per customer from earn and clawback rows."""
-    life = _life(spark, folder)
-    earn = loyalty.loyalty_accruals(life.facts.orders).select("customer_id", "points")
-    claw = loyalty.loyalty_clawbacks(life.returned.requests, life.facts.orders).select("customer_id", "points")
-    return loyalty.loyalty_balances(earn.unionByName(claw))
+    return loyalty.loyalty_balances(_life(spark, folder).points)
 
 
 def returns_journal(spark: SparkSession, folder: str) -> DataFrame:
