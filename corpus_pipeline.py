@@ -12,6 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import materialize
 from tillbook.functions.workspace import shared_folder
 from tillbook.llm.decontaminate import find_leaks
 from tillbook.llm.minhash_dedup import near_duplicates
@@ -28,17 +29,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.where("_quality >= 0.5").select(docs.columns)
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Store `docs` with a number of its own for each row, as a doc_id can be null or stand in several rows."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles overlap by 80 % or more."""
-    dropped = near_duplicates(docs, width=5, percent=80).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]), "left_anti")
+    """Keep one document of each group whose five-word shingles overlap by 80 % or more.
+
+    It is the one with the smallest doc_id; rows without doc_id come last.
+    """
+    rows = _with_row(docs)
+    copies = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
+    grouped = materialize(copies.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
+    kept = grouped.join(rows.select("_row", "doc_id"), "_row").groupBy("_group").agg(first.alias("_first"))
+    dropped = grouped.join(kept.select(F.col("_first._row").alias("_row")), "_row", "left_anti").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(posixpath.join(folder, "benchmark.parquet"))
-    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["_id"]), "left_anti")
+    rows = _with_row(docs)
+    leaking = find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(leaking.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
