@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import scale_folder
+from tillbook.llm import minhash_dedup
 from tillbook.llm.components import connected_components
 from tillbook.llm.embedding_dedup import link_embeddings
 from tillbook.llm.minhash_dedup import near_duplicates
@@ -75,6 +76,24 @@ def test_documents_in_blocks(documents):
     assert near_duplicates(documents(rows).limit(0)).count() == 0
 
 
+def test_copies_without_doc_id(documents, monkeypatch):
+    """Each candidate brings its own text alone, however many rows lack a doc_id or share one."""
+    fetched = []
+
+    def counted(docs, wanted):
+        found = texts(docs, wanted)
+        fetched.append(found.count())
+        return found
+
+    texts = minhash_dedup._texts
+    monkeypatch.setattr(minhash_dedup, "_texts", counted)
+    near = [" ".join([*(f"w{i}-{j}" for j in range(60)), end]) for i in range(20) for end in ("x", "y")]
+    assert check_documents(documents([(None if i % 4 < 2 else 7, t) for i, t in enumerate(near)]))
+    assert fetched == [len(near)]
+    assert check_documents(documents([(None, t) for t in near[:4] * 5]))
+    assert fetched[1:] == [4 * 5]
+
+
 def check_vectors(rows, got):
     good = [
         r.label is not None and r.embedding and all(x is not None and np.isfinite(x) for x in r.embedding) and any(r.embedding)

@@ -14,7 +14,7 @@ from tillbook.llm.components import connected_components
 from tillbook.llm.groups import Links, by_cell, each_cell, split_groups
 from tillbook.llm.hashing import mix, shingles, text_batches, words
 
-_SIGNED = "doc_id long, n_shingles long, node long, signature binary"
+_SIGNED = "doc_id long, content long, n_shingles long, node long, signature binary"
 _SETS = "part long, node long, signature binary, members binary"
 _EDGE = "a long, b long"
 _VALUE_BYTES = 2
@@ -43,7 +43,7 @@ def near_duplicates(
     """
     values = bands * rows
     scale, shift = _permutations(values)
-    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("content", F.xxhash64("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,20 +55,20 @@ def near_duplicates(
                 packed = np.full(len(sets), None, dtype=object)
                 packed[some] = [x.tobytes() for x in signature]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sets)), pa.array(sizes, pa.int64()),
+                    [batch.column(0).slice(first, len(sets)), batch.column(2).slice(first, len(sets)), pa.array(sizes, pa.int64()),
                      pa.array(node, pa.int64(), mask=~some), pa.array(packed, pa.binary())],
-                    names=["doc_id", "n_shingles", "node", "signature"],
+                    names=["doc_id", "content", "n_shingles", "node", "signature"],
                 )
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in batches:
-            wanted = batch.column("node").to_numpy()
+            wanted = batch.column("node").to_pylist()
             for first, sets in _sets(batch.column("text"), width):
-                # A repeated doc_id can bring another text along; only the wanted one counts.
-                right = np.array([_node(s) for s in sets]) == wanted[first:first + len(sets)]
-                keep = pa.array(right)
-                rest = batch.select(["part", "node", "signature"]).slice(first, len(sets)).filter(keep)
-                members = pa.array([s.tobytes() for s, ok in zip(sets, right) if ok], pa.binary())
+                # Another text can have the same hash, and rows that repeat bring the same set again.
+                new = [_node(s) == n and not (n in sent or sent.add(n)) for s, n in zip(sets, wanted[first:])]
+                rest = batch.select(["part", "node", "signature"]).slice(first, len(sets)).filter(pa.array(new, pa.bool_()))
+                members = pa.array([s.tobytes() for s, ok in zip(sets, new) if ok], pa.binary())
                 yield pa.RecordBatch.from_arrays([*rest.columns, members], names=["part", "node", "signature", "members"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,9 +88,10 @@ def near_duplicates(
 
     signed = materialize(slim.mapInArrow(sign, _SIGNED))
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "content")).alias("of"),
+        F.first("signature").alias("signature"),
     )
-    nodes = materialize(nodes)
+    nodes = materialize(nodes.select("node", "of.doc_id", "of.content", "signature"))
     step = rows * _VALUE_BYTES
     banded = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")).select(
         "node", F.xxhash64("band", F.substring("signature", F.col("band") * step + 1, F.lit(step))).alias("bucket")
@@ -98,8 +99,7 @@ def near_duplicates(
     shared = banded.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("_last")).where("b < _last")
     candidates = connected_components(banded.join(shared, "bucket").select(F.col("node").alias("a"), "b"))
     wanted = candidates.select("node", F.col("component").alias("part")).join(nodes, "node")
-    wanted = wanted.withColumnRenamed("doc_id", "_wanted")
-    sets = slim.join(wanted, slim["doc_id"].eqNullSafe(wanted["_wanted"])).select("text", "part", "node", "signature")
+    sets = _texts(slim, wanted).select("text", "part", "node", "signature")
     cells = split_groups(materialize(sets.mapInArrow(gather, _SETS)), "part", "node", block_rows)
     links = by_cell(cells.select("cell", "node", "signature", "members")).mapInArrow(confirm, _EDGE)
     components = connected_components(links)
@@ -121,6 +121,13 @@ def near_duplicates(
     )
 
 
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `docs` that `wanted` names by doc_id and content (a hash of the text), as many rows can lack a doc_id or share one."""
+    named = wanted.withColumnsRenamed({"doc_id": "_id", "content": "_content"})
+    same = docs["doc_id"].eqNullSafe(named["_id"]) & (docs["content"] == named["_content"])
+    return docs.join(named, same).drop("_id", "_content")
+
+
 def _permutations(values: int) -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(5)
     count = (values + 1) // 2
