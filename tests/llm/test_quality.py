@@ -20,6 +20,15 @@ def test_held_out_accuracy(spark):
     assert good.quantile(0.05) > bad.quantile(0.9)
 
 
+def test_threshold_covers_all_labels(spark):
+    """As many labelled documents score below 0.5 as are labelled bad, though few of them are trained on."""
+    folder = scale_folder("sf0.01")
+    docs, labels = (spark.read.parquet(posixpath.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
+    known = score_quality(docs, labels, training_rows=40).join(labels, "doc_id").where("not held_out").toPandas()
+    assert len(known) > 100
+    assert (known.predicted == 0).sum() == (known.quality == 0).sum()
+
+
 def test_odd_rows(spark, documents):
     docs = documents([(1, None), (2, ""), (3, "A text. " * 50_000), (None, "a b"), (4, "a b"), (4, "a b")])
     labels = spark.createDataFrame([(1, 1, 0), (2, None, 1), (None, 0, 0), (3, 0, 0), (3, 1, 0)], "doc_id long, quality int, text int")

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import materialize
+from tillbook.functions.windows import running_total_before
 from tillbook.llm.hashing import text_batches
 
 
@@ -44,13 +46,12 @@ def _features(text: str, data: np.ndarray) -> list[float]:
     return np.concatenate([shares, np.sqrt(shares), shares * shares]).tolist()
 
 
-def learn_scores(good: np.ndarray, bad: np.ndarray, pairs: int = 100_000, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Weights and offset of a linear score from features of preferred and other documents.
+def learn_weights(good: np.ndarray, bad: np.ndarray, pairs: int = 100_000, steps: int = 400) -> np.ndarray:
+    """Weights of a linear score from features of preferred and other documents.
 
     Bradley-Terry: the chance that one document is preferred to another is the
     logistic function of the difference of their scores, so the weights minimise the
-    logistic loss on feature differences of `pairs` drawn pairs. The offset puts zero at the
-    quantile of all scores that matches the share of documents not preferred.
+    logistic loss on feature differences of `pairs` drawn pairs.
     """
     random = np.random.default_rng(3)
     every = np.concatenate([good, bad])
@@ -65,9 +66,7 @@ def learn_scores(good: np.ndarray, bad: np.ndarray, pairs: int = 100_000, steps:
         new = ahead + rate * (difference.T @ lost / pairs - 1e-4 * ahead)
         faster = (1 + np.sqrt(1 + 4 * speed * speed)) / 2
         ahead, weights, speed = new + (speed - 1) / faster * (new - weights), new, faster
-    scores = np.concatenate([good @ weights, bad @ weights])
-    cut = np.quantile(scores, len(bad) / len(scores))
-    return weights / spread, float(-(centre / spread) @ weights - cut)
+    return weights / spread
 
 
 class QualityModel(NamedTuple):
@@ -92,8 +91,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = 20_000) -> QualityModel:
     """Learn from `docs` (doc_id, text) what `labels` (doc_id, quality) prefer.
 
-    Uses up to `training_rows` labelled documents that are not held out, picked by a hash of doc_id. That bound holds
-    for what is broadcast to find their texts and for what comes to the driver: one short list of features each. Null labels are
+    The weights come from up to `training_rows` labelled documents that are not held out, picked by a hash of doc_id. That bound
+    holds for what is broadcast to find their texts and for what comes to the driver: one short list of features each. The
+    threshold comes from the scores of all labelled documents that are not held out. Null labels are
     left out, and a doc_id with several labels has their average, rounded. If one of the two labels is missing,
     every text scores 0.5.
     """
@@ -102,22 +102,43 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = 20_000)
         .groupBy(F.col("doc_id").cast("long").alias("_id"))
         .agg(F.round(F.avg("quality")).cast("int").alias("quality"))
         .where(~held_out("_id"))
-        .orderBy(F.xxhash64("_id"))
-        .limit(training_rows)
     )
+    picked = marks.orderBy(F.xxhash64("_id")).limit(training_rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [row for some in _measured(batch.column(1)) for row in some.tolist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], names=["quality", "x"])
 
-    known = docs.join(F.broadcast(marks), docs["doc_id"] == marks["_id"]).select("quality", F.col("text").cast("string"))
+    known = docs.join(F.broadcast(picked), docs["doc_id"] == picked["_id"]).select("quality", F.col("text").cast("string"))
     sample = known.mapInArrow(measure, "quality int, x array<double>").collect()
     sample = sorted((r.quality, r.x) for r in sample)  # the same model whatever task ends first
     quality, features = np.array([q for q, _ in sample]), np.array([x for _, x in sample])
     if len(set(quality.tolist())) < 2:
         return QualityModel(np.zeros(len(_features("", np.zeros(0, np.uint8)))), 0.0)
-    return QualityModel(*learn_scores(features[quality == 1], features[quality == 0]))
+    weights = learn_weights(features[quality == 1], features[quality == 0])
+    return QualityModel(weights, -_threshold(docs, marks, weights))
+
+
+def _threshold(docs: DataFrame, marks: DataFrame, weights: np.ndarray) -> float:
+    """The quantile of the scores of all `docs` in `marks` (_id, quality) that matches the share of documents not preferred."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.concatenate([np.zeros(0), *(x @ weights for x in _measured(batch.column(1)))])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], names=["_id", "score"])
+
+    slim = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("string"))
+    scores = slim.where(F.col("_id").isNotNull() & ~held_out("_id")).mapInArrow(score, "_id long, score double")
+    counts = scores.join(marks.where("quality in (0, 1)"), "_id").groupBy("score").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("quality") == 0, 1)).alias("bad")
+    )
+    # Equal scores are one row, and the others are counted range by range.
+    counts = materialize(counts.repartitionByRange("score").withColumn("range", F.spark_partition_id()))
+    n, bad = counts.agg(F.sum("n"), F.sum("bad")).first()
+    placed = running_total_before(counts, [], [F.col("score")], F.col("range"), "n", "before")
+    around = [r.score for r in placed.where((F.col("before") <= bad) & (F.col("before") + F.col("n") >= bad)).collect()]
+    return min(around) + (1 - bad / n) * (max(around) - min(around))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
