@@ -19,6 +19,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+# All ASCII but letters and digits; the bytes of other characters are never here.
+NO_TERM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def text_batches(column: pa.Array, most_bytes: int = 1 << 22) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -76,13 +78,13 @@ class Spans:
         return mix((self.sums[width:] - self.sums[:n]) * self.inverse[:n])
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text, A-Z in lower case, and where each text's words begin.
 
-    Words are runs of bytes other than ASCII white space. The second array has
-    one more entry than there are texts.
+    Words are runs of bytes other than those marked in `between`, by default ASCII white
+    space. The second array has one more entry than there are texts.
     """
-    solid = ~_SPACE[data]
+    solid = ~between[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[bounds] = True
     before = np.concatenate([[False], solid])

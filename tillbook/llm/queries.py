@@ -6,10 +6,14 @@ import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.functions.workspace import shared_folder
 from tillbook.llm.decontaminate import find_leaks
 from tillbook.llm.embedding_dedup import link_embeddings
+from tillbook.llm.fill_middle import fill_in_middle, restored
+from tillbook.llm.forest_search import search_forest
+from tillbook.llm.item_search import search_items
 from tillbook.llm.minhash_dedup import near_duplicates
 from tillbook.llm.packing import pack
 from tillbook.llm.pseudonyms import pseudonymize
@@ -87,3 +91,25 @@ def pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all pages by their URL."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def fill_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn all documents into fill-in-the-middle examples; hashes of each output and of the text it turns back to."""
+    examples = fill_in_middle(_table(spark, folder, "documents"))
+    back = restored(F.col("output"), F.col("form"))
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(back.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest of all embeddings for each one whose vec_id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings")
+    return search_forest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for each item of the benchmark and return its ten best."""
+    return search_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
