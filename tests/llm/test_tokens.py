@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import random
 import zlib
 from collections import Counter
 
@@ -45,6 +46,23 @@ def test_remembered_words_give_the_ids_of_the_whole_text(spark, name):
             assert np.frombuffer(packed, dtype=encoder.dtype).tolist() == expected, text[:80]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_random_texts_give_the_ids_of_the_whole_text(name):
+    """Strings made up of what decides where a tokenizer cuts: marks, case, white space and special tokens."""
+    parts = [
+        "\u0130", "I\u0307", "\u0307", "\u0301", "\u0338", "e\u0301", "\u00e9", "\u03a3", "\u1e9e", "\u212a", "\u037e", "\uac00", "\u1100\u1161", "\u0e33", "\u00b2", "\u4e00",
+        "<|endoftext|>", "<|startoftext|>", "<|", "|>", " ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", "\ufeff", "\x00",
+        "'s", "'LL", "'", "a", "Word", "word", "W", "7", "12", *".,;:!?#&%$*-=_", "\U0001f600", "\U0001e030",
+    ]
+    draw = random.Random(4)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(1, 12))) for _ in range(30_000)]
+    encoder, whole = WordEncoder(path(name)), Tokenizer.from_file(path(name))
+    for at in range(0, len(texts), 500):
+        some = texts[at:at + 500]
+        for text, packed, expected in zip(some, encoder.encode(some), whole.encode_batch(some, add_special_tokens=False)):
+            assert np.frombuffer(packed, dtype=encoder.dtype).tolist() == expected.ids, ascii(text)
+
+
 def test_token_files_round_trip(spark, documents):
     rows = [(i * 7 % 13, t) for i, t in enumerate(TEXTS)] + [(3, None), (None, "no id"), (3, "again"), (3, "again")]
     folder = shared_folder(spark, "test")

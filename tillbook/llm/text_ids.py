@@ -22,6 +22,7 @@ _PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Python counts these control characters as white space and the tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _PUNCTUATION = ".,;:!?#&%$*"
+_LATIN_END = "\u0250"
 _LINE = 500
 
 
@@ -44,18 +45,29 @@ class WordEncoder:
         self.last, self.first = np.zeros((2, self.tokenizer.get_vocab_size()), dtype=bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.last[i], self.first[i] = token.endswith("</w>"), token.startswith("\u0120")
+        # A special token ends the text before it, which changes how white space in front of it is cut.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
 
+    def _pieces(self, text: str | None) -> list[str]:
+        """The pieces of a text that can be encoded one by one; none if only the whole text gives its ids."""
+        if not text or _SEPARATORS.search(text) or any(x in text for x in self.special):
+            return []
+        return _PIECES.findall(text)
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in encoded]
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode unknown pieces; punctuation after a letter or digit always starts a token of its own."""
+        """Encode unknown pieces; punctuation after a Latin letter or digit starts a token of its own.
+
+        The exception is \u0130, whose lower case ends in a combining dot that joins the punctuation.
+        """
         cut = {}
         for piece in pieces:
             body = piece.rstrip(_PUNCTUATION)
-            if body and body != piece and body[-1].isalnum():
+            if body and body != piece and body[-1].isalnum() and body[-1] < _LATIN_END and body[-1] != "\u0130":
                 cut[piece] = (body, piece[len(body):])
             else:
                 cut[piece] = (piece,)
@@ -79,7 +91,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text as packed little-endian integers of `dtype`; null counts as empty."""
-        pieces = [_PIECES.findall(t) if t and not _SEPARATORS.search(t) else [] for t in texts]
+        pieces = [self._pieces(t) for t in texts]
         unknown = set().union(*pieces).difference(self.words)
         if unknown:
             if len(self.words) + len(unknown) > self.remembered:

@@ -86,8 +86,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange(shards, "doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        # The text's hash parts the rows that share a doc_id or have none.
+        .repartitionByRange(shards, "doc_id", F.xxhash64("text"))
+        .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
     written = materialize(ordered.mapInArrow(write, _SHARD))
     # One row per shard: a single window task over them stays small at any corpus size.
