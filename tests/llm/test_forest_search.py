@@ -37,6 +37,7 @@ def odd_rows():
     draw = np.random.default_rng(1)
     rows = [(i, draw.integers(-3, 4, 5).astype(float).tolist(), 1, "x") for i in range(90)]
     rows += [(200 + i, [1.0, 2.0, 0.0, 0.0, 1.0], 1, "x") for i in range(40)]
+    rows += [(300, [1e-200] * 5, 1, "x"), (320, [1e-200, 0.0, 0.0, 0.0, -1e-210], 1, "x")]
     rows += [(1000, None, 1, "x"), (1020, [], 1, "x"), (1040, [0.0] * 5, 1, "x"), (1060, [float("nan")] * 5, 1, "x"), (1080, [None] * 5, 1, "x")]
     return rows + [(None, [9.0, 0.0, 0.0, 0.0, 0.0], 1, "x"), (1100, [1.0, 2.0], 1, "x"), (1120, [1.0, -2.0], 1, "x"), (1140, [1.0], 1, "x")]
 

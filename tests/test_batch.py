@@ -24,7 +24,7 @@ def test_nightly_batch_outputs(spark):
     # Orders of customers who are new in the feed are accepted, because the masters are loaded first.
     before = spark.read.parquet(f"{folder}/customer_master.parquet").select("customer_id")
     assert not read("orders").join(before, "customer_id", "left_anti").isEmpty()
-    assert summary["orders"].rows > OrderFacts(LandedUpTo(spark, folder, day), day + dt.timedelta(days=1)).orders.count()
+    assert summary["orders"].rows > OrderFacts(LandedUpTo(spark, folder, day), day).orders.count()
     assert read("journal_balance").where(~F.col("is_balanced")).isEmpty()
 
     # Rows landed after the business date are left for later runs.
@@ -40,11 +40,31 @@ def test_nightly_batch_outputs(spark):
     assert read("settlements").where("status = 'OPEN'").isEmpty()
     assert summary["order_book"].rows == summary["orders"].rows
 
-    # A second run replaces the dates it covers and adds none twice.
-    def current(name, date):
-        return read_dates(spark, f"{out}/current/{name}", date)
 
-    nightly_batch(spark, folder, day, out_dir=out)
-    assert current("daily_sales", "summary_date").count() == summary["daily_sales"].rows > 0
-    assert current("settlements", "settlement_date").count() == summary["settlements"].rows > 0
-    assert current("inventory_snapshot", "snapshot_date").count() == summary["inventory_snapshot"].rows > 0
+def test_reruns_keep_order_ids_and_later_dates(spark):
+    """Two nights in a row, then the first one again."""
+    folder, out = scale_folder("sf0.001"), tempfile.mkdtemp(prefix="nightly-")
+    first, second = dt.date(2025, 6, 29), dt.date(2025, 6, 30)
+
+    def run(day):
+        summary = {r.output: r.path for r in nightly_batch(spark, folder, day, out_dir=out).collect()}
+        ids = {r.external_order_ref: r.order_id for r in spark.read.parquet(summary["orders"]).collect()}
+        current, whole = {}, {}
+        for name, date in (("daily_sales", "summary_date"), ("settlements", "settlement_date"), ("inventory_snapshot", "snapshot_date")):
+            current[name] = sorted(map(str, read_dates(spark, f"{out}/current/{name}", date).collect()))
+            whole[name] = sorted(map(str, spark.read.parquet(summary[name]).where(F.col(date) <= F.lit(day)).collect()))
+        return ids, current, whole
+
+    ids, current, whole = run(first)
+    assert current == whole and all(current.values())
+    later_ids, later, whole = run(second)
+    assert later["daily_sales"] == whole["daily_sales"] and later["settlements"] == whole["settlements"]
+    assert len(later["inventory_snapshot"]) > len(current["inventory_snapshot"])
+    assert len(later_ids) > len(ids) and len(set(later_ids.values())) == len(later_ids)
+    assert ids.items() <= later_ids.items()
+
+    again_ids, again, _ = run(first)
+    assert again_ids == ids
+    for name, rows in later.items():  # what only the second night knows is still there
+        own = [r for r in rows if "datetime.date(2025, 6, 30)" in r]
+        assert own and set(own) <= set(again[name])

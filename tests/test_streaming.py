@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.conftest import scale_folder
-from tillbook.operators import events
+from tillbook.operators import events, reports
 from tillbook.plans import feeds, sales
 from tillbook.plans.facts import DEFAULT_AS_OF, OrderFacts
+from tillbook.sources.staging import stage_order_feed
 from tillbook.sources.tables import Tables
 from tillbook.streaming import daily_sales as daily_stream
 from tillbook.streaming import order_feed, order_status
@@ -52,14 +55,14 @@ def test_feed_stream_equals_batch_across_restarts(spark, folder):
     paths = order_feed.FeedIngest(tempfile.mkdtemp(prefix="ingest-"))
     glob = os.path.join(landing, "order_feed_*.parquet")
     _land(files[:2], landing, "order_feed")
-    order_feed.start_feed_ingest(spark, glob, paths, t.customer_master, t.product_master, DEFAULT_AS_OF,
+    order_feed.start_feed_ingest(spark, glob, paths, t.customer_master, t.product_master,
                                  max_files_per_trigger=1).awaitTermination()
     _land(files, landing, "order_feed")
-    order_feed.start_feed_ingest(spark, glob, paths, t.customer_master, t.product_master, DEFAULT_AS_OF,
+    order_feed.start_feed_ingest(spark, glob, paths, t.customer_master, t.product_master,
                                  max_files_per_trigger=1).awaitTermination()
     first = _rows(order_feed.read_headers(spark, paths, DEFAULT_AS_OF))
     # a restart with nothing new changes nothing
-    order_feed.start_feed_ingest(spark, glob, paths, t.customer_master, t.product_master, DEFAULT_AS_OF).awaitTermination()
+    order_feed.start_feed_ingest(spark, glob, paths, t.customer_master, t.product_master).awaitTermination()
     assert _rows(order_feed.read_headers(spark, paths, DEFAULT_AS_OF)) == first
     assert first == _rows(feeds.accept_order_refs(spark, folder))
     rejected = order_feed.read_quarantine(spark, paths).count()
@@ -100,3 +103,74 @@ def test_order_status_stream_equals_batch(spark, folder):
     assert {r.status for r in order_status.read_status(spark, work, facts).select("status").distinct().collect()} >= {
         "CONFIRMED", "PAID", "COMPLETED"
     }
+
+
+@pytest.fixture
+def changing_feed(spark, folder):
+    """Made-up lines in two landings: order A moves to another date, B is withdrawn by a bad line, C comes late."""
+    rows = [
+        ("A", "2025-03-01", "SKU-30-000001", "2", "10"), ("B", "2025-03-02", "SKU-30-000001", "1", "7.5"),
+        ("A", "2025-03-05", "SKU-30-000001", "1", "10"), ("B", "2025-03-02", "no such product", "1", "7.5"), ("C", "2025-03-01", "SKU-30-000001", "4", ""),
+    ]
+    active = spark.read.parquet(os.path.join(folder, "customer_master.parquet")).where("status = 'ACTIVE'").first().customer_no
+    landing = tempfile.mkdtemp(prefix="landing-")
+    schema = order_feed.ORDER_FEED_SCHEMA
+    when = dt.datetime(2025, 3, 6)
+    lines = [(ref, active, day, sku, qty, price, None, "USD", "web", None, when) for ref, day, sku, qty, price in rows]
+
+    def land(name, some):
+        spark.createDataFrame(some, schema).coalesce(1).write.parquet(os.path.join(landing, name))
+
+    return os.path.join(landing, "*"), land, lines, spark.createDataFrame(lines, schema)
+
+
+class Stopped(Exception):
+    """What a test throws to stop a stream."""
+
+
+def _stops(write, before):
+    """`write`, but its first call ends in an exception, before or after it has written."""
+    calls = []
+
+    def once(*args, **kwargs):
+        calls.append(1)
+        if len(calls) > 1 or not before:
+            write(*args, **kwargs)
+        if len(calls) == 1:
+            raise Stopped
+
+    return once
+
+
+@pytest.mark.parametrize("before", [True, False], ids=["after the changes are stored", "after the dates are published"])
+def test_daily_sales_stream_stopped_between_its_writes(spark, folder, changing_feed, monkeypatch, before):
+    source, land, lines, feed = changing_feed
+    tables, work = Tables(spark, folder), tempfile.mkdtemp(prefix="daily-")
+    for name, some in (("first", lines[:2]), ("second", lines[2:])):
+        land(name, some)
+        with monkeypatch.context() as patch:
+            patch.setattr(daily_stream, "publish_dates", _stops(daily_stream.publish_dates, before))
+            with pytest.raises(StreamingQueryException):
+                daily_stream.start_daily_sales(spark, source, tables, work, DEFAULT_AS_OF).awaitTermination()
+        daily_stream.start_daily_sales(spark, source, tables, work, DEFAULT_AS_OF).awaitTermination()
+        staged = stage_order_feed(feed.limit(2) if name == "first" else feed, with_row_id=False)
+        facts = OrderFacts(tables, DEFAULT_AS_OF, staged_lines=staged)
+        expected = _rows(reports.daily_sales(facts.orders, facts.order_lines))
+        assert expected and _rows(daily_stream.read_summary(spark, work)) == expected
+    assert {str(r[0]) for r in expected} == {"2025-03-05", "2025-03-01"}
+
+
+def test_feed_stream_stopped_after_a_write(spark, folder, changing_feed, monkeypatch):
+    source, land, lines, feed = changing_feed
+    t, paths = Tables(spark, folder), order_feed.FeedIngest(tempfile.mkdtemp(prefix="ingest-"))
+    for name, some, accepted in (("first", lines[:2], ["A", "B"]), ("second", lines[2:], ["A", "C"])):
+        land(name, some)
+        with monkeypatch.context() as patch:
+            patch.setattr(order_feed, "append_states", _stops(order_feed.append_states, False))
+            with pytest.raises(StreamingQueryException):
+                order_feed.start_feed_ingest(spark, source, paths, t.customer_master, t.product_master).awaitTermination()
+        order_feed.start_feed_ingest(spark, source, paths, t.customer_master, t.product_master).awaitTermination()
+        got = order_feed.read_headers(spark, paths, DEFAULT_AS_OF).orderBy("external_order_ref").collect()
+        assert [r.external_order_ref for r in got] == accepted
+    assert str(got[0].order_date) == "2025-03-05"
+    assert [r.reject_reason for r in order_feed.read_quarantine(spark, paths).collect()] == ["unknown sku no such product"]

@@ -105,6 +105,20 @@ def rank_keys(
     return number_rows(keys, [F.col(key).asc()], name, start=base + 1, partitions=partitions)
 
 
+def keep_keys(known: DataFrame | None, df: DataFrame, key: str, name: str, base: int = 0) -> DataFrame:
+    """Map each distinct non-NULL `key` of `df` to its number in `known` (key, name), and new ones to the next free numbers.
+
+    New keys are ranked in ascending order and numbered on from the highest known number, so that a key
+    never changes its number and none is given twice, however often the job runs. Returns (key, name).
+    """
+    if known is None:
+        return rank_keys(df, key, name, base=base)
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    last = known.agg(F.max(name)).first()[0]
+    new = rank_keys(keys.join(known, key, "left_anti"), key, name, base=base if last is None else last)
+    return keys.join(known.select(key, name), key).unionByName(new)
+
+
 def document_number(prefix: str, when: Column, number: Column) -> Column:
     """PREFIX-yyyy-000123; numbers above 999999 keep all their digits."""
     return F.concat(F.lit(prefix + "-"), F.year(when).cast("string"), F.lit("-"), F.format_string("%06d", number))

@@ -116,9 +116,9 @@ def _usable(rows: DataFrame, double: bool) -> DataFrame:
 
 
 def _length(v: Column) -> Column:
-    """Euclidean length; squares are taken of components scaled to 1, so they stay finite."""
+    """Euclidean length; where squares are too small for a double, the largest component stands for it."""
     most = F.array_max(F.transform(v, lambda x: F.abs(x.cast("double"))))
-    return most * F.sqrt(F.aggregate(v, F.lit(0.0), lambda total, x: total + (x / most) * (x / most)))
+    return F.greatest(most, F.sqrt(F.aggregate(v, F.lit(0.0), lambda total, x: total + x.cast("double") * x)))
 
 
 def _by_size(batch: pa.RecordBatch, sizes: dict) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:

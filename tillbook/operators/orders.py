@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import document_number, number_rows, rank_keys
+from tillbook.functions.keys import document_number, keep_keys, number_rows, rank_keys
 from tillbook.functions.money import MONEY, TAX_RATE, money, round_money
 
 ORDER_ID_BASE = 100000
@@ -89,9 +89,13 @@ def order_number(order_id: Column, prefix: str = "ORD-", digits: int = 8) -> Col
     return F.concat(F.lit(prefix), F.format_string(f"%0{digits}d", order_id))
 
 
-def assign_order_ids(accepted: DataFrame, base: int = ORDER_ID_BASE) -> DataFrame:
-    """(external_order_ref, order_id, order_no): base + dense rank of the ref."""
-    ids = rank_keys(accepted, "external_order_ref", "order_id", base=base)
+def assign_order_ids(accepted: DataFrame, known: DataFrame | None = None, base: int = ORDER_ID_BASE) -> DataFrame:
+    """(external_order_ref, order_id, order_no): base + dense rank of the ref.
+
+    With a registry of `known` ids (external_order_ref, order_id), orders in it keep theirs and
+    only the others are numbered, on from the highest known id.
+    """
+    ids = keep_keys(known, accepted, "external_order_ref", "order_id", base=base)
     return ids.select("external_order_ref", "order_id", order_number(F.col("order_id")).alias("order_no"))
 
 

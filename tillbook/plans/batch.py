@@ -6,7 +6,8 @@ per written table with its path and row count. Each run writes into a fresh fold
 earlier runs' outputs are kept, never overwritten. Each step reads what earlier
 steps wrote: orders are imported against the masters just loaded, and stock passes from allocation through
 shipments, cancellations and returns to reordering. Settlements, daily sales and stock snapshots are also published by
-date under `current`, where a later run replaces the dates that it covers.
+date under `current`, where a run replaces its own dates and those up to its business date, and leaves later ones as they are. The
+registry `order_ids` beside them gives each order its id once: later runs keep it and number new orders on from the highest.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.workspace import shared_folder
 from tillbook.operators import finance, fx, inventory, loyalty, masters, promotions, reports
 from tillbook.plans.facts import OrderFacts
 from tillbook.plans.lifecycle import Lifecycle
 from tillbook.sources import sinks, staging
 from tillbook.sources.tables import Tables
-from tillbook.streaming.store import new_work_dir
 
 DEFAULT_BUSINESS_DATE = dt.date(2025, 12, 31)
 
@@ -67,7 +68,7 @@ def _movements(df: DataFrame, ref: str) -> DataFrame:
 def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEFAULT_BUSINESS_DATE,
                   out_dir: str | None = None) -> DataFrame:
     """Run the nightly batch and return (step, output, path, rows) for each written table."""
-    root = out_dir or new_work_dir(spark, "nightly_batch")
+    root = out_dir or shared_folder(spark, "nightly_batch")
     out = posixpath.join(root, uuid.uuid4().hex)
     t = LandedUpTo(spark, folder, business_date)
     as_of = business_date + dt.timedelta(days=1)
@@ -80,8 +81,9 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
         written.append((step, name, path, stored.count()))
         return stored
 
-    def publish(df: DataFrame, name: str, date_col: str, dates: list | None = None) -> None:
-        sinks.publish_dates(df, posixpath.join(root, "current", name), date_col, dates)
+    def publish(df: DataFrame, name: str, date_col: str, until: dt.date | None = business_date) -> None:
+        due = df.where(F.col(date_col) <= F.lit(business_date))  # later dates belong to later runs
+        sinks.publish_dates(due, posixpath.join(root, "current", name), date_col, until)
 
     write("fx", "fx_rates", fx.fx_feed_upsert(t.fx_rates, staging.stage_fx_feed(t.fx_feed)))
     customers = masters.upsert_customers(t.customer_master, staging.stage_customer_feed(t.customer_feed))
@@ -93,7 +95,12 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
     write("masters", "new_suppliers", masters.extend_suppliers(products_feed))
     t.use(customer_master=customers, product_master=products)
 
-    facts = OrderFacts(t, as_of)
+    registry = posixpath.join(root, "current", "order_ids")
+    known = sinks.read_if_exists(spark, registry)
+    facts = OrderFacts(t, business_date, known_ids=known)
+    # Stored before anything refers to the new ids, so that a stopped run cannot lead to an id given twice.
+    new = facts.ids if known is None else facts.ids.join(known, "external_order_ref", "left_anti")
+    new.write.mode("append").parquet(registry)
     write("import", "orders", facts.orders)
     write("import", "order_lines", facts.order_lines)
     write("import", "rejected_lines", facts.rejected_lines.drop("feed_order"))
@@ -138,7 +145,7 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
 
     publish(write("reports", "daily_sales", reports.daily_sales(facts.orders, facts.order_lines)), "daily_sales", "summary_date")
     snapshot = write("reports", "inventory_snapshot", reports.inventory_snapshot(stock, products, business_date))
-    publish(snapshot, "inventory_snapshot", "snapshot_date", [business_date])
+    publish(snapshot, "inventory_snapshot", "snapshot_date", until=None)
     write("reports", "customer_ltv", reports.customer_ltv(facts.orders, facts.order_usd_rates, as_of))
 
     drafted = inventory.replenish(inventory.reorder_recommendations(stock, products), stock, as_of)

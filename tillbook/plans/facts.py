@@ -32,15 +32,17 @@ class OrderFacts:
     as_of: dt.date = DEFAULT_AS_OF
     with_row_ids: bool = False
     keep: bool = True
-    feed: DataFrame | None = None
+    staged_lines: DataFrame | None = None  # import these instead of the landed feed
+    known_ids: DataFrame | None = None  # orders that have an id already
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.keep else df
 
     @cached_property
     def staged(self) -> DataFrame:
-        feed = self.feed if self.feed is not None else self.tables.order_feed
-        return stage_order_feed(feed, with_row_id=self.with_row_ids)
+        if self.staged_lines is not None:
+            return self.staged_lines
+        return stage_order_feed(self.tables.order_feed, with_row_id=self.with_row_ids)
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -54,7 +56,7 @@ class OrderFacts:
 
     @cached_property
     def ids(self) -> DataFrame:
-        return orders.assign_order_ids(self.accepted)
+        return orders.assign_order_ids(self.accepted, self.known_ids)
 
     @cached_property
     def headers(self) -> DataFrame:

@@ -1,14 +1,12 @@
 """Keep the daily sales summary current as order feed files land.
 
-Each micro-batch appends its raw lines to a changelog by order-reference
-bucket. Only the references in the batch are re-imported, from all of their
-stored lines, giving their new per-order contributions to the summary. A small
-versioned index of (reference, date) per bucket tells which dates those orders
-contributed to before. Every date touched, before or after, is then rebuilt:
-its contributions are republished without the touched references' old rows,
-and a new version of exactly those summary dates is published, a date left
-without orders publishing an empty version. Nothing is overwritten or
-deleted (see `store`).
+The stream keeps each order's lines in Spark's state store. A micro-batch gets the orders that it has changed, with all
+of their lines, and imports them twice: as they were before the batch, and as they are now. The
+difference is what the batch changes in the summary. It is added to a ledger of changes by month, and the dates that it
+touches are summed up again from there and published, a date left without orders as empty.
+
+The work of a batch thus depends on the orders in it and on the dates that they touch. A batch that is replayed after a stop adds the same
+changes under the same number, and they count once.
 """
 
 from __future__ import annotations
@@ -20,16 +18,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import materialize
-from tillbook.functions.text import clean_text
 from tillbook.operators import reports
 from tillbook.plans.facts import OrderFacts
+from tillbook.sources.sinks import publish_dates, read_dates
+from tillbook.sources.staging import stage_order_feed
 from tillbook.sources.tables import Tables
 from tillbook.streaming.order_feed import read_feed_stream
-from tillbook.streaming.store import (
-    REF_BUCKET, append_batch, bucket_of, publish_parts, read_changelog, read_current, version_of,
-)
 
 SUMMARY_PART = "summary_date"
+MEASURES = ["orders", "qty", "gross", "share", "cost"]
+
+
+def orders_with_lines(feed: DataFrame) -> DataFrame:
+    """Of a stream of raw lines, each changed order with all of its staged lines and whether each one is new."""
+    staged = stage_order_feed(feed, with_row_id=False).where(F.col("external_order_ref").isNotNull())
+    # The time of a batch is stored with its offsets, so a replayed batch has the same.
+    timed = staged.withColumn("batch_time", F.current_timestamp())
+    orders = timed.groupBy("external_order_ref").agg(F.collect_list(F.struct(*timed.columns)).alias("lines"))
+    return orders.select(F.explode("lines").alias("line"), F.current_timestamp().alias("now")).select(
+        "line.*", (F.col("line.batch_time") == F.col("now")).alias("is_new")
+    ).drop("batch_time")
+
+
+def changes(lines: DataFrame, tables: Tables, as_of: dt.date) -> DataFrame:
+    """What the new lines change: each order's parts of the summary as it is now, less those from before."""
+    signs = F.when(F.col("is_new"), F.array(F.lit("+"))).otherwise(F.array(F.lit("+"), F.lit("-")))
+    twice = lines.withColumn("sign", F.explode(signs)).withColumn(
+        "external_order_ref", F.concat("sign", "external_order_ref")
+    ).drop("sign", "is_new")
+    facts = OrderFacts(tables, as_of, staged_lines=twice)
+    parts = reports.daily_sales_parts(facts.orders, facts.order_lines).withColumn("orders", F.lit(1).cast("long"))
+    sign = F.when(F.col("external_order_ref").startswith("+"), 1).otherwise(-1)
+    signed = parts.select(
+        F.expr("substring(external_order_ref, 2)").alias("external_order_ref"), *reports.SALES_KEYS,
+        *[(F.col(c) * sign).cast(parts.schema[c].dataType).alias(c) for c in MEASURES],
+    )
+    total = signed.groupBy("external_order_ref", *reports.SALES_KEYS).agg(
+        *[F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in MEASURES]
+    )
+    return total.where(" or ".join(f"{c} != 0" for c in MEASURES))
 
 
 def start_daily_sales(
@@ -41,68 +68,36 @@ def start_daily_sales(
     max_files_per_trigger: int | None = None,
 ):
     """Start the incremental summary query; the summary is written to <work_dir>/daily_sales."""
-    lines_path = posixpath.join(work_dir, "lines")
-    parts_path = posixpath.join(work_dir, "contributions")
-    index_path = posixpath.join(work_dir, "order_dates")
-    out_path = posixpath.join(work_dir, "daily_sales")
-    feed = read_feed_stream(spark, source, max_files_per_trigger)
+    ledger = posixpath.join(work_dir, "changes")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        version = version_of(batch_id)
-        ref = clean_text("external_order_ref")
-        keyed = batch.withColumn(REF_BUCKET, bucket_of(ref))
-        append_batch(keyed, lines_path, batch_id, part=REF_BUCKET)
-        touched = materialize(keyed.select(ref.alias("external_order_ref"), REF_BUCKET).where(
-            F.col("external_order_ref").isNotNull()).distinct())
-        buckets = [r[0] for r in touched.select(REF_BUCKET).distinct().collect()]
-        if not buckets:
-            return
-        # re-import the touched references from all of their stored lines
-        stored = read_changelog(session, lines_path, REF_BUCKET, buckets)
-        stored = stored.join(touched.select("external_order_ref"), clean_text(stored["external_order_ref"])
-                             == touched["external_order_ref"], "left_semi").drop(REF_BUCKET)
-        facts = OrderFacts(tables, as_of, feed=stored)
-        new = materialize(reports.daily_sales_parts(facts.orders, facts.order_lines).drop("order_id"))
-        # dates the touched references contributed to before
-        index = read_current(session, index_path, REF_BUCKET)
-        old_index = (
-            index.where(F.col(REF_BUCKET).isin(buckets)).select("external_order_ref", SUMMARY_PART)
-            if index is not None else session.createDataFrame([], "external_order_ref string, summary_date date")
-        )
-        old_dates = {r[0] for r in old_index.join(touched, "external_order_ref", "left_semi")
-                     .select(SUMMARY_PART).distinct().collect()}
-        new_dates = {r[0] for r in new.select(SUMMARY_PART).distinct().collect()}
-        dates = sorted(d for d in old_dates | new_dates if d is not None)
-        # index: a new version of the touched buckets
-        kept_index = old_index.join(touched, "external_order_ref", "left_anti")
-        new_index = kept_index.unionByName(new.select("external_order_ref", SUMMARY_PART).distinct()).withColumn(
-            REF_BUCKET, bucket_of(F.col("external_order_ref")))
-        if not dates:
+        made = materialize(changes(batch, tables, as_of))
+        month = F.date_format(SUMMARY_PART, "yyyy-MM")
+        numbered = made.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("month", month)
+        numbered.repartition("month").write.mode("append").partitionBy("month").parquet(ledger)
+        dates = made.select(SUMMARY_PART).distinct()
+        months = [r[0] for r in dates.select(month).distinct().collect()]
+        if not months:
             return
-        # contributions and summary: a new version of the touched dates
-        current = read_current(session, parts_path, SUMMARY_PART)
-        kept = (
-            current.where(F.col(SUMMARY_PART).isin(dates)).join(touched, "external_order_ref", "left_anti")
-            .select(*new.columns) if current is not None else new.limit(0)
-        )
-        contrib = materialize(kept.unionByName(new))
-        publish_parts(contrib, parts_path, SUMMARY_PART, version, dates)
-        publish_parts(reports.daily_sales_from_parts(contrib), out_path, SUMMARY_PART, version, dates)
-        # Last, so that a batch stopped before this point finds the old dates again when it is replayed.
-        publish_parts(new_index, index_path, REF_BUCKET, version, buckets)
+        stored = batch.sparkSession.read.schema(numbered.schema).parquet(ledger).where(F.col("month").isin(months))
+        touched = stored.join(dates, SUMMARY_PART, "left_semi").distinct()
+        publish_dates(summary(touched), posixpath.join(work_dir, "daily_sales"), SUMMARY_PART, dates=dates, run=batch_id)
 
     writer = (
-        feed.writeStream.foreachBatch(process)
+        orders_with_lines(read_feed_stream(spark, source, max_files_per_trigger))
+        .writeStream.outputMode("update").foreachBatch(process)
         .option("checkpointLocation", posixpath.join(work_dir, "checkpoint"))
         .trigger(availableNow=True)
     )
     return writer.start()
 
 
+def summary(parts: DataFrame) -> DataFrame:
+    """The daily summary from changes; groups that no order is left in are gone."""
+    left = parts.groupBy(*reports.SALES_KEYS).agg(*[F.sum(c).alias(c) for c in MEASURES]).where("orders > 0")
+    return reports.daily_sales_columns(left)
+
+
 def read_summary(spark: SparkSession, work_dir: str) -> DataFrame:
-    out = read_current(spark, posixpath.join(work_dir, "daily_sales"), SUMMARY_PART)
-    return out.select(
-        F.col(SUMMARY_PART).cast("date").alias(SUMMARY_PART), "warehouse_id", "category_id", "order_count",
-        "units_sold", "gross_revenue", "discount_total", "net_revenue", "est_margin",
-    )
+    """The summary after all batches so far."""
+    return read_dates(spark, posixpath.join(work_dir, "daily_sales"), SUMMARY_PART)

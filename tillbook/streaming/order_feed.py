@@ -1,14 +1,14 @@
 """Stream the order feed into accepted order headers and a quarantine of rejected lines.
 
-Files landing in the feed folder are read with a declared all-text schema.
-Acceptance of an order is a mergeable aggregate of its lines: the number of
-bad lines and the maximum of each header column. Each micro-batch therefore
-writes only its own per-reference partial aggregates (and its rejected
-lines) into a changelog partitioned by batch id; replaying a batch rewrites
-the same partition. The current headers are the partials merged per
-reference: a reference is accepted while its merged bad-line count is zero,
-so a late bad line withdraws an order accepted earlier. The work per batch
-is proportional to the batch, not to everything seen so far.
+Files landing in the feed folder are read with a declared all-text schema, staged and validated against
+the masters. Two queries then run side by side, each with a checkpoint of its own:
+
+* Rejected lines need no memory; Spark's file sink writes each of them exactly once.
+* Acceptance of an order depends on all of its lines. Spark's state store keeps one small aggregate for each order: its
+  bad lines so far and the maximum of each header column. A batch hands on the aggregates that it has changed. An order is
+  accepted while it has no bad line, so a late bad line withdraws an order accepted earlier.
+
+The work per batch is in proportion to the batch, not to everything seen so far.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tillbook.operators import orders
 from tillbook.sources.staging import stage_order_feed
-from tillbook.streaming.store import append_batch, read_changelog
+from tillbook.streaming.results import append_states, newest_states
 
 FEED_TEXT_COLUMNS = (
     "external_order_ref", "customer_no", "order_date_text", "sku", "qty", "unit_price_text",
@@ -41,21 +41,20 @@ HEADER_COLUMNS = [
 
 @dataclass
 class FeedIngest:
-    """Paths of one ingestion: partial-aggregate changelog, quarantine and stream checkpoint."""
+    """Paths of one ingestion: changed headers, quarantine and the queries' checkpoints."""
 
     work_dir: str
 
     @property
-    def partials(self) -> str:
-        return posixpath.join(self.work_dir, "partials")
+    def headers(self) -> str:
+        return posixpath.join(self.work_dir, "headers")
 
     @property
     def quarantine(self) -> str:
         return posixpath.join(self.work_dir, "quarantine")
 
-    @property
-    def checkpoint(self) -> str:
-        return posixpath.join(self.work_dir, "checkpoint")
+    def checkpoint(self, query: str) -> str:
+        return posixpath.join(self.work_dir, "checkpoint", query)
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,42 +65,28 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def partial_headers(validated: DataFrame) -> DataFrame:
-    """Per reference in one batch: lines, bad lines and the maximum of each header column."""
+def header_states(validated: DataFrame) -> DataFrame:
+    """Per reference: the number of bad lines and the maximum of each header column."""
     return (
         validated.where(F.col("external_order_ref").isNotNull())
         .groupBy("external_order_ref")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("reject_reason").isNotNull()).alias("bad_lines"),
-            *[F.max(c).alias(c) for c in HEADER_MAX_COLUMNS],
-        )
-    )
-
-
-def merge_headers(partials: DataFrame, as_of: dt.date) -> DataFrame:
-    """Current headers from all partials: merged maxima of references with no bad line."""
-    merged = partials.groupBy("external_order_ref").agg(
-        F.sum("bad_lines").alias("bad_lines"), *[F.max(c).alias(c) for c in HEADER_MAX_COLUMNS]
-    )
-    return merged.where(F.col("bad_lines") == 0).select(
-        "external_order_ref", "customer_no", "customer_id",
-        F.coalesce("order_date", F.lit(as_of).cast("date")).alias("order_date"),
-        "currency_code", "promo_code", "source_system",
+        .agg(F.count_if(F.col("reject_reason").isNotNull()).alias("bad_lines"), *[F.max(c).alias(c) for c in HEADER_MAX_COLUMNS])
     )
 
 
 class StreamHandle:
-    """The running ingestion query."""
+    """Queries that run together."""
 
-    def __init__(self, query):
-        self.query = query
+    def __init__(self, *queries):
+        self.queries = queries
 
     def awaitTermination(self) -> None:
-        self.query.awaitTermination()
+        for query in self.queries:
+            query.awaitTermination()
 
     def stop(self) -> None:
-        self.query.stop()
+        for query in self.queries:
+            query.stop()
 
 
 def start_feed_ingest(
@@ -110,49 +95,38 @@ def start_feed_ingest(
     paths: FeedIngest,
     customers: DataFrame,
     products: DataFrame,
-    as_of: dt.date,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamHandle:
-    """Start the ingestion query. Validation joins each batch with the static masters."""
-    feed = read_feed_stream(spark, source, max_files_per_trigger)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        validated = orders.validate_order_lines(stage_order_feed(batch, with_row_id=False), customers, products)
-        kept = validated.persist()
-        append_batch(partial_headers(kept), paths.partials, batch_id)
-        rejected = kept.where(F.col("reject_reason").isNotNull()).select(
-            "external_order_ref", "customer_no", "sku", "qty", "order_date", "reject_reason", "loaded_at"
-        )
-        append_batch(rejected, paths.quarantine, batch_id)
-        kept.unpersist()
-
-    writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return StreamHandle(writer.start())
-
-
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("external_order_ref", T.StringType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("bad_lines", T.LongType()),
-        T.StructField("customer_no", T.StringType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("order_date", T.DateType()),
-        T.StructField("currency_code", T.StringType()),
-        T.StructField("promo_code", T.StringType()),
-        T.StructField("source_system", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("attempt", T.StringType()),
-    ]
-)
+    """Start the ingestion queries. Validation joins each batch with the static masters."""
+    feed = stage_order_feed(read_feed_stream(spark, source, max_files_per_trigger), with_row_id=False)
+    validated = orders.validate_order_lines(feed, customers, products)
+    when = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        append_states(batch, paths.headers, batch_id)
+
+    headers = (
+        header_states(validated).writeStream.outputMode("update").foreachBatch(keep)
+        .option("checkpointLocation", paths.checkpoint("headers")).trigger(**when).start()
+    )
+    rejected = validated.where(F.col("reject_reason").isNotNull()).select(
+        "external_order_ref", "customer_no", "sku", "qty", "order_date", "reject_reason", "loaded_at"
+    )
+    quarantine = (
+        rejected.writeStream.format("parquet").option("path", paths.quarantine)
+        .option("checkpointLocation", paths.checkpoint("quarantine")).trigger(**when).start()
+    )
+    return StreamHandle(headers, quarantine)
 
 
 def read_headers(spark: SparkSession, paths: FeedIngest, as_of: dt.date) -> DataFrame:
-    """The accepted headers as of everything ingested so far."""
-    return merge_headers(read_changelog(spark, paths.partials, schema=PARTIAL_SCHEMA), as_of)
+    """The accepted headers as of everything ingested so far; orders without any date are dated `as_of`."""
+    current = newest_states(spark, paths.headers, "external_order_ref").where("bad_lines = 0")
+    dated = current.withColumn("order_date", F.coalesce("order_date", F.lit(as_of).cast("date")))
+    return dated.select(*HEADER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, paths: FeedIngest) -> DataFrame:
-    return read_changelog(spark, paths.quarantine)
+    """The rejected lines with their reasons."""
+    return spark.read.parquet(paths.quarantine)

@@ -1,13 +1,9 @@
 """Maintain each order's current lifecycle state from the order event stream.
 
-Repeated deliveries are dropped by a streaming deduplication on event_id, so
-each micro-batch sees only events that are new. For those, it writes per-order
-partial aggregates (converted captured payments, payment count, whether a
-shipment or cancel was seen, latest event time) into a changelog partitioned
-by batch id; a replayed batch rewrites its own partition. The current state
-merges all partials per order: sums and flags are order-independent, so late
-and out-of-order events give the same state as a batch run over all events,
-and each batch costs work proportional to its own events.
+Spark's state store keeps the distinct events of each order, so that repeated deliveries fall away however late they come. A
+micro-batch gets the orders that it has changed and hands on what their events come to: converted captured payments, whether a
+shipment or cancel was seen, and the latest event time. None of these depends on the events' order, so late events
+give the same state as a batch run over all of them. The work per batch depends on the orders in it.
 """
 
 from __future__ import annotations
@@ -22,7 +18,7 @@ from tillbook.functions.money import MONEY, round_money
 from tillbook.operators import fx
 from tillbook.plans.facts import OrderFacts
 from tillbook.streaming.order_feed import StreamHandle
-from tillbook.streaming.store import append_batch, read_changelog
+from tillbook.streaming.results import append_states, newest_states
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -44,24 +40,14 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("tracking_no", T.StringType()),
     ]
 )
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("paid", T.DecimalType(28, 4)),
-        T.StructField("payments", T.LongType()),
-        T.StructField("shipment_seen", T.BooleanType()),
-        T.StructField("cancel_seen", T.BooleanType()),
-        T.StructField("last_event_at", T.TimestampNTZType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("attempt", T.StringType()),
-    ]
-)
+# What decides an order's state.
+EVENT_COLUMNS = ["event_id", "event_type", "event_at", "payment_status", "amount", "currency_code"]
 
 
-def partial_states(new_events: DataFrame, orders: DataFrame, merged_rates: DataFrame) -> DataFrame:
-    """Per-order partial aggregates of a set of new, distinct events."""
+def event_totals(events: DataFrame, orders: DataFrame, merged_rates: DataFrame) -> DataFrame:
+    """What the distinct events of each order come to."""
     hdr = orders.select("external_order_ref", "order_id", F.col("currency_code").alias("order_currency"))
-    m = new_events.join(hdr, "external_order_ref").withColumn("on_date", F.to_date("event_at"))
+    m = events.join(hdr, "external_order_ref").withColumn("on_date", F.to_date("event_at"))
     counted = (F.col("event_type") == "PAYMENT") & (F.col("payment_status") == "CAPTURED") & F.col("amount").isNotNull()
     req = m.where(counted & F.col("currency_code").isNotNull()).select(
         F.col("currency_code").alias("from_currency"), F.col("order_currency").alias("to_currency"), "on_date"
@@ -80,13 +66,9 @@ def partial_states(new_events: DataFrame, orders: DataFrame, merged_rates: DataF
     )
 
 
-def merge_states(orders: DataFrame, partials: DataFrame) -> DataFrame:
+def order_states(orders: DataFrame, totals: DataFrame) -> DataFrame:
     """Current state per order: CANCELLED, else COMPLETED, else PAID or CONFIRMED."""
-    merged = partials.groupBy("order_id").agg(
-        F.sum("paid").alias("paid"), F.bool_or("shipment_seen").alias("shipment_seen"),
-        F.bool_or("cancel_seen").alias("cancel_seen"), F.max("last_event_at").alias("last_event_at"),
-    )
-    j = orders.select("order_id", "grand_total").join(merged, "order_id", "left")
+    j = orders.select("order_id", "grand_total").join(totals, "order_id", "left")
     paid = F.coalesce("paid", F.lit(0)).cast(MONEY) >= F.col("grand_total")
     shipped = paid & F.coalesce("shipment_seen", F.lit(False))
     cancelled = F.coalesce("cancel_seen", F.lit(False)) & ~shipped
@@ -99,20 +81,23 @@ def merge_states(orders: DataFrame, partials: DataFrame) -> DataFrame:
 
 def start_order_status(spark: SparkSession, source: str, facts: OrderFacts, work_dir: str,
                        max_files_per_trigger: int | None = None) -> StreamHandle:
-    """Start the event query; partial states land in <work_dir>/partials."""
-    partials_path = posixpath.join(work_dir, "partials")
+    """Start the event query; the totals of changed orders land in <work_dir>/totals."""
+    path = posixpath.join(work_dir, "totals")
     orders = facts.orders
     rates = facts.merged_rates
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source).dropDuplicates(["event_id"])
+    seen = reader.parquet(source).where("external_order_ref is not null").groupBy("external_order_ref").agg(
+        F.collect_set(F.struct(*EVENT_COLUMNS)).alias("events")
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_batch(partial_states(batch, orders, rates), partials_path, batch_id)
+        events = batch.select("external_order_ref", F.explode("events").alias("event")).select("external_order_ref", "event.*")
+        append_states(event_totals(events.dropDuplicates(["event_id"]), orders, rates), path, batch_id)
 
     query = (
-        stream.writeStream.foreachBatch(process)
+        seen.writeStream.outputMode("update").foreachBatch(process)
         .option("checkpointLocation", posixpath.join(work_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -121,5 +106,5 @@ def start_order_status(spark: SparkSession, source: str, facts: OrderFacts, work
 
 
 def read_status(spark: SparkSession, work_dir: str, facts: OrderFacts) -> DataFrame:
-    partials = read_changelog(spark, posixpath.join(work_dir, "partials"), schema=PARTIAL_SCHEMA)
-    return merge_states(facts.orders, partials)
+    """The state of each imported order after all events so far."""
+    return order_states(facts.orders, newest_states(spark, posixpath.join(work_dir, "totals"), "order_id"))
