@@ -94,6 +94,24 @@ def test_copies_without_doc_id(documents, monkeypatch):
     assert fetched[1:] == [4 * 5]
 
 
+def test_pages_of_one_template_are_no_candidates(documents, monkeypatch):
+    """Pages that share six words in ten: however many there are, hardly any text is fetched to be compared."""
+    fetched = []
+
+    def counted(docs, wanted):
+        found = texts(docs, wanted)
+        fetched.append(found.count())
+        return found
+
+    texts = minhash_dedup._texts
+    monkeypatch.setattr(minhash_dedup, "_texts", counted)
+    template = [f"t{i}" for i in range(300)]
+    for pages in (500, 1000):
+        rows = [(i, " ".join([*template, *(f"p{i}-{j}" for j in range(100))])) for i in range(pages)]
+        assert near_duplicates(documents(rows)).where("kept").count() == pages
+    assert max(fetched) <= 20
+
+
 def check_vectors(rows, got):
     good = [
         r.label is not None and r.embedding and all(x is not None and np.isfinite(x) for x in r.embedding) and any(r.embedding)

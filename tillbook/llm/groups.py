@@ -55,6 +55,47 @@ def each_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def cell_runs(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Many whole cells at a time, about `rows` rows, from batches sorted by `cell`; with the bounds of the cells.
+
+    Most cells are small, and a step for each would cost more than its work.
+    """
+    waiting: list[pa.RecordBatch] = []
+    count = 0
+
+    def run(table: pa.Table, last: bool) -> tuple[pa.Table, np.ndarray, pa.Table]:
+        cell = table["cell"].to_numpy()
+        starts = np.concatenate([[0], np.flatnonzero(cell[1:] != cell[:-1]) + 1])
+        end = len(cell) if last else int(starts[-1])
+        return table.slice(0, end), np.append(starts[starts < end], end), table.slice(end)
+
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            whole, bounds, rest = run(pa.Table.from_batches(waiting), last=False)
+            if whole.num_rows:
+                yield whole, bounds
+            waiting = rest.to_batches()
+            # A cell that fills all of it waits for its end without being looked at for every batch.
+            count = 0 if not whole.num_rows else rest.num_rows
+    if sum(b.num_rows for b in waiting):
+        whole, bounds, _ = run(pa.Table.from_batches(waiting), last=True)
+        yield whole, bounds
+
+
+def pairs_in_cells(bounds: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows in the cells of up to `most` rows, as two arrays of places for each distance between them."""
+    size = np.diff(bounds)
+    end = np.repeat(np.where(size <= most, bounds[1:], 0), size)
+    place = np.arange(bounds[-1])
+    for distance in range(1, most):
+        first = place[place + distance < end]
+        if not len(first):
+            return
+        yield first, first + distance
+
+
 class Links:
     """Disjoint sets over 0..n-1, for the members of one cell."""
 
@@ -65,3 +106,8 @@ class Links:
         x, y = self.root[a], self.root[b]
         if x != y:
             self.root[self.root == max(x, y)] = min(x, y)
+
+    def join_all(self, a: int, others: np.ndarray) -> None:
+        """Join `a` with each of `others`."""
+        roots = np.unique(np.append(self.root[others], self.root[a]))
+        self.root[np.isin(self.root, roots)] = roots[0]

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.keys import materialize
 from tillbook.llm.components import connected_components
-from tillbook.llm.groups import Links, by_cell, each_cell, split_groups
+from tillbook.llm.groups import Links, by_cell, cell_runs, each_cell, pairs_in_cells, split_groups
 from tillbook.llm.hashing import mix, shingles, text_batches, words
 
 _SIGNED = "doc_id long, content long, n_shingles long, node long, signature binary"
 _SETS = "part long, node long, signature binary, members binary"
 _EDGE = "a long, b long"
-_VALUE_BYTES = 2
+_SMALL = 8
 
 
 def near_duplicates(
@@ -27,8 +27,9 @@ def near_duplicates(
 
     Each random permutation of the shingles gives two signature values, its minimum and its
     maximum, so `bands` x `rows` values take half as many permutations. Documents that agree in all
-    rows of any band are candidates: at an overlap of 0.85 a pair is missed with
-    probability 3e-7, at 0.8 with 6e-5. Every link is then confirmed on the full sets:
+    rows of any band meet there: at an overlap of 0.85 a pair is missed with
+    probability 3e-7, at 0.8 with 6e-5. Those whose whole signatures agree about as well as a link's would are candidates, so
+    that pages which share a template but are no copies stay apart. Every link is then confirmed on the full sets:
     100 * intersection >= percent * union.
 
     Documents with equal sets are one node throughout. Candidates are gathered by
@@ -78,7 +79,7 @@ def near_duplicates(
             if len(node) < 2:
                 continue
             cell = cell.take(at)
-            signature = np.frombuffer(b"".join(cell["signature"].to_pylist()), dtype="<u2").reshape(len(node), values)
+            signature = np.frombuffer(b"".join(cell["signature"].to_pylist()), dtype="u1").reshape(len(node), values)
             sets = [np.frombuffer(x, dtype=np.uint64) for x in cell["members"].to_pylist()]
             root = _confirmed(signature, sets, percent)
             moved = root != np.arange(len(node))
@@ -92,12 +93,7 @@ def near_duplicates(
         F.first("signature").alias("signature"),
     )
     nodes = materialize(nodes.select("node", "of.doc_id", "of.content", "signature"))
-    step = rows * _VALUE_BYTES
-    banded = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")).select(
-        "node", F.xxhash64("band", F.substring("signature", F.col("band") * step + 1, F.lit(step))).alias("bucket")
-    )
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("_last")).where("b < _last")
-    candidates = connected_components(banded.join(shared, "bucket").select(F.col("node").alias("a"), "b"))
+    candidates = connected_components(_alike(nodes, bands, rows, percent))
     wanted = candidates.select("node", F.col("component").alias("part")).join(nodes, "node")
     sets = _texts(slim, wanted).select("text", "part", "node", "signature")
     cells = split_groups(materialize(sets.mapInArrow(gather, _SETS)), "part", "node", block_rows)
@@ -121,6 +117,66 @@ def near_duplicates(
     )
 
 
+def _alike(nodes: DataFrame, bands: int, rows: int, percent: int, block_rows: int = 20_000) -> DataFrame:
+    """Edges (a, b) between nodes that share a band and whose signatures agree well enough for a link.
+
+    Each band is compared on its own, so the rows sent grow with the nodes and the bands that they share. Only bands with
+    more than `block_rows` nodes are compared in pairs of blocks. The edges connect all such nodes of a band, without every pair.
+    """
+    least = _least_agreement(bands * rows, percent)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells, bounds in cell_runs(batches):
+            node = cells["node"].to_numpy()
+            signature = np.frombuffer(b"".join(cells["signature"].to_pylist()), dtype="u1").reshape(len(node), -1)
+            found = [np.zeros((2, 0), dtype=np.int64)]
+            for i, j in pairs_in_cells(bounds, _SMALL):
+                alike = (signature[i] == signature[j]).sum(axis=1) >= least
+                found.append(np.stack([i[alike], j[alike]]))
+            for start, end in zip(bounds, bounds[1:]):
+                if end - start > _SMALL:
+                    root = _connected(signature[start:end], least)
+                    moved = np.flatnonzero(root != np.arange(len(root)))
+                    found.append(start + np.stack([moved, root[moved]]))
+            i, j = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(node[i]), pa.array(node[j])], names=["a", "b"])
+
+    band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    banded = nodes.select("node", "signature", band.alias("band")).select(
+        "node", F.xxhash64("band", F.substring("signature", F.col("band") * rows + 1, F.lit(rows))).alias("bucket")
+    )
+    # Signatures join only the nodes that have company.
+    cells = split_groups(banded, "bucket", "node", block_rows).select("cell", "node")
+    return by_cell(cells.join(nodes.select("node", "signature"), "node")).mapInArrow(compare, _EDGE)
+
+
+def _least_agreement(values: int, percent: int) -> float:
+    """Values that two signatures share at least if the sets overlap by `percent`: four standard errors less than expected."""
+    share = percent / 100
+    return values * (share - 4 * (share * (1 - share) / values) ** 0.5)
+
+
+def _connected(signature: np.ndarray, least: float) -> np.ndarray:
+    """The smallest position that each signature reaches over others that agree with it in `least` values."""
+    links = Links(len(signature))
+    for i in _most_common_first(signature):
+        other = np.flatnonzero(links.root != links.root[i])
+        if not len(other) and not links.root.any():
+            break
+        near = other[(signature[other] == signature[i]).sum(axis=1) >= least]
+        if len(near):
+            links.join_all(i, near)
+    return links.root
+
+
+def _most_common_first(signature: np.ndarray) -> np.ndarray:
+    """Positions of the signatures, those first that agree with most others."""
+    common = np.zeros(len(signature))
+    for column in signature.T:
+        common += np.bincount(column, minlength=256)[column]
+    return np.argsort(-common, kind="stable")
+
+
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of `docs` that `wanted` names by doc_id and content (a hash of the text), as many rows can lack a doc_id or share one."""
     named = wanted.withColumnsRenamed({"doc_id": "_id", "content": "_content"})
@@ -148,8 +204,8 @@ def _node(members: np.ndarray) -> int:
 
 
 def _signatures(sets: list[np.ndarray], scale: np.ndarray, shift: np.ndarray) -> np.ndarray:
-    """Minimum and maximum of each permutation over each (non-empty) set, cut to 16 well-mixed bits."""
-    out = np.empty((len(sets), 2 * len(scale)), dtype="<u2")
+    """Minimum and maximum of each permutation over each (non-empty) set, cut to 8 well-mixed bits."""
+    out = np.empty((len(sets), 2 * len(scale)), dtype="u1")
     if not sets:
         return out
     flat = np.concatenate(sets)
@@ -157,7 +213,7 @@ def _signatures(sets: list[np.ndarray], scale: np.ndarray, shift: np.ndarray) ->
     for i, (a, b) in enumerate(zip(scale, shift)):
         turned = flat * a + b
         for j, ends in enumerate((np.minimum, np.maximum)):
-            out[:, 2 * i + j] = mix(ends.reduceat(turned, begin)) & np.uint64(0xFFFF)
+            out[:, 2 * i + j] = mix(ends.reduceat(turned, begin)) & np.uint64(0xFF)
     return out
 
 
@@ -166,21 +222,12 @@ def _confirmed(signature: np.ndarray, sets: list[np.ndarray], percent: int) -> n
 
     Two sets that are already connected need no comparison. Sets that agree
     with most others come first, so that a text's many copies are joined through
-    it. A pair whose signatures agree far less than `percent` is no candidate: the margin is more than six standard
-    errors wide.
+    it. A pair whose signatures agree far less than `percent` is no candidate.
     """
     sizes = np.array([len(s) for s in sets])
-    values = signature.shape[1]
-    share = percent / 100
-    least = values * (share - 6 * (share * (1 - share) / values) ** 0.5)
+    least = _least_agreement(signature.shape[1], percent)
     links = Links(len(sets))
-    order = range(len(sets))
-    if len(sets) > 8:
-        common = np.zeros(len(sets))
-        for column in signature.T:
-            _, inverse, count = np.unique(column, return_inverse=True, return_counts=True)
-            common += count[inverse]
-        order = np.argsort(-common, kind="stable")
+    order = _most_common_first(signature) if len(sets) > 8 else range(len(sets))
     for i in order:
         other = np.flatnonzero(links.root != links.root[i])
         other = other[100 * np.minimum(sizes[other], sizes[i]) >= percent * np.maximum(sizes[other], sizes[i])]
