@@ -12,7 +12,7 @@ import pytest
 from tests.conftest import scale_folder
 from tillbook.llm import minhash_dedup
 from tillbook.llm.components import connected_components
-from tillbook.llm.embedding_dedup import link_embeddings
+from tillbook.llm.embedding_dedup import hash_tables, link_embeddings
 from tillbook.llm.minhash_dedup import near_duplicates
 
 
@@ -150,6 +150,12 @@ def test_vectors_in_blocks(spark):
     assert link_embeddings(frame.limit(0)).count() == 0
 
 
+def test_tables_keep_comparisons_per_vector_nearly_flat():
+    """Chance neighbours per vector: those in its bucket, over all tables."""
+    chance = [t * n / 2**b for n in (1 << 12, 1 << 16, 1 << 20, 1 << 24) for b, t in [hash_tables(n, 0.93, 1e-4)]]
+    assert all(later < 1.8 * earlier for earlier, later in zip(chance, chance[1:]))
+
+
 def test_components_of_paths_and_stars(spark):
     chain = [(i, i + 1) for i in range(0, 60)]
     star = [(1000, i) for i in range(1001, 1100)]
