@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import random
 from itertools import combinations
 
 import pytest
@@ -33,9 +34,9 @@ def test_planted_passages(documents, benchmark):
     rows = [
         (10, "before " * 30 + " ".join(words) + " after" * 9), (11, "x " + " ".join(changed[3:20])), (12, " ".join(half)),
         (13, " ".join(words[5:17])), (14, " ".join(words[5:18]).upper()), (15, "so FIVE words make one item"), (16, "five words or six"),
-        (17, None), (18, ""), (None, " ".join(words)), (19, "too short here"), (10, "five words make an item"),
+        (17, None), (18, ""), (None, " ".join(words)), (19, "not Too short here"), (20, "too short or here"), (10, "five words make an item"),
     ]
-    expected = [("10", 1), ("10", 2), ("11", 1), ("14", 1), ("15", 2), ("None", 1)]
+    expected = [("10", 1), ("10", 2), ("11", 1), ("14", 1), ("15", 2), ("19", 3), ("None", 1)]
     for words_at_once in (2_000_000, 20):
         got = find_leaks(documents(rows), benchmark, block_words=words_at_once).collect()
         assert sorted((str(r.doc_id), r.item_id) for r in got) == expected
@@ -44,6 +45,29 @@ def test_planted_passages(documents, benchmark):
     assert find_leaks(documents(rows).limit(0), benchmark).count() == find_leaks(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_random_texts_against_every_window(spark, documents):
+    """Few different words, so that passages overlap by chance in all degrees."""
+    draw = random.Random(8)
+
+    def text(most):
+        return [draw.choice("abcd") for _ in range(draw.randrange(most))]
+
+    items, docs = [(i, text(20)) for i in range(60)], [(i, text(60)) for i in range(60)]
+    for i in range(40):  # whole items with some words replaced
+        own = [w if draw.random() < 0.85 else "x" for w in items[i][1]]
+        docs.append((100 + i, [*text(8), *own, *text(8)]))
+    expected = set()
+    for doc, d in docs:
+        for item, q in items:
+            size = min(13, len(q))
+            windows = ((d[i:i + size], q[j:j + size]) for i in range(len(d) - size + 1) for j in range(len(q) - size + 1))
+            if q and any(5 * sum(x == y for x, y in zip(a, b)) >= 4 * size for a, b in windows):
+                expected.add((doc, item))
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    got = find_leaks(documents([(i, " ".join(t)) for i, t in docs]), frame).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == expected and len(got) == len(expected)
+
+
 def test_whole_items_in_a_table(spark):
     folder = scale_folder()
     docs, items = (spark.read.parquet(posixpath.join(folder, f"{t}.parquet")) for t in ("documents", "benchmark"))

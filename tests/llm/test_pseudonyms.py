@@ -47,3 +47,17 @@ def test_values(documents):
     assert all(r.node == "x" for r in got.values())
     assert {r.text for r in pseudonymize(docs, b"other").collect()} & {r.text for r in got.values()} == {t for i, t in rows if i >= 100 and i != 202}
     assert pseudonymize(docs.limit(0), b"key").count() == 0
+
+
+def test_a_phone_number_has_one_pseudonym(documents):
+    """Made-up numbers, each written in several ways; the country stays."""
+    ways = {
+        "+49": ["+491701234567", "+49 170 1234567", "+49-170-123-4567", "+49 (170) 1234567"],
+        "+1": ["+10175557713", "+1 (017) 555-7713", "+1.017.555.7713"], "+353": ["+353 87 123 4567", "+353871234567"],
+    }
+    rows = [(i, text) for i, text in enumerate(x for some in ways.values() for x in some)]
+    new = {rows[r.doc_id][1]: r.text for r in pseudonymize(documents(rows), b"key").collect()}
+    for country, some in ways.items():
+        digits = {re.sub("[^0-9]", "", new[x]) for x in some}
+        assert len(digits) == 1 and digits.isdisjoint({re.sub("[^0-9]", "", some[0])})
+        assert all(new[x].startswith(country) and re.sub("[0-9]", "", new[x]) == re.sub("[0-9]", "", x) for x in some)

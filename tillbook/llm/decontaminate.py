@@ -10,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import materialize
 from tillbook.llm.hashing import mix, text_batches, words
 
 # Word positions that a seed compares; the others are free. Any window of 5 to 13 words
 # of which a fifth differs holds one of these without a difference.
 MASKS = ("1111", "11011", "10111", "11101")
+# Items of fewer words than a seed are found by all of their words.
+SHORT = ("1", "11", "111")
 _LEAK = "doc_id long, item_id long, matched long, compared long, doc_word long, item_word long"
 
 
@@ -43,8 +46,11 @@ class _Items:
         self.item = np.repeat(np.arange(len(rows)), np.diff(self.begin))
         self.size = np.minimum(np.diff(self.begin), window)
         self.seeds = []
-        for mask in MASKS:
+        for mask in (*MASKS, *SHORT):
             seed, at = _seeds(self.word, self.begin[1:][self.item], mask)
+            if mask in SHORT:
+                whole = self.size[self.item[at]] == len(mask)
+                seed, at = seed[whole], at[whole]
             order = np.argsort(seed)
             self.seeds.append((seed[order], at[order]))
 
@@ -53,7 +59,9 @@ def _overlaps(word: np.ndarray, begin: np.ndarray, items: _Items, window: int) -
     """Rows (text, item, matched, compared, word in text, word in item) of the best overlap of each pair."""
     text = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
     pairs = []
-    for mask, (index, place) in zip(MASKS, items.seeds):
+    for mask, (index, place) in zip((*MASKS, *SHORT), items.seeds):
+        if not len(index):
+            continue
         seed, at = _seeds(word, begin[1:][text], mask)
         low, high = np.searchsorted(index, seed), np.searchsorted(index, seed, "right")
         count = high - low
@@ -96,17 +104,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_wo
     free find where to look, and each hit is verified on the words around it. Words are compared without
     case.
 
-    The benchmark is the query set: it visits the tasks in blocks of about `block_words` words, so
-    that its part in memory is bounded, and the documents are never shuffled. Returns one row per
+    The benchmark is the query set: it visits the tasks in blocks of about `block_words` words. A block's leaks are stored before
+    the next one is read, so that the benchmark's part in memory is bounded, and the documents are never shuffled. Returns one row per
     document and item: doc_id, item_id, matched and compared words of the best overlap, and where
-    it starts in both (in words). Items of fewer than five words are too short to tell from chance and are not
-    searched, nor are items without text or id. Rows that repeat are reported again for documents and once for items. Other columns are ignored.
+    it starts in both (in words). Items of fewer than five words are found where all of their words stand, which can be chance: `compared`
+    tells them apart. Items without words or id are not searched. Rows that repeat are reported again for documents and once for items. Other columns are ignored.
     """
     items = (
         benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
         .where("text is not null and item_id is not null").distinct()
         .withColumn("words", F.size(F.split(F.trim("text"), r"\s+")))
-        .where("words >= 5")
+        .where("trim(text) != ''")
     )
     blocks = max(1, -(-(items.agg(F.sum("words")).first()[0] or 0) // block_words))
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -134,4 +142,6 @@ def _search(docs: DataFrame, rows: list[tuple[int, str]], window: int) -> DataFr
                         names=["doc_id", "item_id", "matched", "compared", "doc_word", "item_word"],
                     )
 
-    return docs.mapInArrow(run, _LEAK)
+    leaks = materialize(docs.mapInArrow(run, _LEAK))
+    shared.destroy()
+    return leaks

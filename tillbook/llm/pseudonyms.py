@@ -28,6 +28,8 @@ _EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 _SECRET = re.compile(
     r"(?i)(?P<name>\b(?:api[_-]?key|token|secret|password|passwd)\b\s*[=:]\s*[\"']?)(?P<value>[A-Za-z0-9_+/-]{8,})"
 )
+# International calling codes: those of one and two digits, and three digits for all others.
+_COUNTRY = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})")
 
 
 class Permutation:
@@ -98,11 +100,13 @@ def _card(text: str, permute: Permutation) -> str | None:
 
 
 def _phone(text: str, permute: Permutation) -> str | None:
-    country = re.match(r"\+[0-9]{1,3}(?=[^0-9])|\+[0-9]", text)[0]
-    rest = text[len(country):]
-    if not 6 <= sum(c.isdigit() for c in rest) <= 14:
+    digits = re.sub("[^0-9]", "", text)
+    country = _COUNTRY.match("+" + digits)
+    digits = digits[len(country[0]) - 1:] if country else ""
+    if not 6 <= len(digits) <= 14:
         return None
-    return country + permute.characters(rest, "phone" + country)
+    # Without separators, so that a number is the same however it is written.
+    return _refill(text, country[0][1:] + permute.characters(digits, "phone" + country[0]))
 
 
 def _ip(text: str, permute: Permutation) -> str | None:

@@ -93,12 +93,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = 20_000)
 
     The weights come from up to `training_rows` labelled documents that are not held out, picked by a hash of doc_id. That bound
     holds for what is broadcast to find their texts and for what comes to the driver: one short list of features each. The
-    threshold comes from the scores of all labelled documents that are not held out. Null labels are
+    threshold comes from the scores of all labelled documents that are not held out. Labels other than 0 and 1 are
     left out, and a doc_id with several labels has their average, rounded. If one of the two labels is missing,
     every text scores 0.5.
     """
+    docs = docs.select("doc_id", F.col("text").cast("string"))
     marks = (
-        labels.where("quality is not null and doc_id is not null")
+        labels.where("quality in (0, 1) and doc_id is not null")
         .groupBy(F.col("doc_id").cast("long").alias("_id"))
         .agg(F.round(F.avg("quality")).cast("int").alias("quality"))
         .where(~held_out("_id"))
@@ -110,7 +111,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = 20_000)
             found = [row for some in _measured(batch.column(1)) for row in some.tolist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], names=["quality", "x"])
 
-    known = docs.join(F.broadcast(picked), docs["doc_id"] == picked["_id"]).select("quality", F.col("text").cast("string"))
+    known = docs.join(F.broadcast(picked), docs["doc_id"] == picked["_id"]).select("quality", "text")
     sample = known.mapInArrow(measure, "quality int, x array<double>").collect()
     sample = sorted((r.quality, r.x) for r in sample)  # the same model whatever task ends first
     quality, features = np.array([q for q, _ in sample]), np.array([x for _, x in sample])
@@ -130,7 +131,7 @@ def _threshold(docs: DataFrame, marks: DataFrame, weights: np.ndarray) -> float:
 
     slim = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("string"))
     scores = slim.where(F.col("_id").isNotNull() & ~held_out("_id")).mapInArrow(score, "_id long, score double")
-    counts = scores.join(marks.where("quality in (0, 1)"), "_id").groupBy("score").agg(
+    counts = scores.join(marks, "_id").groupBy("score").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("quality") == 0, 1)).alias("bad")
     )
     # Equal scores are one row, and the others are counted range by range.

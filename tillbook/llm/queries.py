@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import posixpath
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +35,14 @@ URL_RULES = [
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The key of the setting spark.tillbook.pseudonymKey; one for trials if it is not set."""
-    return spark.conf.get("spark.tillbook.pseudonymKey", "a key for trials only").encode()
+    """The key of the setting spark.tillbook.pseudonymKey; if it is not set, a random one for this run alone."""
+    key = spark.conf.get("spark.tillbook.pseudonymKey", None)
+    if key:
+        return key.encode()
+    logging.getLogger(__name__).warning(
+        "spark.tillbook.pseudonymKey is not set: the key of this run is random and not kept, so later runs give other pseudonyms"
+    )
+    return secrets.token_bytes(32)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
