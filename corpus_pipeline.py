@@ -22,47 +22,60 @@ from tillbook.llm.quality import fit_quality, with_quality
 from tillbook.llm.queries import pseudonym_key
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """`name`, or a longer one if `docs` has a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that score as good."""
+    """Keep the documents that score as good. Null texts score as empty ones, and repeated rows alike."""
     labels = spark.read.parquet(posixpath.join(folder, "labels.parquet"))
-    scored = with_quality(docs, fit_quality(docs, labels), "_quality")
-    return scored.where("_quality >= 0.5").select(docs.columns)
+    score = _free_name(docs, "score")
+    scored = with_quality(docs, fit_quality(docs, labels), score)
+    return scored.where(F.col(score) >= 0.5).select(docs.columns)
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
+def _with_row(docs: DataFrame) -> tuple[DataFrame, str]:
     """Store `docs` with a number of its own for each row, as a doc_id can be null or stand in several rows."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    row = _free_name(docs, "row")
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id())), row
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles overlap by 80 % or more.
 
-    It is the one with the smallest doc_id; rows without doc_id come last.
+    It is the one with the smallest doc_id; rows without doc_id come last. Texts without words are no copies of each other.
     """
-    rows = _with_row(docs)
-    copies = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
-    grouped = materialize(copies.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
-    kept = grouped.join(rows.select("_row", "doc_id"), "_row").groupBy("_group").agg(first.alias("_first"))
-    dropped = grouped.join(kept.select(F.col("_first._row").alias("_row")), "_row", "left_anti").select("_row")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    rows, row = _with_row(docs)
+    keys = rows.select(F.col(row).alias("row"), "doc_id")
+    copies = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), width=5, percent=80)
+    grouped = materialize(copies.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row"))
+    kept = grouped.join(keys, "row").groupBy("group").agg(first.alias("first"))
+    dropped = grouped.join(kept.select(F.col("first.row").alias("row")), "row", "left_anti")
+    return rows.join(dropped.select(F.col("row").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; fewer than five words in a row can be chance and don't count."""
     benchmark = spark.read.parquet(posixpath.join(folder, "benchmark.parquet"))
-    rows = _with_row(docs)
-    leaking = find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return rows.join(leaking.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
+    rows, row = _with_row(docs)
+    leaking = find_leaks(rows.select(F.col(row).alias("doc_id"), "text"), benchmark).where("compared >= 5")
+    return rows.join(leaking.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by pseudonyms."""
-    return pseudonymize(docs, pseudonym_key(spark)).select(docs.columns)
+    """Replace personal data by pseudonyms. No row is dropped."""
+    own = _free_name(docs, "replaced")  # the operator's counts take this name
+    hidden = pseudonymize(docs.withColumnRenamed("replaced", own), pseudonym_key(spark))
+    return hidden.drop("replaced").withColumnRenamed(own, "replaced").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into sequences of 1024 tokens."""
+    """Pack what is left into sequences of 1024 tokens. Null texts count as empty, and each has its end token."""
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0, window=1024)
 
 
