@@ -39,6 +39,7 @@ def test_nightly_batch_outputs(spark):
     assert moved < 0 and read("stock_levels").agg(on_hand).first()[0] == opening + moved
     assert read("settlements").where("status = 'OPEN'").isEmpty()
     assert summary["order_book"].rows == summary["orders"].rows
+    assert {r.output for r in summary.values() if r.violations} == set()
 
 
 def test_reruns_keep_order_ids_and_later_dates(spark):
@@ -63,8 +64,15 @@ def test_reruns_keep_order_ids_and_later_dates(spark):
     assert len(later_ids) > len(ids) and len(set(later_ids.values())) == len(later_ids)
     assert ids.items() <= later_ids.items()
 
+    posted = spark.read.parquet(f"{out}/current/journal_ledger").collect()
+
     again_ids, again, _ = run(first)
     assert again_ids == ids
+    # The second night has posted its own day, and the third run nothing at all.
+    days = {str(r.entry_date) for r in posted if r.source == "SALES"}
+    assert {"2025-06-29", "2025-06-30"} <= days
+    assert len({r.entry_key for r in posted}) == len({r.journal_id for r in posted}) == len(posted)
+    assert spark.read.parquet(f"{out}/current/journal_ledger").count() == len(posted)
     for name, rows in later.items():  # what only the second night knows is still there
         own = [r for r in rows if "datetime.date(2025, 6, 30)" in r]
         assert own and set(own) <= set(again[name])

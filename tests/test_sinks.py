@@ -6,7 +6,8 @@ import datetime as dt
 import tempfile
 
 from tillbook.functions.keys import keep_keys
-from tillbook.sources.sinks import publish_dates, read_dates
+from tillbook.operators.quality import violations
+from tillbook.sources.sinks import publish_dates, read_dates, write_counted
 
 DAYS = [dt.date(2025, 1, n) for n in range(5)[1:]]
 
@@ -32,3 +33,12 @@ def test_known_keys_keep_their_numbers(spark):
     keys = spark.createDataFrame([("c",), ("a",), ("b",), (None,), ("a",)], "k string")
     assert dict(map(tuple, keep_keys(known, keys, "k", "n", base=100).collect())) == {"b": 7, "a": 10, "c": 11}
     assert dict(map(tuple, keep_keys(known.limit(0), keys, "k", "n", base=100).collect())) == {"a": 101, "b": 102, "c": 103}
+
+
+def test_planted_violations_are_counted_while_writing(spark):
+    path = tempfile.mkdtemp(prefix="counted-")
+    table = spark.createDataFrame([(1, "A"), (None, "A"), (3, "x"), (None, "x"), (5, None)], "k long, kind string")
+    rules = violations(required=["k"], allowed={"kind": ["A"]})
+    assert write_counted(table, path + "/a", bad=rules) == {"rows": 5, "bad": 3}
+    assert write_counted(table.limit(0), path + "/b", bad=rules) == {"rows": 0, "bad": 0}
+    assert spark.read.parquet(path + "/a").count() == 5

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, money
@@ -43,6 +43,19 @@ def check_not_null_and_values(
     return exploded.where(F.col("_c").isNotNull()).select("row_key", "_c.column_name", "_c.problem")
 
 
+def violations(required: Sequence[str] = (), allowed: Mapping[str, Sequence[str]] | None = None) -> Column:
+    """The number of rows that miss a required value or hold one outside its domain.
+
+    An aggregate that `DataFrame.observe` can count while a table is written, without a second scan.
+    """
+    bad = F.lit(False)
+    for c in required:
+        bad = bad | F.col(c).isNull()
+    for c, values in (allowed or {}).items():
+        bad = bad | F.coalesce(~F.col(c).isin(*values), F.lit(False))
+    return F.count_if(bad)
+
+
 def check_relationships(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Child rows whose non-NULL key has no parent row."""
     keys = parent.select(F.col(parent_col).alias("_pk")).distinct()

@@ -7,7 +7,8 @@ earlier runs' outputs are kept, never overwritten. Each step reads what earlier
 steps wrote: orders are imported against the masters just loaded, and stock passes from allocation through
 shipments, cancellations and returns to reordering. Settlements, daily sales and stock snapshots are also published by
 date under `current`, where a run replaces its own dates and those up to its business date, and leaves later ones as they are. The
-registry `order_ids` beside them gives each order its id once: later runs keep it and number new orders on from the highest.
+registry `order_ids` beside them gives each order its id once: later runs keep it and number new orders on from the highest. The
+`journal_ledger` keeps all posted entries with their lines, and a later run posts only what is not in it.
 """
 
 from __future__ import annotations
@@ -20,14 +21,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.workspace import shared_folder
-from tillbook.operators import finance, fx, inventory, loyalty, masters, promotions, reports
+from tillbook.operators import finance, fx, inventory, loyalty, masters, promotions, quality, reports
 from tillbook.plans.facts import OrderFacts
 from tillbook.plans.lifecycle import Lifecycle
-from tillbook.sources import sinks, staging
+from tillbook.sources import records, sinks, staging
 from tillbook.sources.tables import Tables
 
 DEFAULT_BUSINESS_DATE = dt.date(2025, 12, 31)
 
+# What each row of a written table must have, and the values that a column may take.
+RULES = {
+    "fx_rates": {"required": ["from_currency", "to_currency", "rate_date", "rate"]},
+    "customer_master": {"required": ["customer_id", "customer_no"], "allowed": {"status": ["ACTIVE", "BLOCKED", "INACTIVE"]}},
+    "product_master": {"required": ["product_id", "sku"], "allowed": {"status": ["ACTIVE", "DISCONTINUED", "INACTIVE"]}},
+    "orders": {"required": ["order_id", "customer_id", "order_date", "grand_total"]},
+    "order_lines": {"required": ["order_id", "product_id", "qty", "unit_price"]},
+    "order_status": {"required": ["order_id"], "allowed": {"status": ["CONFIRMED", "PAID", "COMPLETED", "CANCELLED"]}},
+    "journal_entries": {"required": ["journal_id", "entry_date"], "allowed": {"status": ["POSTED"]}},
+    "daily_sales": {"required": ["summary_date", "warehouse_id", "category_id"]},
+    "stock_levels": {"required": ["warehouse_id", "product_id", "qty_on_hand"]},
+}
+
+
+JOURNAL_COLUMNS = ["entry_date", "source", "account_code", "debit_amount", "credit_amount"]
+
 
 class LandedUpTo(Tables):
     """Tables with the feeds cut at the end of a business date (by loaded_at)."""
@@ -67,19 +84,21 @@ def _movements(df: DataFrame, ref: str) -> DataFrame:
 
 def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEFAULT_BUSINESS_DATE,
                   out_dir: str | None = None) -> DataFrame:
-    """Run the nightly batch and return (step, output, path, rows) for each written table."""
+    """Run the nightly batch and return (step, output, path, rows, violations) for each written table.
+
+    Violations are rows that break the table's `RULES`; they are counted while it is written.
+    """
     root = out_dir or shared_folder(spark, "nightly_batch")
     out = posixpath.join(root, uuid.uuid4().hex)
     t = LandedUpTo(spark, folder, business_date)
     as_of = business_date + dt.timedelta(days=1)
-    written: list[tuple[str, str, str, int]] = []
+    written: list[tuple[str, str, str, int, int]] = []
 
     def write(step: str, name: str, df: DataFrame) -> DataFrame:
         path = posixpath.join(out, name)
-        sinks.write_table(df, path)
-        stored = spark.read.parquet(path)
-        written.append((step, name, path, stored.count()))
-        return stored
+        counted = sinks.write_counted(df, path, violations=quality.violations(**RULES.get(name, {})))
+        written.append((step, name, path, counted["rows"], counted["violations"]))
+        return spark.read.parquet(path)
 
     def publish(df: DataFrame, name: str, date_col: str, until: dt.date | None = business_date) -> None:
         due = df.where(F.col(date_col) <= F.lit(business_date))  # later dates belong to later runs
@@ -130,8 +149,19 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
     journal = finance.sales_journal(facts.orders, facts.order_lines, facts.order_usd_rates)
     write("finance", "sales_journal", journal)
     write("finance", "journal_balance", finance.journal_balance(journal))
-    write("finance", "returns_journal", finance.returns_journal(
+    returns = write("finance", "returns_journal", finance.returns_journal(
         life.returned.requests, life.returned.lines, facts.orders, facts.order_usd_rates, products))
+    # A day's journal is posted once; what lands for the day after that is left to hand-written entries.
+    made = journal.select(*JOURNAL_COLUMNS).unionByName(returns.withColumn("source", F.lit("RETURNS")).select(*JOURNAL_COLUMNS))
+    entries, lines = finance.journal_entries(made.where(F.col("entry_date") <= F.lit(business_date)))
+    written_by_hand = records.requests(t, "JOURNAL").where(F.to_date("requested_at") <= F.lit(business_date))
+    more_entries, more_lines = finance.manual_journal_entries(written_by_hand)
+    ledger = posixpath.join(root, "current", "journal_ledger")
+    posted = finance.post_journals(
+        entries.unionByName(more_entries), lines.unionByName(more_lines), finance.chart_of_accounts(spark),
+        last_number=records.settings(t)["seq_JNL"], ledger=sinks.read_if_exists(spark, ledger),
+    )
+    write("finance", "journal_entries", finance.with_lines(posted)).write.mode("append").parquet(ledger)
     recon = finance.reconcile_settlements(life.payments, finance.build_settlements(life.payments))
     publish(write("finance", "settlements", recon.settlements), "settlements", "settlement_date")
     write("finance", "reconciliations", recon.recon)
@@ -152,4 +182,4 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
     write("reorder", "purchase_orders", drafted.orders)
     write("reorder", "purchase_order_lines", drafted.lines)
     write("reorder", "stock_levels", drafted.stock)
-    return spark.createDataFrame(written, "step string, output string, path string, rows long")
+    return spark.createDataFrame(written, "step string, output string, path string, rows long, violations long")
