@@ -34,7 +34,7 @@ def id_dtype(vocabulary: int) -> np.dtype:
 class WordEncoder:
     """Encodes texts with the tokenizer stored at `path`; `remembered` bounds the words kept in memory."""
 
-    def __init__(self, path: str, remembered: int = 1_600_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
