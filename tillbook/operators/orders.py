@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import document_number, keep_keys, number_rows, rank_keys
+from tillbook.functions.keys import document_number, keep_keys, number_rows
 from tillbook.functions.money import MONEY, TAX_RATE, money, round_money
 
 ORDER_ID_BASE = 100000
