@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "order_feed", "order_events", "customer_master", "customer_feed", "product_master", "product_feed",
-    "price_list_items", "promotions", "stock_levels", "stock_moves", "fx_rates", "fx_feed",
+    "price_list_items", "promotions", "stock_levels", "stock_moves", "fx_rates", "fx_feed", "shop_records",
 )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import materialize, rank_keys
@@ -64,25 +64,35 @@ def _with_new_ids(new: DataFrame, key: str, id_col: str, existing: DataFrame) ->
 
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_no", "first_name", "last_name", "email", "phone", "country_code", "status"]
+CUSTOMER_DETAILS = ["first_name", "last_name", "email", "phone", "country_code"]
 
 
-def upsert_customers(master: DataFrame, staged_feed: DataFrame) -> DataFrame:
-    """Upsert the feed on customer number; per column the latest non-NULL value wins.
+def customer_changes(staged_feed: DataFrame) -> DataFrame:
+    """The feed's customer numbers and details as the master holds them, with loaded_at and row_id.
 
-    A blank number becomes CUST-<row_id>. Email is trimmed and lower-cased
-    and the country normalised. Known customers keep id, status and creation
-    time; new ones get fresh ids above the current maximum and are ACTIVE.
+    A blank number becomes CUST-<row_id>. Email is lower-cased and the country normalised.
     """
-    feed = staged_feed.select(
+    return staged_feed.select(
         F.coalesce("customer_no", F.concat(F.lit("CUST-"), F.col("row_id").cast("string"))).alias("customer_no"),
         "first_name", "last_name", F.lower("email").alias("email"), "phone",
         normalize_country_expr(F.col("country_raw")).alias("country_code"),
-        F.struct("loaded_at", "row_id").alias("_ord"),
-    )
-    cols = ["first_name", "last_name", "email", "phone", "country_code"]
-    latest = feed.groupBy("customer_no").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_ord"))).alias(c) for c in cols]
+        "loaded_at", "row_id",
     )
+
+
+def _latest_details(order: Column) -> list[Column]:
+    """Per detail, the last value in `order` that is not NULL."""
+    return [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in CUSTOMER_DETAILS]
+
+
+def upsert_customers(master: DataFrame, staged_feed: DataFrame) -> DataFrame:
+    """Upsert the feed on customer number; per column the latest non-NULL value wins.
+
+    Known customers keep id, status and creation time; new ones get fresh ids
+    above the current maximum and are ACTIVE.
+    """
+    cols = CUSTOMER_DETAILS
+    latest = customer_changes(staged_feed).groupBy("customer_no").agg(*_latest_details(F.struct("loaded_at", "row_id")))
     m = master.select(*[F.col(c).alias(f"m_{c}") if c != "customer_no" else F.col(c) for c in CUSTOMER_COLUMNS])
     known = m.join(latest, "customer_no", "left").select(
         "m_customer_id", "customer_no",
@@ -94,6 +104,38 @@ def upsert_customers(master: DataFrame, staged_feed: DataFrame) -> DataFrame:
     return known.select(*CUSTOMER_COLUMNS).unionByName(added.select(*CUSTOMER_COLUMNS))
 
 
+def customer_history(master: DataFrame, staged_feed: DataFrame) -> DataFrame:
+    """Every version of each customer's details with the time span in which it was valid.
+
+    The master's row is a customer's first version and has no start. Feed rows are applied in the order of their
+    loading time; a NULL leaves the earlier value, and rows with the same time are one change. A change starts a new version only if
+    a detail differs afterwards. The current version equals the customer's row after `upsert_customers`.
+
+    Deliveries of one moment are merged before the windows, which read a customer's changes in time order and spill
+    to disk if there are many.
+    """
+    changes = customer_changes(staged_feed).groupBy("customer_no", F.col("loaded_at").alias("valid_from")).agg(
+        *_latest_details(F.col("row_id"))
+    )
+    known = master.select(
+        "customer_no", F.lit(None).cast("timestamp_ntz").alias("valid_from"), *CUSTOMER_DETAILS, F.lit(True).alias("_master")
+    )
+    rows = known.unionByName(
+        changes.withColumn("valid_from", F.col("valid_from").cast("timestamp_ntz")).withColumn("_master", F.lit(False))
+    )
+    in_time = Window.partitionBy("customer_no").orderBy(F.col("_master").desc(), F.col("valid_from").asc_nulls_first())
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = rows.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in CUSTOMER_DETAILS})
+    details = F.struct(*CUSTOMER_DETAILS)
+    before = F.lag(details).over(in_time)
+    versions = state.withColumn("_new", before.isNull() | ~details.eqNullSafe(before)).where("_new")
+    return versions.select(
+        "customer_no", F.row_number().over(in_time).alias("version_no"), *CUSTOMER_DETAILS, "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+        F.lead("customer_no").over(in_time).isNull().alias("is_current"),
+    )
+
+
 def country_code_by_name_or_code(raw: Column, countries: Mapping[str, str] = COUNTRIES) -> Column:
     """The code whose code or name equals `raw` ignoring case; else `raw` unchanged."""
     table = {**{c.upper(): c for c in countries}, **{n.upper(): c for c, n in countries.items()}}

@@ -135,6 +135,36 @@ def list_prices_for(keys: DataFrame, price_items: DataFrame) -> DataFrame:
     )
 
 
+def order_register(validated: DataFrame, known: DataFrame | None = None, base: int = ORDER_ID_BASE) -> DataFrame:
+    """Number each order once, on the night on which it is first accepted.
+
+    A night is a loading date of the `validated` lines. An order is accepted on the first night on which it has lines,
+    if all of these pass; failed lines stay, so it cannot be accepted later. Orders are numbered by night, then by reference. An order with a
+    line that fails on a later night is withdrawn, but keeps its number.
+
+    With the register of earlier nights as `known` (external_order_ref, order_id, accepted_on), orders in it keep their number
+    whatever their lines say now, and new ones are numbered on from the highest. Returns one row per numbered order.
+    """
+    night = F.to_date("loaded_at")
+    seen = validated.where(F.col("external_order_ref").isNotNull()).groupBy("external_order_ref").agg(
+        F.min(night).alias("accepted_on"), F.min(F.when(F.col("reject_reason").isNotNull(), night)).alias("_failed_on")
+    )
+    new = seen.where(F.col("_failed_on").isNull() | (F.col("_failed_on") > F.col("accepted_on")))
+    if known is not None:
+        new = new.join(known, "external_order_ref", "left_anti")
+        base = known.agg(F.coalesce(F.max("order_id"), F.lit(base))).first()[0]
+    order = [F.col("accepted_on").asc(), F.col("external_order_ref").asc()]
+    register = number_rows(new, order, "order_id", start=base + 1)
+    if known is not None:
+        kept = known.select("external_order_ref", "order_id", "accepted_on").join(
+            seen.select("external_order_ref", "_failed_on"), "external_order_ref", "left")
+        register = register.unionByName(kept)
+    return register.select(
+        "external_order_ref", "order_id", order_number(F.col("order_id")).alias("order_no"), "accepted_on",
+        F.col("_failed_on").isNotNull().alias("is_withdrawn"),
+    )
+
+
 def price_order_lines(
     validated: DataFrame,
     headers: DataFrame,

@@ -8,7 +8,7 @@ steps wrote: orders are imported against the masters just loaded, and stock pass
 shipments, cancellations and returns to reordering. Settlements, daily sales and stock snapshots are also published by
 date under `current`, where a run replaces its own dates and those up to its business date, and leaves later ones as they are. The
 registry `order_ids` beside them gives each order its id once: later runs keep it and number new orders on from the highest. The
-`journal_ledger` keeps all posted entries with their lines, and a later run posts only what is not in it.
+`journal_ledger` keeps all posted entries and reversals with their lines, and a later run posts only what is not in it.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.workspace import shared_folder
-from tillbook.operators import finance, fx, inventory, loyalty, masters, promotions, quality, reports
+from tillbook.operators import finance, fx, inventory, loyalty, masters, orders, promotions, quality, reports
 from tillbook.plans.facts import OrderFacts
 from tillbook.plans.lifecycle import Lifecycle
 from tillbook.sources import records, sinks, staging
@@ -37,6 +37,7 @@ RULES = {
     "orders": {"required": ["order_id", "customer_id", "order_date", "grand_total"]},
     "order_lines": {"required": ["order_id", "product_id", "qty", "unit_price"]},
     "order_status": {"required": ["order_id"], "allowed": {"status": ["CONFIRMED", "PAID", "COMPLETED", "CANCELLED"]}},
+    "trial_balance": {"required": ["month", "account_code", "closing_balance"]},
     "journal_entries": {"required": ["journal_id", "entry_date"], "allowed": {"status": ["POSTED"]}},
     "daily_sales": {"required": ["summary_date", "warehouse_id", "category_id"]},
     "stock_levels": {"required": ["warehouse_id", "product_id", "qty_on_hand"]},
@@ -116,10 +117,12 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
 
     registry = posixpath.join(root, "current", "order_ids")
     known = sinks.read_if_exists(spark, registry)
-    facts = OrderFacts(t, business_date, known_ids=known)
+    facts = OrderFacts(t, business_date)
+    register = write("import", "order_register", orders.order_register(facts.validated, known))
     # Stored before anything refers to the new ids, so that a stopped run cannot lead to an id given twice.
-    new = facts.ids if known is None else facts.ids.join(known, "external_order_ref", "left_anti")
-    new.write.mode("append").parquet(registry)
+    new = register if known is None else register.join(known, "external_order_ref", "left_anti")
+    new.select("external_order_ref", "order_id", "accepted_on").write.mode("append").parquet(registry)
+    facts.known_ids = register.select("external_order_ref", "order_id")
     write("import", "orders", facts.orders)
     write("import", "order_lines", facts.order_lines)
     write("import", "rejected_lines", facts.rejected_lines.drop("feed_order"))
@@ -162,6 +165,15 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
         last_number=records.settings(t)["seq_JNL"], ledger=sinks.read_if_exists(spark, ledger),
     )
     write("finance", "journal_entries", finance.with_lines(posted)).write.mode("append").parquet(ledger)
+    write("finance", "journal_rejects", posted.rejects)
+    due = records.requests(t, "REVERSAL").where(F.to_date("requested_at") <= F.lit(business_date))
+    stored = spark.read.parquet(ledger)
+    undone = finance.requested_reversals(due, stored, finance.ledger_lines(stored))
+    mirrored = finance.post_journals(undone.entries, undone.lines, finance.chart_of_accounts(spark), ledger=stored)
+    write("finance", "reversal_entries", finance.with_lines(mirrored)).write.mode("append").parquet(ledger)
+    write("finance", "reversal_rejects", undone.rejects)
+    stored = spark.read.parquet(ledger)
+    write("finance", "trial_balance", finance.trial_balance(stored, finance.ledger_lines(stored)))
     recon = finance.reconcile_settlements(life.payments, finance.build_settlements(life.payments))
     publish(write("finance", "settlements", recon.settlements), "settlements", "settlement_date")
     write("finance", "reconciliations", recon.recon)
@@ -174,6 +186,8 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
     write("loyalty", "loyalty_balances", loyalty.loyalty_balances(points))
 
     publish(write("reports", "daily_sales", reports.daily_sales(facts.orders, facts.order_lines)), "daily_sales", "summary_date")
+    restated = write("reports", "sales_restatements", reports.sales_restatements(facts.orders, facts.validated))
+    publish(restated, "sales_restatements", "summary_date")
     snapshot = write("reports", "inventory_snapshot", reports.inventory_snapshot(stock, products, business_date))
     publish(snapshot, "inventory_snapshot", "snapshot_date", until=None)
     write("reports", "customer_ltv", reports.customer_ltv(facts.orders, facts.order_usd_rates, as_of))

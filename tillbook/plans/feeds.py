@@ -71,6 +71,11 @@ def accept_order_refs(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT
     return OrderFacts(Tables(spark, folder), as_of).accepted
 
 
+def order_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's lasting number, given on the night on which the order was first accepted."""
+    return orders.order_register(OrderFacts(Tables(spark, folder)).validated)
+
+
 def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Dense, repeatable order ids and numbers for the accepted references."""
     return OrderFacts(Tables(spark, folder)).ids

@@ -50,6 +50,16 @@ def reverse_journals(spark: SparkSession, folder: str) -> DataFrame:
     return finance.reverse_journals(found, entries.drop("entry_key"), posted.lines, last).entries
 
 
+def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly balance of every account over all posted journals and requested reversals."""
+    t = Tables(spark, folder)
+    posted = posted_journals(spark, folder)
+    entries, lines = materialize(posted.entries), materialize(posted.lines)
+    undone = finance.requested_reversals(records.requests(t, "REVERSAL"), entries, lines)
+    mirrored = finance.post_journals(undone.entries, undone.lines, finance.chart_of_accounts(spark), ledger=entries)
+    return finance.trial_balance(entries.unionByName(mirrored.entries), lines.unionByName(mirrored.lines, allowMissingColumns=True))
+
+
 def sales_journal_shipped(spark: SparkSession, folder: str) -> DataFrame:
     """Sales journal dated by last status change of paid and completed orders."""
     life = Lifecycle(OrderFacts(Tables(spark, folder)))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import finance, loyalty, orders, promotions, reports
+from tillbook.operators import baskets, finance, loyalty, orders, promotions, reports
 from tillbook.plans.facts import DEFAULT_AS_OF, OrderFacts
 from tillbook.sources.tables import Tables
 
@@ -123,3 +123,14 @@ def check_order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
     f = _facts(spark, folder)
     return quality.check_order_totals(f.orders, f.order_lines)
+
+
+def sales_restatements(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How late orders changed each day's published sales, publication by publication."""
+    f = _facts(spark, folder, as_of)
+    return reports.sales_restatements(f.orders, f.validated)
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product, the ten products most often bought on the same order."""
+    return baskets.bought_together(_facts(spark, folder).lines)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import profitability
+from tillbook.operators.shop_metrics import shop_metrics as metrics_by_dimension
 from tillbook.plans.facts import DEFAULT_AS_OF
 from tillbook.sources.records import shop_records
 from tillbook.sources.tables import Tables
@@ -51,3 +52,16 @@ def order_profitability(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     )
     loaded_at = dt.datetime.combine(as_of, dt.time())
     return profitability.order_profitability(cleaned(t), items, payments, memberships(t), loaded_at)
+
+
+def shop_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Order and revenue measures by date, status, channel, tier, region, discipline and payment state."""
+    t = Tables(spark, folder)
+    return metrics_by_dimension(
+        shop_records(t, "ORDER", "order_id", "customer_id", "shop_id", "ordered_at", "status", "channel", "discount_copper"),
+        shop_records(t, "ITEM", "item_id", "order_id", "potion_sku", "quantity", "unit_price_copper"),
+        shop_records(t, "PAYMENT", "payment_id", "order_id", "status", "amount_copper"),
+        shop_records(t, "CUSTOMER", "customer_id", "home_region", "favored_discipline"),
+        shop_records(t, "MEMBERSHIP", "membership_id", "customer_id", "tier", "valid_from", "valid_to"),
+        shop_records(t, "SHOP", "shop_id", "region"),
+    )
