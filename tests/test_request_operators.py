@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import defaultdict
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -123,6 +125,46 @@ def test_receipts_of_an_order_count_in_turn(spark):
         9: "unknown purchase order", 10: "quantity without a line"}
 
 
+def test_receipts_settled_at_once_equal_receipts_taken_in_turn(spark):
+    """Many random receipts, a third of them for one order, against a model that takes one after another."""
+    rnd = random.Random(5)
+    lines = [(order, order * 10 + n, rnd.choice([0, 1, 5, 9, 30])) for order in range(1, 60) for n in range(rnd.randint(1, 4))]
+    lines += [(99, 9900 + n, rnd.randint(50, 900)) for n in range(6)]
+    receipts = []
+    for request in range(1, 901):
+        order = 99 if request % 3 == 0 else rnd.randint(1, 59)
+        line = rnd.choice([n for o, n, _ in lines if o == order] * 3 + [None, 10])
+        rest = rnd.random() < (0.01 if order == 99 else 0.3)
+        receipts.append((request, order, line, None if rest else rnd.randint(1, 9), T(2025, 1, rnd.randint(1, 9))))
+
+    left = defaultdict(dict)
+    for order, line, qty in lines:
+        left[order][line] = qty
+    expected = set()
+    for request, order, line, qty, _ in sorted(receipts, key=lambda r: (r[4], r[0])):
+        own = left[order]
+        if max(own.values()) <= 0:
+            expected.add((request, line, None, "purchase order closed"))
+        elif line is not None and line not in own:
+            expected.add((request, line, None, "line not on order"))
+        elif line is None and qty is not None:
+            expected.add((request, None, None, "quantity without a line"))
+        else:
+            got = {n: own[n] if qty is None else qty for n in (own if line is None else [line])}
+            got = {n: q for n, q in got.items() if q > 0}
+            for n, q in got.items():
+                own[n] -= q
+                expected.add((request, n, q, None))
+            if not got:
+                expected.add((request, line, None, "nothing to receive"))
+    assert {reason for *_, reason in expected} == {
+        None, "purchase order closed", "line not on order", "quantity without a line", "nothing to receive"}
+    settled = inventory.settle_receipts(
+        spark.createDataFrame(receipts, "request_id long, purchase_order_id long, po_line_id long, qty int, requested_at timestamp_ntz"),
+        spark.createDataFrame(lines, "purchase_order_id long, po_line_id long, open_qty int")).collect()
+    assert len(settled) == len(expected) and {tuple(r) for r in settled} == expected
+
+
 def test_merged_customers_hand_over_what_they_own(spark):
     cust = spark.createDataFrame([(1, "ACTIVE"), (2, "ACTIVE"), (3, "BLOCKED"), (4, "ACTIVE")], "customer_id long, status string")
     pairs = spark.createDataFrame([(2, 1), (4, 3), (1, 1)], "source_id long, target_id long")

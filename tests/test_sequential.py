@@ -146,7 +146,7 @@ def test_capped_promotions_grant_earliest(spark):
     )
     promos = spark.createDataFrame([(1, "A", 10, 4), (2, "B", None, 0)],
                                    "promotion_id long, promo_code string, max_redemptions int, times_redeemed int")
-    granted = promotions.redeem_promotions(applied, promos, salt_buckets=4).collect()
+    granted = promotions.redeem_promotions(applied, promos).collect()
     cands = sorted((d, r, o) for o, r, d, p, inv, _ in applied.collect() if p == 1 and inv is None)
     assert {g.order_id for g in granted if g.promotion_id == 1} == {o for _, _, o in cands[:6]}
     assert sum(1 for g in granted if g.promotion_id == 2) == sum(1 for r in applied.collect() if r.promotion_id == 2)

@@ -8,33 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_k_per_group(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-    k: Column,
-    name: str = "position",
-    salt_buckets: int = 32,
-    salt_on: Sequence[str] | None = None,
-) -> DataFrame:
-    """Rows whose 1-based position within their group, in `order`, is at most `k`.
-
-    `k` is a per-row column (constant within a group). A group can hold a
-    large share of all rows, so positions are first taken within
-    (group, salt bucket) and only each bucket's first k rows survive; any row
-    among the group's first k is among its bucket's first k. The final
-    ranking then sees at most k * salt_buckets rows per group.
-    """
-    salt_cols = [F.col(c) for c in (salt_on or [])]
-    salt = F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)) if salt_cols else F.lit(0)
-    salted = df.withColumn("_salt", salt).withColumn("_k", k)
-    w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
-    pre = salted.withColumn("_p", F.row_number().over(w1)).where(F.col("_p") <= F.col("_k"))
-    w2 = Window.partitionBy(*group).orderBy(*order)
-    ranked = pre.withColumn(name, F.row_number().over(w2)).where(F.col(name) <= F.col("_k"))
-    return ranked.drop("_salt", "_k", "_p")
-
-
 def running_total_before(
     df: DataFrame,
     key: Sequence[str],

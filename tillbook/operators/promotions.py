@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import number_rows
 from tillbook.functions.money import MONEY, money, round_money
-from tillbook.functions.windows import first_k_per_group
 
 
 def validate_promotions(headers: DataFrame, lines: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -94,24 +94,25 @@ def apply_promotions(checked: DataFrame, lines: DataFrame, promotions: DataFrame
     )
 
 
-def redeem_promotions(applied: DataFrame, promotions: DataFrame, salt_buckets: int = 32) -> DataFrame:
+def redeem_promotions(applied: DataFrame, promotions: DataFrame) -> DataFrame:
     """Granted uses of valid promotions, capped ones in (order_date, ref) order.
 
     A capped promotion grants its remaining uses (max_redemptions -
     times_redeemed) to the earliest candidates; the rest are refused.
     Uncapped promotions grant every candidate. Returns one row per grant.
+
+    Candidates of all capped promotions are numbered in one order that is cut into ranges, so a promotion with a large share
+    of them is spread over tasks; a candidate's position follows from its promotion's first number.
     """
     promo = promotions.select("promotion_id", "max_redemptions", "times_redeemed")
     cand = applied.where(F.col("invalid_reason").isNull()).join(promo, "promotion_id")
     uncapped = cand.where(F.col("max_redemptions").isNull())
-    capped = first_k_per_group(
-        cand.where(F.col("max_redemptions").isNotNull()),
-        ["promotion_id"],
-        [F.col("order_date").asc(), F.col("external_order_ref").asc()],
-        F.col("max_redemptions") - F.col("times_redeemed"),
-        salt_buckets=salt_buckets,
-        salt_on=["external_order_ref"],
-    ).drop("position")
+    order = [F.col(c).asc() for c in ("promotion_id", "order_date", "external_order_ref")]
+    numbered = number_rows(cand.where(F.col("max_redemptions").isNotNull()), order, "_number")
+    first = numbered.groupBy("promotion_id").agg(F.min("_number").alias("_first"))
+    capped = numbered.join(first, "promotion_id").where(
+        F.col("_number") - F.col("_first") < F.col("max_redemptions") - F.col("times_redeemed")
+    ).drop("_number", "_first")
     granted = uncapped.unionByName(capped)
     return granted.select(
         "promotion_id", "order_id",
