@@ -36,7 +36,9 @@ def test_nightly_batch_outputs(spark):
     on_hand = F.sum("qty_on_hand")
     opening = spark.read.parquet(f"{folder}/stock_levels.parquet").agg(on_hand).first()[0]
     moved = read("stock_movements").agg(F.sum("qty")).first()[0]
-    assert moved < 0 and read("stock_levels").agg(on_hand).first()[0] == opening + moved
+    arrived = read("receipt_movements").agg(F.sum("qty")).first()[0]
+    assert moved < 0 < arrived and read("stock_levels").agg(on_hand).first()[0] == opening + moved + arrived
+    assert not read("trial_balance").isEmpty() and not read("closing_stock").isEmpty()
     assert read("settlements").where("status = 'OPEN'").isEmpty()
     assert summary["order_book"].rows == summary["orders"].rows
     assert {r.output for r in summary.values() if r.violations} == set()
@@ -50,6 +52,8 @@ def test_reruns_keep_order_ids_and_later_dates(spark):
     def run(day):
         summary = {r.output: r.path for r in nightly_batch(spark, folder, day, out_dir=out).collect()}
         ids = {r.external_order_ref: r.order_id for r in spark.read.parquet(summary["orders"]).collect()}
+        for name, number in (("requested_orders", "order_no"), ("requested_purchases", "po_number")):
+            ids |= {(name, r.request_id): r[number] for r in spark.read.parquet(summary[name]).collect()}
         current, whole = {}, {}
         for name, date in (("daily_sales", "summary_date"), ("settlements", "settlement_date"), ("inventory_snapshot", "snapshot_date")):
             current[name] = sorted(map(str, read_dates(spark, f"{out}/current/{name}", date).collect()))
@@ -58,6 +62,7 @@ def test_reruns_keep_order_ids_and_later_dates(spark):
 
     ids, current, whole = run(first)
     assert current == whole and all(current.values())
+    assert {"requested_orders", "requested_purchases"} <= {k[0] for k in ids}
     later_ids, later, whole = run(second)
     assert later["daily_sales"] == whole["daily_sales"] and later["settlements"] == whole["settlements"]
     assert len(later["inventory_snapshot"]) > len(current["inventory_snapshot"])

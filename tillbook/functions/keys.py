@@ -89,6 +89,20 @@ def number_rows(
     return out.drop("_mid", "_part", "_pos", "_offset")
 
 
+def number_once(
+    df: DataFrame, key: str, order: Sequence[Column], name: str, last: int = 0, known: DataFrame | None = None
+) -> DataFrame:
+    """Number rows in `order`, on from `last`; rows whose `key` has a number in `known` (key, name) keep it.
+
+    New rows then go on from the highest known number, so a second run repeats no number and changes none.
+    """
+    if known is None:
+        return number_rows(df, order, name, start=last + 1)
+    last = max(last, known.agg(F.coalesce(F.max(name), F.lit(0))).first()[0])
+    new = number_rows(df.join(known, key, "left_anti"), order, name, start=last + 1)
+    return df.join(known.select(key, name), key).unionByName(new)
+
+
 def rank_keys(
     df: DataFrame,
     key: str,

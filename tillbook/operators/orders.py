@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import document_number, keep_keys, number_rows
+from tillbook.functions.keys import document_number, keep_keys, number_once, number_rows
 from tillbook.functions.money import MONEY, TAX_RATE, money, round_money
 
 ORDER_ID_BASE = 100000
@@ -360,7 +360,7 @@ COUNTRY_CURRENCY: Mapping[str, str] = {"US": "USD", "GB": "GBP", "IE": "EUR", "D
 
 
 def create_orders(requests: DataFrame, customers: DataFrame, addresses: DataFrame, warehouse_id: int = 1,
-                  last_number: int = 0, prefix: str = "ORD") -> tuple[DataFrame, DataFrame]:
+                  last_number: int = 0, prefix: str = "ORD", known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """NEW orders from requests (request_id, customer_id, currency_code, ship_address_id, bill_address_id, requested_at).
 
     The customer must exist and be ACTIVE. Currency is the request's, else the
@@ -368,7 +368,8 @@ def create_orders(requests: DataFrame, customers: DataFrame, addresses: DataFram
     the customer's default SHIP address, else to their SHIP address with the
     lowest id; the bill follows the goods unless the request says otherwise.
     Orders are numbered PREFIX-yyyy-000001 in (requested_at, request_id) order,
-    on from `last_number`; the counter does not reset by year. Returns (orders, rejects).
+    on from `last_number`; the counter does not reset by year. Orders of earlier runs, `known` by (request_id, order_seq),
+    keep their number. Returns (orders, rejects).
     """
     from tillbook.operators.masters import _lookup
 
@@ -383,8 +384,8 @@ def create_orders(requests: DataFrame, customers: DataFrame, addresses: DataFram
     checked = j.withColumn("reason", reason)
     rejects = checked.where(F.col("reason").isNotNull()).select("request_id", "customer_id", "reason")
     ok = checked.where(F.col("reason").isNull()).join(home, "customer_id", "left")
-    numbered = number_rows(
-        ok, [F.col("requested_at").asc(), F.col("request_id").asc()], "order_seq", start=last_number + 1
+    numbered = number_once(
+        ok, "request_id", [F.col("requested_at").asc(), F.col("request_id").asc()], "order_seq", last_number, known
     )
     currency = F.coalesce(F.col("currency_code"), _lookup(F.col("_country"), COUNTRY_CURRENCY), F.lit("USD"))
     ship_to = F.coalesce("ship_address_id", "_home")
@@ -399,6 +400,7 @@ def create_orders(requests: DataFrame, customers: DataFrame, addresses: DataFram
         F.coalesce(F.col("bill_address_id"), ship_to).alias("bill_address_id"),
         F.lit(warehouse_id).cast("bigint").alias("warehouse_id"),
         F.col("requested_at").alias("created_at"),
+        "order_seq",
     )
     return out, rejects
 

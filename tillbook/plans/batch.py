@@ -7,7 +7,8 @@ earlier runs' outputs are kept, never overwritten. Each step reads what earlier
 steps wrote: orders are imported against the masters just loaded, and stock passes from allocation through
 shipments, cancellations and returns to reordering. Settlements, daily sales and stock snapshots are also published by
 date under `current`, where a run replaces its own dates and those up to its business date, and leaves later ones as they are. The
-registry `order_ids` beside them gives each order its id once: later runs keep it and number new orders on from the highest. The
+registry `order_ids` beside them gives each order its id once: later runs keep it and number new orders on from the highest.
+Orders and purchases that staff request keep their numbers in the same way. The
 `journal_ledger` keeps all posted entries and reversals with their lines, and a later run posts only what is not in it.
 """
 
@@ -21,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.workspace import shared_folder
-from tillbook.operators import finance, fx, inventory, loyalty, masters, orders, promotions, quality, reports
+from tillbook.operators import finance, fx, inventory, loyalty, masters, orders, promotions, quality, reports, stock_ledger
 from tillbook.plans.facts import OrderFacts
 from tillbook.plans.lifecycle import Lifecycle
+from tillbook.plans.requests import PURCHASE_FIELDS, default_warehouse
 from tillbook.sources import records, sinks, staging
+from tillbook.sources.specs import explode_line_specs
 from tillbook.sources.tables import Tables
 
 DEFAULT_BUSINESS_DATE = dt.date(2025, 12, 31)
@@ -52,6 +55,7 @@ class LandedUpTo(Tables):
 
     FEEDS = ("order_feed", "customer_feed", "product_feed", "fx_feed")
     EVENTS = ("order_events",)
+    MOVES = ("stock_moves",)
 
     def __init__(self, spark: SparkSession, folder: str, business_date: dt.date):
         super().__init__(spark, folder)
@@ -67,6 +71,8 @@ class LandedUpTo(Tables):
             return df.where(F.col("loaded_at") < F.lit(self._cut))
         if name in self.EVENTS:
             return df.where(F.col("received_at") < F.lit(self._cut))
+        if name in self.MOVES:
+            return df.where(F.col("created_at") < F.lit(self._cut))
         return df
 
 
@@ -105,6 +111,19 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
         due = df.where(F.col(date_col) <= F.lit(business_date))  # later dates belong to later runs
         sinks.publish_dates(due, posixpath.join(root, "current", name), date_col, until)
 
+    def asked(request_type: str) -> DataFrame:
+        return records.requests(t, request_type).where(F.to_date("requested_at") <= F.lit(business_date))
+
+    def numbers(name: str) -> DataFrame | None:
+        return sinks.read_if_exists(spark, posixpath.join(root, "current", name))
+
+    def keep_numbers(df: DataFrame, name: str, key: str, *columns: str) -> None:
+        """Add the keys of `df` that have no number yet to the stored ones."""
+        known = numbers(name)
+        new = df if known is None else df.join(known, key, "left_anti")
+        new.select(key, *columns).write.mode("append").parquet(posixpath.join(root, "current", name))
+
+    config = records.settings(t)
     write("fx", "fx_rates", fx.fx_feed_upsert(t.fx_rates, staging.stage_fx_feed(t.fx_feed)))
     customers = masters.upsert_customers(t.customer_master, staging.stage_customer_feed(t.customer_feed))
     customers = write("masters", "customer_master", _updated(t.customer_master, customers, "customer_id"))
@@ -115,13 +134,10 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
     write("masters", "new_suppliers", masters.extend_suppliers(products_feed))
     t.use(customer_master=customers, product_master=products)
 
-    registry = posixpath.join(root, "current", "order_ids")
-    known = sinks.read_if_exists(spark, registry)
     facts = OrderFacts(t, business_date)
-    register = write("import", "order_register", orders.order_register(facts.validated, known))
+    register = write("import", "order_register", orders.order_register(facts.validated, numbers("order_ids")))
     # Stored before anything refers to the new ids, so that a stopped run cannot lead to an id given twice.
-    new = register if known is None else register.join(known, "external_order_ref", "left_anti")
-    new.select("external_order_ref", "order_id", "accepted_on").write.mode("append").parquet(registry)
+    keep_numbers(register, "order_ids", "external_order_ref", "order_id", "accepted_on")
     facts.known_ids = register.select("external_order_ref", "order_id")
     write("import", "orders", facts.orders)
     write("import", "order_lines", facts.order_lines)
@@ -130,6 +146,11 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
     redeemed = write("import", "promotion_redemptions", promotions.redeem_promotions(facts.promo_discounts, t.promotions))
     write("import", "promotion_counters", promotions.redemption_counters(redeemed, t.promotions))
 
+    made, refused = orders.create_orders(
+        asked("ORDER"), customers, records.addresses(t), default_warehouse(config), config["seq_ORD"], known=numbers("requested_orders"))
+    keep_numbers(write("requests", "requested_orders", made), "requested_orders", "request_id", "order_seq")
+    write("requests", "refused_orders", refused)
+
     confirmed = inventory.confirm_orders(facts.orders, facts.order_lines, t.stock_levels)
     write("confirm", "order_status_confirm", confirmed.orders)
 
@@ -149,6 +170,25 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
     stock = inventory.post_stock_movements(life.cancelled.stock, moves, products).stock.drop("moved_value")
     stock = write("events", "moved_stock", stock)
 
+    bought = inventory.create_purchase_orders(
+        asked("PURCHASE"), explode_line_specs(asked("PURCHASE"), "request_id", "line_spec", PURCHASE_FIELDS, required=2).lines,
+        records.suppliers(t), products, stock, config["seq_PO"], known=numbers("requested_purchases"))
+    keep_numbers(write("purchasing", "requested_purchases", bought.orders), "requested_purchases", "request_id", "po_seq")
+    write("purchasing", "requested_purchase_lines", bought.lines)
+    write("purchasing", "refused_purchases", bought.rejects)
+    received = inventory.receive_purchase_orders(asked("RECEIPT"), t.purchase_order_lines, bought.stock)
+    write("purchasing", "received_lines", received.lines)
+    write("purchasing", "receipt_movements", received.movements)
+    write("purchasing", "received_costs", received.product_costs)
+    write("purchasing", "refused_receipts", received.rejects)
+    stock = write("purchasing", "received_stock", received.stock)
+
+    # The warehouses' own ledger, kept beside the stock that orders move.
+    rolled = stock_ledger.roll_stock_forward(t.stock_levels, t.stock_moves)
+    write("warehouses", "closing_stock", rolled.stock)
+    write("warehouses", "count_adjustments", rolled.adjustments)
+    write("warehouses", "refused_transfers", rolled.refused)
+
     journal = finance.sales_journal(facts.orders, facts.order_lines, facts.order_usd_rates)
     write("finance", "sales_journal", journal)
     write("finance", "journal_balance", finance.journal_balance(journal))
@@ -157,18 +197,17 @@ def nightly_batch(spark: SparkSession, folder: str, business_date: dt.date = DEF
     # A day's journal is posted once; what lands for the day after that is left to hand-written entries.
     made = journal.select(*JOURNAL_COLUMNS).unionByName(returns.withColumn("source", F.lit("RETURNS")).select(*JOURNAL_COLUMNS))
     entries, lines = finance.journal_entries(made.where(F.col("entry_date") <= F.lit(business_date)))
-    written_by_hand = records.requests(t, "JOURNAL").where(F.to_date("requested_at") <= F.lit(business_date))
+    written_by_hand = asked("JOURNAL")
     more_entries, more_lines = finance.manual_journal_entries(written_by_hand)
     ledger = posixpath.join(root, "current", "journal_ledger")
     posted = finance.post_journals(
         entries.unionByName(more_entries), lines.unionByName(more_lines), finance.chart_of_accounts(spark),
-        last_number=records.settings(t)["seq_JNL"], ledger=sinks.read_if_exists(spark, ledger),
+        last_number=config["seq_JNL"], ledger=sinks.read_if_exists(spark, ledger),
     )
     write("finance", "journal_entries", finance.with_lines(posted)).write.mode("append").parquet(ledger)
     write("finance", "journal_rejects", posted.rejects)
-    due = records.requests(t, "REVERSAL").where(F.to_date("requested_at") <= F.lit(business_date))
     stored = spark.read.parquet(ledger)
-    undone = finance.requested_reversals(due, stored, finance.ledger_lines(stored))
+    undone = finance.requested_reversals(asked("REVERSAL"), stored, finance.ledger_lines(stored))
     mirrored = finance.post_journals(undone.entries, undone.lines, finance.chart_of_accounts(spark), ledger=stored)
     write("finance", "reversal_entries", finance.with_lines(mirrored)).write.mode("append").parquet(ledger)
     write("finance", "reversal_rejects", undone.rejects)
