@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import materialize, place_by
 from tillbook.operators import events, orders
+from tillbook.plans import facts as plan
 from tillbook.plans.facts import OrderFacts
 from tillbook.plans.lifecycle import Lifecycle
 from tillbook.sources.staging import stage_order_feed
@@ -46,6 +48,18 @@ def test_orders_lines_and_events_are_not_moved_again(spark, no_broadcast):
     assert _moves(events.match_events(life.events, life.facts.orders)[0]) == 0
 
 
+def test_stored_tables_get_more_buckets_as_the_feed_grows(spark, no_broadcast, monkeypatch):
+    """However long the feed, a task has few lines to sort, and rows still stay where they are."""
+    monkeypatch.setattr(plan, "LINES_PER_PARTITION", 150)
+    tables = Tables(spark, scale_folder("sf0.001"))
+    life = Lifecycle(OrderFacts(tables))
+    buckets = -(-tables.order_feed.count() // 150)
+    assert buckets > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for stored in (life.facts.validated, life.facts.lines, life.facts.orders, life.events, life.captured.orders):
+        assert len({re.search(r"_(\d+)\.c", path)[1] for path in stored.inputFiles()}) == buckets
+    assert _moves(life.facts.order_lines) == 0
+
+
 def test_raw_feed_is_judged_like_staged_lines(spark):
     # Made-up lines: white space, missing keys, unknown and repeated customers, repeated lines.
     lines = [
