@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import scale_folder
+from tillbook.llm import forest_search
 from tillbook.llm.forest_search import search_forest
 
 SCHEMA = "vec_id long, embedding array<double>, label int, node string"
@@ -72,3 +73,11 @@ def test_recall_in_a_table(spark, stretched):
     expected = {r[:3:2] for r in plain_way([tuple(r) for r in table.collect()])}
     assert len(got) == len(expected)
     assert len(expected & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(expected)
+
+
+def test_other_leaves_hand_on_only_what_can_still_be_among_the_nearest(spark):
+    """A query that has found enough in its own leaf looks for no less than that; one that has not, for anything."""
+    visits = spark.createDataFrame([(1, float("-inf"), 0.5), (2, float("-inf"), 0.5), (3, 8.0, 0.5)], "node long, least double, slack double")
+    found = [(q, n, float(9 - n)) for q in (1, 3) for n in range(5)] + [(1, 0, 9.0), (2, 0, 9.0), (2, 1, 8.0)]
+    bounded = forest_search._bounded(visits, spark.createDataFrame(found, "query long, node long, score double"), k=2)
+    assert {r.node: r.least for r in bounded.collect()} == {1: 6.5, 2: float("-inf"), 3: 8.0}

@@ -15,7 +15,7 @@ from tillbook.functions.keys import materialize
 
 _LETTER_BYTES = 2
 _POINT = "node long, first long, size int, vector binary, strings binary"
-_QUERY = "node long, size int, vector binary, least double, choices int, letters binary"
+_QUERY = "node long, size int, vector binary, least double, slack double, choices int, letters binary"
 _FOUND = "query long, node long, first long, score double"
 
 
@@ -32,7 +32,7 @@ def search_forest(
 
     A query descends to the leaf of its own string in all trees and then ascends in all of them at the same pace, sibling after sibling in the order of
     their closeness, until it has visited `share` of the letters of each level, or more, where `visited` vectors need more. Inner products
-    are exact, in double precision. A query that finds fewer than `k` visits all leaves of one tree. Up to `leaf` vectors the search is exact.
+    are exact, in double precision. What it finds in the leaf of its own string bounds what the other leaves hand on. A query that finds fewer than `k` visits all leaves of one tree. Up to `leaf` vectors the search is exact.
 
     Returns query_id, rank (from 1), vec_id and score, equal scores by smaller vec_id. Equal vectors are compared once and stand in
     the result one by one. A query's own row is no candidate; rows that repeat it are. Query rows that repeat are answered once. Vectors that are
@@ -80,20 +80,21 @@ def search_forest(
                 count = choices(size)
                 closeness = _closeness(np.column_stack([x / np.abs(x).max(axis=1, keepdims=True), np.zeros(len(x))]), trees * letters, seed)
                 order = np.stack([np.argsort(-c, axis=1)[:, :count] for c in closeness], axis=1).astype("<u2")
-                least = np.full(len(x), -np.inf)
+                least, slack = np.full(len(x), -np.inf), _slack(x, sizes[size][1])
                 if len(sample[size]) > k:  # at least k other vectors are as near as this
-                    least = np.partition(x @ sample[size].T, -k - 1, axis=1)[:, -k - 1] - _slack(x, sizes[size][1])
+                    least = np.partition(x @ sample[size].T, -k - 1, axis=1)[:, -k - 1] - slack
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("node"), _full(size, len(x)), _packed(x.astype(dtype)), pa.array(least), _full(count, len(x)),
+                    [own.column("node"), _full(size, len(x)), _packed(x.astype(dtype)), pa.array(least), pa.array(slack), _full(count, len(x)),
                      _packed(order.reshape(len(x), -1))],
-                    names=["node", "size", "vector", "least", "choices", "letters"],
+                    names=["node", "size", "vector", "least", "slack", "choices", "letters"],
                 )
 
     points = materialize(nodes.select("node", "v", "ids").mapInArrow(spell, _POINT))
     searchers = materialize(asked.select("node", "v").dropDuplicates(["node"]).mapInArrow(rank, _QUERY))
     every_tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
     leaves, visits = _descend(points.withColumn("tree", every_tree), searchers.withColumn("tree", every_tree), letters, leaf)
-    found = materialize(_compare(leaves, visits, k, dtype))
+    nearby = materialize(_compare(leaves, visits.where("own"), k, dtype))
+    found = nearby.unionByName(materialize(_compare(leaves, _bounded(visits.where("not own"), nearby, k), k, dtype)))
 
     counts = found.groupBy("query").agg(F.count_distinct("node").alias("n"))
     enough = counts.where(F.col("n") > k).select(F.col("query").alias("node"))
@@ -158,7 +159,7 @@ def _full(value: int, count: int) -> pa.Array:
 def _descend(points: DataFrame, searchers: DataFrame, letters: int, leaf: int) -> tuple[DataFrame, DataFrame]:
     """Give each point its leaf (`cell`) in each tree, and each searcher the leaves that it visits."""
     points = points.withColumn("prefix", F.lit(b""))
-    searchers = searchers.withColumn("prefix", F.lit(b""))
+    searchers = searchers.withColumn("prefix", F.lit(b"")).withColumn("own", F.lit(True))
     leaves, visits = [], []
     for depth in range(letters + 1):
         counts = materialize(points.groupBy("size", "tree", "prefix").agg(F.count("*").alias("held")))
@@ -170,7 +171,7 @@ def _descend(points: DataFrame, searchers: DataFrame, letters: int, leaf: int) -
         leaves.append(points.join(done, at).withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "node"), "blocks").cast("int")).select(
             "size", "tree", cell.alias("cell"), "node", "first", "vector"))
         visits.append(searchers.join(done, at).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-            cell.alias("cell"), "node", "vector", "least"))
+            cell.alias("cell"), "node", "vector", "least", "slack", "own"))
         more = counts.where(crowded).select(*at)
         if not more.take(1):
             break
@@ -180,10 +181,18 @@ def _descend(points: DataFrame, searchers: DataFrame, letters: int, leaf: int) -
         place = ((F.col("tree") * letters + depth) * F.col("choices") + F.col("choice")) * _LETTER_BYTES + 1
         searchers = searchers.join(more, at).withColumn("choice", choice).withColumn(
             "prefix", F.concat("prefix", F.substring("letters", place, F.lit(_LETTER_BYTES)))
-        )
+        ).withColumn("own", F.col("own") & (F.col("choice") == 0))
     return reduce(DataFrame.union, leaves), reduce(DataFrame.union, visits)
 
 
+def _bounded(visits: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The visits, looking only for what is as near as the `k` others that their searcher has `found` already."""
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    last = found.select("query", "node", "score").distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") == k + 1)
+    bounds = last.select(F.col("query").alias("node"), F.col("score").alias("_found"))
+    return visits.join(bounds, "node", "left").withColumn("least", F.greatest("least", F.col("_found") - F.col("slack")))
+
+
 def _compare(leaves: DataFrame, visits: DataFrame, k: int, dtype: str) -> DataFrame:
     """The best points of each visited leaf for each of its visitors, as far as they can be among the `k` nearest."""
 
