@@ -19,11 +19,11 @@ def posted_journals(spark: SparkSession, folder: str) -> finance.Posted:
     """Sales, returns and hand-written journals, numbered and posted when balanced."""
     life = Lifecycle(OrderFacts(Tables(spark, folder)))
     f = life.facts
-    sales = finance.sales_journal(f.orders, f.order_lines, f.order_usd_rates).select(
+    sales = finance.sales_journal(f.orders, f.order_lines, f.usd_by_order).select(
         "entry_date", "source", "account_code", "debit_amount", "credit_amount"
     )
     returns = finance.returns_journal(
-        life.returned.requests, life.returned.lines, f.orders, f.order_usd_rates, f.tables.product_master
+        life.returned.requests, life.returned.lines, f.orders, f.usd_by_order, f.tables.product_master
     ).withColumn("source", F.lit("RETURNS"))
     entries, lines = finance.journal_entries(sales.unionByName(returns))
     written, written_lines = finance.manual_journal_entries(records.requests(f.tables, "JOURNAL"))

@@ -71,7 +71,7 @@ def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 def customer_ltv(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customer lifetime value in USD with score and segment."""
     f = _facts(spark, folder, as_of)
-    return reports.customer_ltv(f.orders, f.order_usd_rates, as_of)
+    return reports.customer_ltv(f.orders, f.usd_by_order, as_of)
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +99,7 @@ def top_categories(
 def sales_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced USD sales journal per order date."""
     f = _facts(spark, folder)
-    return finance.sales_journal(f.orders, f.order_lines, f.order_usd_rates)
+    return finance.sales_journal(f.orders, f.order_lines, f.usd_by_order)
 
 
 def journal_balance(spark: SparkSession, folder: str) -> DataFrame:
