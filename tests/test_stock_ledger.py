@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import scale_folder
-from tillbook.operators.stock_ledger import roll_stock_forward
+from tillbook.operators.stock_ledger import _levels, roll_stock_forward
 from tillbook.plans import lifecycle, stock
 
 STOCK = "warehouse_id long, product_id long, qty_on_hand int, qty_allocated int, last_counted_at timestamp_ntz"
@@ -94,3 +94,15 @@ def test_order_book_adds_up(spark):
     assert totals.qty_returned == life.returned.lines.agg(F.sum("qty")).first()[0] > 0
     refunds = life.returned.lines.agg(F.sum("refund_amount")).first()[0]
     assert totals.refunded_amount == refunds + life.cancelled.outcomes.agg(F.sum("refunded_amount")).first()[0]
+
+
+def test_levels_are_the_same_for_busy_products(spark):
+    """Summing up within hours first gives what one sum over all moves of a product gives."""
+    start = dt.datetime(2024, 5, 1)
+    moves = [(1, 1, start + dt.timedelta(minutes=25 * i), i, "count" if i % 7 == 3 else "move", 0 if i % 7 == 3 else i % 5 - 2,
+              i if i % 7 == 3 else None, i if i % 7 == 3 else None) for i in range(30)]
+    rows = spark.createDataFrame(
+        moves, "warehouse_id long, product_id long, created_at timestamp_ntz, move_id long, role string, delta long, counted long, count_id long")
+    levels = spark.createDataFrame([(1, 1, 10, 0, None)], STOCK)
+    few, busy = ({(r.move_id, r.level, r.since) for r in _levels(rows, levels, busy=n).collect()} for n in (50, 5))
+    assert few == busy and len(few) == 30
