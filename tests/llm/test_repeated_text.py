@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import random
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from tests.conftest import scale_folder
-from tillbook.llm.repeated_text import remove_repeats
+from tillbook.llm.repeated_text import _sampled, remove_repeats
 
 
 def expected(rows, width):
@@ -57,3 +60,25 @@ def test_passages_at_every_offset(documents):
 def test_nothing_to_remove(documents):
     assert check(documents([(1, "short"), (2, None)]), 200) == 0
     assert remove_repeats(documents([(1, "x")]).limit(0)).count() == 0
+
+
+def test_passage_in_a_very_long_text(documents):
+    """Long texts are looked at in parts; a passage across their border is found like any other."""
+    text = "".join(random.Random(8).choices("abcdefghij ", k=(1 << 20) + 5000))
+    rows = [(1, text), (2, text[(1 << 20) - 300:(1 << 20) + 300])]
+    found = {r.doc_id: (r.n_removed, r.n_spans) for r in remove_repeats(documents(rows)).collect()}
+    assert found == {1: (600, 1), 2: (600, 1)}
+
+
+@pytest.mark.parametrize("texts", [4000, 1])
+def test_memory_does_not_follow_the_batch(texts):
+    """A batch of 16 MB, in many texts or in one, is sampled in less than 100 MB."""
+    text = "".join(random.Random(9).choices("abcdefghij ", k=16_000_000 // texts))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(texts)), pa.array([text] * texts)], names=["key", "text"])
+    sample = _sampled(SimpleNamespace(mapInArrow=lambda run, schema: run), 200, 48)
+    tracemalloc.start()
+    try:
+        assert sum(pieces.num_rows for pieces in sample([batch])) > 0
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()

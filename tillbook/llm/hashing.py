@@ -8,7 +8,6 @@ byte windows need no Python string each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,20 +51,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 2**64)
-    return tuple(
-        np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n, b, dtype=np.uint64))]) for b in (_BASE, inverse)
-    )
+_kept_powers: list[np.ndarray] = []
+
+
+def _powers(n: int) -> list[np.ndarray]:
+    """Powers 0 to `n` or more of the base and of its inverse, kept until more are needed."""
+    if not _kept_powers or len(_kept_powers[0]) <= n:
+        size = 1 << max(20, n.bit_length())
+        _kept_powers[:] = [
+            np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(size, b, dtype=np.uint64))])
+            for b in (_BASE, pow(_BASE, -1, 2**64))
+        ]
+    return _kept_powers
 
 
 class Spans:
     """Hashes of any spans of one run of bytes."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(22, int(len(data)).bit_length())
-        powers, self.inverse = _powers(size)
+        powers, self.inverse = _powers(len(data))
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_LETTERS[data] * powers[:len(data)], out=self.sums[1:])
 

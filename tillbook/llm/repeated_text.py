@@ -33,7 +33,7 @@ _PIECE = "key long, at int, n int, anchor int, core long, full long"
 _NAMES = [c.split()[0] for c in _PIECE.split(", ")]
 _FINER = (16, 1)
 _PLACE = np.uint64((1 << 24) - 1)
-_AT_ONCE = 1 << 22
+_AT_ONCE = 1 << 19  # bytes of text; each takes up to 80 bytes of memory while it is looked at
 
 
 def _samples(data: np.ndarray, bounds: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, ...]:
