@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import materialize
+from tillbook.functions.matches import drop_matches
 from tillbook.functions.workspace import shared_folder
 from tillbook.llm.decontaminate import find_leaks
 from tillbook.llm.minhash_dedup import near_duplicates
@@ -56,7 +57,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row"))
     kept = grouped.join(keys, "row").groupBy("group").agg(first.alias("first"))
     dropped = grouped.join(kept.select(F.col("first.row").alias("row")), "row", "left_anti")
-    return rows.join(dropped.select(F.col("row").alias(row)), row, "left_anti").select(docs.columns)
+    return drop_matches(rows, dropped.select(F.col("row").alias(row)), [row]).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,7 +65,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     benchmark = spark.read.parquet(posixpath.join(folder, "benchmark.parquet"))
     rows, row = _with_row(docs)
     leaking = find_leaks(rows.select(F.col(row).alias("doc_id"), "text"), benchmark).where("compared >= 5")
-    return rows.join(leaking.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
+    return drop_matches(rows, leaking.select(F.col("doc_id").alias(row)).distinct(), [row]).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

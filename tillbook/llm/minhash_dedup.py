@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.keys import materialize
+from tillbook.functions.matches import likely_matches
 from tillbook.llm.components import connected_components
 from tillbook.llm.groups import Links, by_cell, cell_runs, each_cell, pairs_in_cells, split_groups
 from tillbook.llm.hashing import mix, shingles, text_batches, words
@@ -94,7 +95,8 @@ def near_duplicates(
     )
     nodes = materialize(nodes.select("node", "of.doc_id", "of.content", "signature"))
     candidates = connected_components(_alike(nodes, bands, rows, percent))
-    wanted = candidates.select("node", F.col("component").alias("part")).join(nodes, "node")
+    some = likely_matches(nodes, candidates, ["node"])
+    wanted = materialize(candidates.select("node", F.col("component").alias("part")).join(some, "node"))
     sets = _texts(slim, wanted).select("text", "part", "node", "signature")
     cells = split_groups(materialize(sets.mapInArrow(gather, _SETS)), "part", "node", block_rows)
     links = by_cell(cells.select("cell", "node", "signature", "members")).mapInArrow(confirm, _EDGE)
@@ -178,7 +180,11 @@ def _most_common_first(signature: np.ndarray) -> np.ndarray:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of `docs` that `wanted` names by doc_id and content (a hash of the text), as many rows can lack a doc_id or share one."""
+    """The rows of `docs` that `wanted` names by doc_id and content (a hash of the text), as many rows can lack a doc_id or share one.
+
+    Most texts have no near copy and are not moved.
+    """
+    docs = likely_matches(docs, wanted, ["doc_id", "content"])
     named = wanted.withColumnsRenamed({"doc_id": "_id", "content": "_content"})
     same = docs["doc_id"].eqNullSafe(named["_id"]) & (docs["content"] == named["_content"])
     return docs.join(named, same).drop("_id", "_content")
